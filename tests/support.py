@@ -26,9 +26,9 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(s):
-            s = s.astype("datetime64[us]").astype(str).where(s.notna(), None)
+            s = s.map(lambda x: None if pd.isna(x) else str(pd.Timestamp(x)))
         elif pd.api.types.is_float_dtype(s):
-            s = s.round(digits).astype(object).where(s.notna(), None)
+            s = (s.round(digits) + 0.0).astype(object).where(s.notna(), None)
         elif pd.api.types.is_integer_dtype(s) or pd.api.types.is_bool_dtype(s):
             s = s.astype(object).where(s.notna(), None)
         else:
@@ -42,7 +42,7 @@ def _scalar(digits):
         if v is None:
             return None
         if isinstance(v, float):
-            return None if np.isnan(v) else round(v, digits)
+            return None if np.isnan(v) else round(v, digits) + 0.0
         if isinstance(v, (list, tuple, np.ndarray)):
             return tuple(conv(x) for x in v)
         if isinstance(v, (pd.Timestamp,)):

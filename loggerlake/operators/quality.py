@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loggerlake.functions.labels import clean_warning, join_labels, normalize_label
 from loggerlake.operators.sequence import run_starts, with_neighbours, with_previous
 from loggerlake.schema import KEY, NETWORK_SPAN, ORDER, SOURCE_PARAMETERS
+from loggerlake.session import ensure_rdd_checkpoint_dir
 
 # Jump (in the parameter's unit) that makes a single reading a spike.
 SPIKE_THRESHOLDS = {
@@ -323,6 +324,7 @@ def iterative_despike(archive: DataFrame, max_rounds: int | None = None) -> Data
     flat and a lost executor recomputes one round only. The loop ends when a
     round removes nothing (``max_rounds`` is only a safety stop for callers).
     """
+    ensure_rdd_checkpoint_dir(archive.sparkSession)
     remaining = archive.where(F.col("value").isNotNull()).select(*KEY, "ts", "value")
     removed: DataFrame | None = None
     rnd = 0

@@ -292,7 +292,7 @@ def cumulative_rows(inp: Inputs) -> DataFrame:
     lines = inp.lines.join(files, "path")
     hdr = X.header_cells(lines, 2)
     names = {"Precipitation": "Niederschlag", "Temperature": "Temp"}
-    pos = X.header_positions(hdr, names)
+    pos = hdr.select("path", *X.substring_positions(F.col("cells"), names))
     exact = hdr.select(
         "path",
         (F.array_position("cells", X.CUMULATIVE_TIME_HEADER) - 1).alias("_i_ts"),

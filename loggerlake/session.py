@@ -40,9 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor can reach, so the folder comes from the cluster setting and is
     never invented here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root.rstrip("/")
@@ -56,3 +54,14 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     digest = hashlib.sha1("\x00".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/loggerlake/{job}-{digest}"
+
+
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder if nothing else is set."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{checkpoint_root(spark)}/loggerlake/rdd"
+    sc.setCheckpointDir(folder)
+    return folder

@@ -75,39 +75,48 @@ def match_candidates(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _stem_prefixes(stem: Column) -> Column:
-    """The stem and each of its prefixes that ends before ``_`` or a space."""
+    """The stem's prefixes that end before ``_`` or a space, then the stem, shortest first."""
     cuts = F.filter(F.sequence(F.lit(1), F.length(stem)), lambda i: F.substring(stem, i, 1).isin("_", " "))
     return F.array_distinct(F.concat(F.transform(cuts, lambda i: F.substring(stem, 1, i - 1)), F.array(stem)))
 
 
-def discover_files(files: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Match every listed file to a station and logger kind.
+def candidate_maps(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """One row per network: a map from lower-case name stem to its station.
 
-    A file's stem is compared (without case) with the catalogue's file
-    prefixes and file-name aliases, as a whole or up to a ``_`` or space;
-    the longest match of the file's network (or the shared network) wins.
-    Matching is an equi-join on the stem's candidate prefixes, so no file is
-    compared with every station.
+    The catalogue and its aliases hold a few dozen names per network, so
+    each map is small; a stem shared by two stations of one network maps to
+    the larger station name, deterministically.
+    """
+    cand = match_candidates(catalog, aliases)
+    per_key = cand.groupBy("network", "key").agg(F.max(F.struct("station", "source", "network")).alias("hit"))
+    return per_key.groupBy("network").agg(F.map_from_entries(F.collect_list(F.struct("key", "hit"))).alias("names"))
+
+
+def match_files(files: DataFrame, maps: DataFrame) -> DataFrame:
+    """Add station, kind, channel, network and batch_seq to listed files.
+
+    Row-local apart from two equi-joins with the per-network name maps (the
+    file's own network and the shared one), so the same code matches a
+    static listing and a stream of arriving files.
     """
     f = files.select(
-        "path",
-        "folder",
-        "file_name",
+        *files.columns,
         F.lower(F.regexp_extract("file_name", r"\.([^.]+)$", 1)).alias("ext"),
-        F.regexp_replace("file_name", r"\.[^.]+$", "").alias("stem"),
-        folder_network("folder").alias("net"),
+        F.regexp_replace("file_name", r"\.[^.]+$", "").alias("_stem"),
+        folder_network("folder").alias("_net"),
+        F.lit("shared").alias("_shared"),
         folder_batch_seq("folder").alias("batch_seq"),
     )
-    pre = f.select("path", "net", F.explode(_stem_prefixes(F.lower("stem"))).alias("key"))
-    cand = match_candidates(catalog, aliases)
-    hits = pre.join(cand, "key").where(
-        F.col("net").isNull() | (F.col("network") == F.col("net")) | (F.col("network") == "shared")
-    )
-    best = hits.groupBy("path").agg(
-        F.max(F.struct(F.length("key").alias("len"), F.col("station"), F.col("source"), F.col("network"))).alias("_m")
-    )
-    m = f.join(best, "path", "left")
-    src, ext, stem = F.col("_m.source"), F.col("ext"), F.lower(F.col("stem"))
+    own = maps.select(F.col("network").alias("_net"), F.col("names").alias("_own"))
+    shared = maps.select(F.col("network").alias("_shared"), F.col("names").alias("_sh"))
+    j = f.join(own, "_net", "left").join(shared, "_shared", "left")
+
+    def lookup(p: Column) -> Column:
+        return F.coalesce(F.try_element_at("_own", p), F.try_element_at("_sh", p))
+
+    hits = F.filter(_stem_prefixes(F.lower("_stem")), lambda p: lookup(p).isNotNull())
+    j = j.withColumn("_m", lookup(F.get(hits, F.size(hits) - 1)))
+    src, ext, stem = F.col("_m.source"), F.col("ext"), F.lower(F.col("_stem"))
     kind = (
         F.when((src == "rain_gauge") & (ext == "csv") & stem.contains("_cumulated"), F.lit("cumulative"))
         .when((src == "rain_gauge") & (ext == "csv"), F.lit("rain"))
@@ -115,11 +124,9 @@ def discover_files(files: DataFrame, catalog: DataFrame, aliases: DataFrame) ->
         .when((src == "level") & ext.isin("csv", "xlsx"), F.lit("level"))
         .when((src == "pressure") & (ext == "csv"), F.lit("pressure"))
     )
-    channel = F.nullif(F.regexp_extract("stem", r"^\S+ ([0-9]{4})", 1), F.lit(""))
-    out = m.select(
-        "path",
-        "folder",
-        "file_name",
+    channel = F.nullif(F.regexp_extract("_stem", r"^\S+ ([0-9]{4})", 1), F.lit(""))
+    return j.select(
+        *files.columns,
         "ext",
         "batch_seq",
         F.when(kind.isNotNull(), F.col("_m.station")).alias("station"),
@@ -127,7 +134,16 @@ def discover_files(files: DataFrame, catalog: DataFrame, aliases: DataFrame) ->
         F.when(kind == "pressure", channel).alias("channel"),
         F.when(kind.isNotNull(), F.col("_m.network")).alias("network"),
     )
-    return out
+
+
+def discover_files(files: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Match every listed file to a station and logger kind.
+
+    A file's stem is compared (without case) with the catalogue's file
+    prefixes and file-name aliases, as a whole or up to a ``_`` or space;
+    the longest match of the file's network (or the shared network) wins.
+    """
+    return match_files(files.select("path", "folder", "file_name"), candidate_maps(catalog, aliases))
 
 
 def first_file(matched: DataFrame) -> DataFrame:
@@ -148,19 +164,55 @@ def _positions(cells: Column, needle: str) -> Column:
     return F.filter(hits, lambda x: x.isNotNull())
 
 
-def header_positions(headers: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Per file, the position of each wanted column and whether the header is usable.
-
-    ``headers`` has ``path`` and ``cells``; a column is usable when exactly one
-    header cell contains its substring.
-    """
-    pos = {name: _positions(F.col("cells"), needle) for name, needle in columns.items()}
+def substring_positions(cells: Column, columns: dict[str, str]) -> list[Column]:
+    """``_i_<name>`` for each wanted column and ``header_ok``: each substring matches exactly one cell."""
+    pos = {name: _positions(cells, needle) for name, needle in columns.items()}
     ok = None
     for p in pos.values():
         one = F.size(p) == 1
         ok = one if ok is None else ok & one
     cols = [F.when(F.size(p) == 1, F.get(p, 0)).alias(f"_i_{name}") for name, p in pos.items()]
-    return headers.select("path", *cols, ok.alias("header_ok"))
+    return [*cols, F.coalesce(ok, F.lit(False)).alias("header_ok")]
+
+
+def level_positions(cells: Column) -> list[Column]:
+    """``sample`` and ``datetime`` by name; the three value columns are the first other columns."""
+    names = F.transform(cells, lambda x: F.lower(x))
+    rest = F.filter(F.transform(names, lambda x, i: F.when(~x.isin("sample", "datetime"), i)), lambda x: x.isNotNull())
+    ok = (F.array_position(names, "sample") > 0) & (F.array_position(names, "datetime") > 0) & (F.size(rest) >= 3)
+    cols = [(F.array_position(names, "datetime") - 1).alias("_i_ts")]
+    cols += [F.get(rest, i).alias(f"_i_{p}") for i, p in enumerate(LEVEL_PARAMETERS)]
+    return [*cols, F.coalesce(ok, F.lit(False)).alias("header_ok")]
+
+
+class Dialect:
+    """How one logger kind lays out its export: header line, first data line, columns, time format."""
+
+    def __init__(self, kind: str, header_line: int, first_line: int, parameters: Sequence[str], formats: Sequence[str],
+                 strict_time: bool, columns: dict[str, str] | None = None):
+        self.kind, self.header_line, self.first_line = kind, header_line, first_line
+        self.parameters, self.formats, self.strict_time, self.columns = tuple(parameters), tuple(formats), strict_time, columns
+
+    def positions(self, cells: Column) -> list[Column]:
+        """Header position columns computed from the header's cells."""
+        if self.columns is None:
+            return level_positions(cells)
+        return substring_positions(cells, self.columns)
+
+    def time_text(self, cells: Column) -> Column:
+        return F.get(cells, F.col("_i_ts"))
+
+    def parse_time(self, text: Column) -> Column:
+        return first_parsed(text, self.formats)
+
+    def values(self, cells: Column) -> list[Column]:
+        raw = [F.get(cells, F.col(f"_i_{p}")) for p in self.parameters]
+        return [*[plain_number(r).alias(p) for r, p in zip(raw, self.parameters)], F.array(*raw).alias("raw_cells")]
+
+
+RAIN = Dialect("rain", 2, 3, ("Temperature", "Precipitation"), RAIN_FORMATS, False, RAIN_COLUMNS)
+SOIL = Dialect("soil", 2, 5, ("VWC", "EC", "Temp"), (SOIL_FORMAT,), True, SOIL_COLUMNS)
+LEVEL = Dialect("level", 1, 2, LEVEL_PARAMETERS, (LEVEL_FORMAT,), True, None)
 
 
 def data_lines(lines: DataFrame, first_line: int) -> DataFrame:
@@ -178,79 +230,52 @@ def _files_of(lines: DataFrame, matched: DataFrame, kinds: Sequence[str], ext: S
     return lines.join(m.select("path", "station", "kind", "channel", "batch_seq"), "path")
 
 
-def parse_rain(lines: DataFrame, matched: DataFrame, kinds: Sequence[str] = ("rain",)) -> DataFrame:
-    """Wide rows of rain gauge exports: one row per data line with ts text and cells.
-
-    Columns: path, station, batch_seq, line_no, header_ok, t_text, ts, Temperature, Precipitation.
-    """
-    lines = _files_of(lines, matched, kinds)
-    hdr = header_positions(header_cells(lines, 2), RAIN_COLUMNS)
-    data = data_lines(lines, 3).withColumn("cells", csv_cells("line"))
-    j = data.join(hdr, "path", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
-    t_text = F.get("cells", F.col("_i_ts"))
+def parse_lines(d: Dialect, with_positions: DataFrame) -> DataFrame:
+    """Parse data lines that already carry their file's header position columns."""
+    j = with_positions.withColumn("cells", csv_cells("line")).withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
+    t_text = d.time_text(F.col("cells"))
     return j.select(
-        "path",
-        "station",
-        "batch_seq",
-        "line_no",
-        "header_ok",
-        t_text.alias("t_text"),
-        first_parsed(t_text, RAIN_FORMATS).alias("ts"),
-        plain_number(F.get("cells", F.col("_i_Temperature"))).alias("Temperature"),
-        plain_number(F.get("cells", F.col("_i_Precipitation"))).alias("Precipitation"),
-        F.array(F.get("cells", F.col("_i_Temperature")), F.get("cells", F.col("_i_Precipitation"))).alias("raw_cells"),
+        "path", "station", "batch_seq", "line_no", "header_ok",
+        t_text.alias("t_text"), d.parse_time(t_text).alias("ts"), *d.values(F.col("cells")),
     )
 
 
+def parse_dialect(d: Dialect, lines: DataFrame, matched: DataFrame, ext: Sequence[str] | None = None) -> DataFrame:
+    """Wide rows of one dialect: the header of each file reduced to positions, joined by path."""
+    lines = _files_of(lines, matched, [d.kind], ext)
+    hdr = header_cells(lines, d.header_line).select("path", *d.positions(F.col("cells")))
+    return parse_lines(d, data_lines(lines, d.first_line).join(hdr, "path", "left"))
+
+
+def parse_rain(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Wide rows of rain gauge exports (header on line 2, data from line 3)."""
+    return parse_dialect(RAIN, lines, matched)
+
+
 def parse_soil(lines: DataFrame, matched: DataFrame) -> DataFrame:
-    """Wide rows of soil tables: header on line 2, data from line 5."""
-    lines = _files_of(lines, matched, ["soil"])
-    hdr = header_positions(header_cells(lines, 2), SOIL_COLUMNS)
-    data = data_lines(lines, 5).withColumn("cells", csv_cells("line"))
-    j = data.join(hdr, "path", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
-    t_text = F.get("cells", F.col("_i_ts"))
-    return j.select(
-        "path",
-        "station",
-        "batch_seq",
-        "line_no",
-        "header_ok",
-        t_text.alias("t_text"),
-        parse_timestamp(t_text, SOIL_FORMAT).alias("ts"),
-        *[plain_number(F.get("cells", F.col(f"_i_{p}"))).alias(p) for p in ("VWC", "EC", "Temp")],
-        F.array(*[F.get("cells", F.col(f"_i_{p}")) for p in ("VWC", "EC", "Temp")]).alias("raw_cells"),
-    )
+    """Wide rows of soil tables (header on line 2, data from line 5)."""
+    return parse_dialect(SOIL, lines, matched)
 
 
 def parse_level(lines: DataFrame, matched: DataFrame) -> DataFrame:
-    """Wide rows of water level CSV exports.
+    """Wide rows of water level CSV exports (header on line 1)."""
+    return parse_dialect(LEVEL, lines, matched, ext=["csv"])
 
-    ``sample`` and ``datetime`` are found by name; the three value columns
-    are the first three other columns, by position.
-    """
-    lines = _files_of(lines, matched, ["level"], ext=["csv"])
-    h = header_cells(lines, 1)
-    names = F.transform("cells", lambda x: F.lower(x))
-    rest = F.filter(
-        F.transform(names, lambda x, i: F.when(~x.isin("sample", "datetime"), i)), lambda x: x.isNotNull()
-    )
-    hdr = h.select(
-        "path",
-        (F.array_position(names, "datetime") - 1).alias("_i_ts"),
-        rest.alias("_rest"),
-        ((F.array_position(names, "sample") > 0) & (F.array_position(names, "datetime") > 0) & (F.size(rest) >= 3)).alias(
-            "header_ok"
-        ),
-    )
-    data = data_lines(lines, 2).withColumn("cells", csv_cells("line"))
-    j = data.join(hdr, "path", "left").withColumn("header_ok", F.coalesce("header_ok", F.lit(False)))
-    t_text = F.get("cells", F.col("_i_ts"))
-    vals = [plain_number(F.get("cells", F.get("_rest", i))).alias(p) for i, p in enumerate(LEVEL_PARAMETERS)]
-    raw = F.array(*[F.get("cells", F.get("_rest", i)) for i in range(len(LEVEL_PARAMETERS))])
-    return j.select(
-        "path", "station", "batch_seq", "line_no", "header_ok", t_text.alias("t_text"),
-        parse_timestamp(t_text, LEVEL_FORMAT).alias("ts"), *vals, raw.alias("raw_cells"),
-    )
+
+def pressure_columns(drop_marker: bool = True) -> tuple[Column | None, list[Column]]:
+    """Filter and columns that parse one ``date;time;value`` pressure line."""
+    cells = F.split("line", ";")
+    t_text = F.trim(F.concat_ws(" ", F.get(cells, 0), F.get(cells, 1)))
+    raw = F.get(cells, 2)
+    keep = ~F.coalesce(raw == F.lit(NO_READING), F.lit(False)) if drop_marker else None
+    cols = [
+        F.lit(True).alias("header_ok"),
+        t_text.alias("t_text"),
+        parse_timestamp(t_text, PRESSURE_FORMAT).alias("ts"),
+        plain_number(raw).alias("value"),
+        F.array(raw).alias("raw_cells"),
+    ]
+    return keep, cols
 
 
 def parse_pressure(lines: DataFrame, matched: DataFrame, catalog: DataFrame, drop_marker: bool = True) -> DataFrame:
@@ -262,24 +287,11 @@ def parse_pressure(lines: DataFrame, matched: DataFrame, catalog: DataFrame, dro
     """
     lines = _files_of(lines, matched, ["pressure"])
     ch = catalog.where(F.col("source") == "pressure").select("station", "channel", "parameter").distinct()
-    data = data_lines(lines, 1).withColumn("cells", F.split("line", ";"))
-    j = data.join(ch, ["station", "channel"], "left")
-    t_text = F.trim(F.concat_ws(" ", F.get("cells", 0), F.get("cells", 1)))
-    raw = F.get("cells", 2)
-    if drop_marker:
-        j = j.where(~F.coalesce(raw == F.lit(NO_READING), F.lit(False)))
-    return j.select(
-        "path",
-        "station",
-        "parameter",
-        "batch_seq",
-        "line_no",
-        F.lit(True).alias("header_ok"),
-        t_text.alias("t_text"),
-        parse_timestamp(t_text, PRESSURE_FORMAT).alias("ts"),
-        plain_number(raw).alias("value"),
-        F.array(raw).alias("raw_cells"),
-    )
+    data = data_lines(lines, 1).join(ch, ["station", "channel"], "left")
+    keep, cols = pressure_columns(drop_marker)
+    if keep is not None:
+        data = data.where(keep)
+    return data.select("path", "station", "parameter", "batch_seq", "line_no", *cols)
 
 
 def time_rejects(parsed: DataFrame) -> DataFrame:

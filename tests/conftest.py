@@ -21,11 +21,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd-checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggerlake.operators import hydro as H
+from loggerlake.operators import merge as M
 from loggerlake.operators import quality as Q
+from loggerlake.schema import ARCHIVE_COLUMNS, KEY
+from loggerlake.plans.archive_jobs import ARRIVALS_SQL, RESOLVED_SQL
 from loggerlake.sources import tables as T
 
 
@@ -209,6 +212,29 @@ def wide_export(spark: SparkSession, root: str) -> DataFrame:
     return Q.wide_export(_arch(spark, root))
 
 
+def publish_clean_series(spark: SparkSession, root: str) -> DataFrame:
+    """Portal-ready series: merged, implausible values nulled, winter rain removed, masked and flagged.
+
+    Rain gauge and level rows left without a value before masking are
+    removed (those sources delete empty readings); masking keeps its rows.
+    """
+    merged = M.resolve_duplicates(
+        T.archive_as_arrivals(_arch(spark, root)).unionByName(T.observations_as_arrivals(T.observations(spark, root)))
+    ).select(*ARCHIVE_COLUMNS)
+    bounded = Q.null_out_of_bounds(merged, T.read_table(spark, root, "value_bounds"))
+    kept = Q.discard_season(bounded).where(~(F.col("source").isin("rain_gauge", "level") & F.col("value").isNull()))
+    notes = T.read_table(spark, root, "field_notes")
+    return Q.flag_ranges(Q.mask_ranges(kept, notes), notes)
+
+
+def publish_clean_series_to(spark: SparkSession, root: str, out_path: str) -> DataFrame:
+    """Write the published series as one table per source, partitioned by month."""
+    df = publish_clean_series(spark, root).withColumn("month", F.date_format("ts", "yyyy-MM"))
+    out = df.repartition("source", "month").sortWithinPartitions("source", "month", *KEY, "ts")
+    out.write.mode("overwrite").partitionBy("source", "month").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect)
 
@@ -556,3 +582,38 @@ WITH p AS (SELECT * FROM (VALUES ('rain_gauge', 'Temperature', 1), ('rain_gauge'
 SELECT a.source, a.station, a.ts, max(a.value) FILTER (WHERE p.pos = 1) AS p1, max(a.value) FILTER (WHERE p.pos = 2) AS p2,
        max(a.value) FILTER (WHERE p.pos = 3) AS p3
 FROM archive a LEFT JOIN p USING (source, parameter) GROUP BY 1, 2, 3"""
+
+PUBLISH_CLEAN_SERIES_SQL = (
+    "WITH"
+    + ARRIVALS_SQL.format(observations="observations")
+    + ","
+    + RESOLVED_SQL
+    + f""",
+b AS (
+  SELECT r.source, r.station, r.parameter, r.ts,
+         CASE WHEN v.lo IS NOT NULL AND (r.value < v.lo OR r.value > v.hi) THEN NULL ELSE r.value END AS value, r.warning
+  FROM resolved r LEFT JOIN (SELECT DISTINCT source, parameter, lo, hi FROM value_bounds) v USING (source, parameter)
+),
+a AS (
+  SELECT * FROM b
+  WHERE NOT (source = 'rain_gauge' AND parameter = 'Precipitation' AND month(ts) IN (12, 1, 2, 3))
+    AND NOT (source IN ('rain_gauge', 'level') AND value IS NULL)
+),
+{_NOTES.format(action='mask').replace('n AS', 'nm AS')},
+{_NOTES.format(action='flag').replace('n AS', 'nf AS')},
+m AS (
+  SELECT a.source, a.station, a.parameter, a.ts, a.warning,
+         EXISTS (SELECT 1 FROM nm n WHERE {_APPLIES}) AS masked, a.value
+  FROM a
+),
+l AS (
+  SELECT source, station, parameter, ts, lower(trim(warning)) AS lab FROM m
+  UNION ALL
+  SELECT a.source, a.station, a.parameter, a.ts, lower(trim(n.label)) FROM m a JOIN nf n ON {_APPLIES}
+),
+agg AS (SELECT source, station, parameter, ts,
+               nullif(array_to_string(list_sort(list_distinct(list(lab) FILTER (WHERE lab IS NOT NULL AND lab <> ''))), ';'), '') AS w
+        FROM l GROUP BY ALL)
+SELECT m.source, m.station, m.parameter, m.ts, CASE WHEN m.masked THEN NULL ELSE m.value END AS value, agg.w AS warning, m.masked
+FROM m JOIN agg USING (source, station, parameter, ts)"""
+)

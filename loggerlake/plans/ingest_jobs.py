@@ -334,3 +334,47 @@ def export_archive_csv_to(spark: SparkSession, root: str, out_path: str) -> Data
     return rows
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect)
+
+_FILLED_COUNTERS_SQL = """
+f AS (
+  SELECT station, file, row_seq, ts, counter,
+         last_value(counter IGNORE NULLS) OVER w AS cf, last_value(temperature IGNORE NULLS) OVER w AS tf
+  FROM counter_log WINDOW w AS (PARTITION BY file ORDER BY row_seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+d AS (SELECT *, cf - lag(cf) OVER (PARTITION BY file ORDER BY row_seq) AS delta FROM f)"""
+
+COUNTER_RESETS_SQL = (
+    "WITH"
+    + _FILLED_COUNTERS_SQL
+    + """
+SELECT station, file, count(*) FILTER (WHERE delta < 0) AS resets,
+       coalesce(sum(delta) FILTER (WHERE delta < 0), 0) AS negative_total,
+       arg_min(counter, row_seq) FILTER (WHERE counter IS NOT NULL) AS first_counter,
+       arg_max(counter, row_seq) FILTER (WHERE counter IS NOT NULL) AS last_counter
+FROM d GROUP BY ALL"""
+)
+
+CUMULATIVE_TO_INTERVAL_SQL = (
+    "WITH"
+    + _FILLED_COUNTERS_SQL
+    + """,
+r AS (SELECT *, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000 AS bin FROM d WHERE ts IS NOT NULL),
+s AS (SELECT file, bin, sum(delta) AS p FROM r GROUP BY ALL),
+sp AS (SELECT station, file, min(bin) AS b0, max(bin) AS b1 FROM r GROUP BY ALL),
+g AS (SELECT station, file, unnest(generate_series(b0, b1, 300000000)) AS bin FROM sp),
+t AS (SELECT file, bin, tf FROM r WHERE epoch_us(ts) = bin)
+SELECT g.station, g.file, make_timestamp(g.bin) AS ts, coalesce(s.p, 0) AS precipitation, t.tf AS temperature
+FROM g LEFT JOIN s USING (file, bin) LEFT JOIN t USING (file, bin)"""
+)
+
+TIP_SCALE_AUDIT_SQL = """
+WITH c AS (SELECT station, file, round(value, 6) AS v, count(*) AS c FROM observations
+           WHERE parameter = 'Precipitation' AND value IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY station, file ORDER BY c DESC, v) AS rn FROM c),
+x AS (SELECT station, file, count(*) AS distinct_values, max(v) FILTER (WHERE rn = 2) AS second FROM r GROUP BY ALL)
+SELECT station, file, distinct_values, second,
+       CASE WHEN second IS NOT NULL AND second <> 0.2 THEN 0.2 ELSE 1.0 END AS factor FROM x"""

@@ -40,6 +40,7 @@ CASES = [
     (J.clock_errors, J.CLOCK_ERRORS_SQL),
     (J.station_health, J.STATION_HEALTH_SQL),
     (J.wide_export, J.WIDE_EXPORT_SQL),
+    (J.publish_clean_series, J.PUBLISH_CLEAN_SERIES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

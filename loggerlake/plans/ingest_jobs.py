@@ -10,6 +10,8 @@ after another.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from loggerlake.schema import ARCHIVE_COLUMNS, SOURCE_PARAMETERS
 from loggerlake.sources import archive_store as S
 from loggerlake.sources import exports as X
 from loggerlake.sources import tables as T
+from loggerlake.sources import workbooks as W
 
 
 class Inputs:
@@ -40,11 +43,12 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return T.read_table(self.spark, self.root, name)
 
-    @property
+    @cached_property
     def matched(self) -> DataFrame:
+        """The listing matched to stations, built once so every branch shares one plan."""
         return X.discover_files(self.table("export_files"), self.table("series_catalog"), self.table("station_aliases"))
 
-    @property
+    @cached_property
     def lines(self) -> DataFrame:
         return X.clean_lines(self.table("export_lines"))
 
@@ -378,3 +382,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY station, file ORDER BY c DESC, v
 x AS (SELECT station, file, count(*) AS distinct_values, max(v) FILTER (WHERE rn = 2) AS second FROM r GROUP BY ALL)
 SELECT station, file, distinct_values, second,
        CASE WHEN second IS NOT NULL AND second <> 0.2 THEN 0.2 ELSE 1.0 END AS factor FROM x"""
+
+
+def ingest_level_workbooks(spark: SparkSession, workbook_folder: str, root: str) -> DataFrame:
+    """Water level workbooks under ``workbook_folder`` merged into the level archive of ``root``.
+
+    The workbooks are read like the CSV exports (see :mod:`loggerlake.sources.workbooks`)
+    and merged under the level rule: dry rows dropped, last row wins, empty winners removed.
+    """
+    inp = Inputs(spark, root)
+    lines = W.workbook_lines(spark, workbook_folder)
+    rows = W.parse_level_workbooks(lines, inp.table("series_catalog"), inp.table("station_aliases"))
+    return _merge_with_archive(inp, rows, ["level"])

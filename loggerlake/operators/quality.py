@@ -319,23 +319,26 @@ def despike_round(rows: DataFrame, k: int = 3, n_mad: float = 3.0) -> DataFrame:
 def iterative_despike(archive: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Rows removed by repeated rolling-median despiking, with the round that removed them.
 
-    Each round is a distributed job over the remaining rows; its result is
-    checkpointed to the shared checkpoint folder so that the lineage stays
-    flat and a lost executor recomputes one round only. The loop ends when a
+    Series are independent, so after the first round only series that lost
+    a reading in the previous round can change; each round re-examines just
+    those series. Every round is a distributed job whose result is
+    checkpointed to the shared checkpoint folder, so the lineage stays flat
+    and a lost executor recomputes one round only. The loop ends when a
     round removes nothing (``max_rounds`` is only a safety stop for callers).
     """
     ensure_rdd_checkpoint_dir(archive.sparkSession)
-    remaining = archive.where(F.col("value").isNotNull()).select(*KEY, "ts", "value")
+    active = archive.where(F.col("value").isNotNull()).select(*KEY, "ts", "value")
     removed: DataFrame | None = None
     rnd = 0
     while max_rounds is None or rnd < max_rounds:
         rnd += 1
-        marked = despike_round(remaining).checkpoint()
+        marked = despike_round(active).checkpoint()
         out = marked.where(F.col("_out")).select(*KEY, "ts", "value", F.lit(rnd).alias("round"))
         if out.isEmpty():
             break
         removed = out if removed is None else removed.unionByName(out)
-        remaining = marked.where(~F.col("_out")).select(*KEY, "ts", "value")
+        touched = out.select(*KEY).distinct()
+        active = marked.where(~F.col("_out")).join(touched, KEY, "left_semi").select(*KEY, "ts", "value")
     if removed is None:
         spark = archive.sparkSession
         return spark.createDataFrame([], "source string, station string, parameter string, ts timestamp, value double, round int")
@@ -410,10 +413,18 @@ def series_quantiles_approx(archive: DataFrame, accuracy: int = 10_000) -> DataF
     return agg.select(*KEY, "month", "n", F.col("_q")[0].alias("q05"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q95"))
 
 
-def distinct_times_approx(observations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact row count and HyperLogLog estimate of distinct times per series and batch."""
-    return observations.groupBy(*KEY, "batch_seq").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("ts", rsd).cast("bigint").alias("distinct_ts")
+def distinct_times_approx(observations: DataFrame, lg_nom_entries: int = 14) -> DataFrame:
+    """Exact row count and a Theta-sketch estimate of distinct times per series and batch.
+
+    The sketch is exact while a group has fewer distinct times than its
+    nominal entries (2^14) and has a relative standard error of about
+    0.8 % beyond, so estimates stay well within 5 %. Sketches merge
+    map-side, so a group holding a large share of the log is no hot task.
+    """
+    sketch = F.theta_sketch_agg(F.unix_micros("ts"), lg_nom_entries)
+    agg = observations.groupBy(*KEY, "batch_seq").agg(F.count(F.lit(1)).alias("rows"), sketch.alias("_s"))
+    return agg.select(
+        *KEY, "batch_seq", "rows", F.round(F.theta_sketch_estimate("_s")).cast("bigint").alias("distinct_ts")
     )
 
 

@@ -80,22 +80,28 @@ def latest_versions(spark: SparkSession, sink: str, keys: list[str], schema: str
 
 _HOURLY_STATE = "ts array<bigint>, ord array<struct<b:bigint,f:string,r:bigint>>, value array<double>, version bigint"
 _HOURLY_OUT = "station string, hour_us bigint, total double, readings bigint, version bigint"
+_HOUR_US = 3_600_000_000
+_DAY_US = 86_400_000_000
 
 
 def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    station, hour_us = key
+    station, _day = key
     best: dict[int, tuple[tuple, float]] = {}
     version = 0
     if state.exists:
         ts, ords, vals, version = state.get
         for t, o, v in zip(ts, ords, vals):
             best[int(t)] = ((int(o["b"]), o["f"], int(o["r"])), float(v))
+    touched: set[int] = set()
     for pdf in batches:
         for t, b, f, r, v in zip(pdf["ts_us"], pdf["batch_seq"], pdf["file"], pdf["row_seq"], pdf["value"]):
-            o = (int(b), f, int(r))
-            cur = best.get(int(t))
+            o, t = (int(b), f, int(r)), int(t)
+            cur = best.get(t)
             if cur is None or o > cur[0]:
-                best[int(t)] = (o, float(v))
+                best[t] = (o, float(v))
+                touched.add(t - t % _HOUR_US)
+    if not touched:
+        return
     version += 1
     ts = sorted(best)
     state.update(
@@ -106,14 +112,31 @@ def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
             version,
         )
     )
-    total = float(sum(best[t][1] for t in ts))
+    totals: dict[int, list] = {}
+    for t in ts:
+        h = t - t % _HOUR_US
+        if h in touched:
+            acc = totals.setdefault(h, [0.0, 0])
+            acc[0] += best[t][1]
+            acc[1] += 1
+    hours = sorted(totals)
     yield pd.DataFrame(
-        {"station": [station], "hour_us": [hour_us], "total": [total], "readings": [len(ts)], "version": [version]}
+        {
+            "station": [station] * len(hours),
+            "hour_us": hours,
+            "total": [totals[h][0] for h in hours],
+            "readings": [totals[h][1] for h in hours],
+            "version": [version] * len(hours),
+        }
     )
 
 
 def hourly_precipitation_changes(obs: DataFrame) -> DataFrame:
-    """Versioned hourly totals per gauge from a stream (or batch) of observations."""
+    """Versioned hourly totals per gauge from a stream (or batch) of observations.
+
+    State is kept per gauge-day (the winning row of each time of that day);
+    a change re-emits the totals of the hours it touched.
+    """
     rain = obs.where(
         (F.col("source") == "rain_gauge")
         & (F.col("parameter") == "Precipitation")
@@ -121,14 +144,14 @@ def hourly_precipitation_changes(obs: DataFrame) -> DataFrame:
         & F.col("value").isNotNull()
     ).select(
         "station",
-        (F.floor(F.unix_micros("ts") / 3_600_000_000) * 3_600_000_000).cast("bigint").alias("hour_us"),
+        (F.floor(F.unix_micros("ts") / _DAY_US) * _DAY_US).cast("bigint").alias("day_us"),
         F.unix_micros("ts").alias("ts_us"),
         "batch_seq",
         "file",
         "row_seq",
         "value",
     )
-    return rain.groupBy("station", "hour_us").applyInPandasWithState(
+    return rain.groupBy("station", "day_us").applyInPandasWithState(
         _hourly_update, _HOURLY_OUT, _HOURLY_STATE, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from loggerlake.operators import merge as M
 from loggerlake.schema import ARCHIVE_COLUMNS, KEY
+from loggerlake.session import ensure_rdd_checkpoint_dir
+from loggerlake.sources import archive_store as S
 from loggerlake.sources import tables as T
 
 
@@ -261,3 +263,43 @@ __all__ = [
     "latest_reading",
     "KEY",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Stored archive
+
+
+def merge_observations_to(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
+    """Merge the whole log into the archive and store it partitioned by source and month.
+
+    The stored form keeps null winners and arrival columns (see
+    :mod:`loggerlake.sources.archive_store`); the returned reader hides the
+    null winners of sources that delete them.
+    """
+    S.write_archive(merge_observations_stored(spark, root), archive_path, touched_only=False)
+    return S.read_archive(spark, archive_path)
+
+
+def store_archive_table(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
+    """Store the given archive table as it is (all rows are batch 0)."""
+    S.write_archive(T.archive_as_arrivals(T.archive(spark, root)), archive_path, touched_only=False)
+    return S.read_archive(spark, archive_path)
+
+
+def upsert_latest_batch_to(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
+    """Merge the newest trip into a stored archive, rewriting only the partitions it touches.
+
+    Only the touched (source, month) partitions are read back (partition
+    pruning on the partition columns), merged with the trip under each
+    source's rule, and written with dynamic partition overwrite; files of
+    every other partition stay as they are.
+    """
+    batch = T.observations_as_arrivals(latest_batch(T.observations(spark, root)))
+    touched = batch.select("source", F.date_format("ts", "yyyy-MM").alias("month")).distinct()
+    stored = spark.read.parquet(archive_path)
+    inside = stored.join(F.broadcast(touched), ["source", "month"], "left_semi").drop("month")
+    merged = M.resolve_duplicates(inside.select(*ARCHIVE_COLUMNS, "batch_seq", "file", "row_seq").unionByName(batch), keep_null_winners=True)
+    # The merged rows are materialised before the overwrite replaces the partitions they were read from.
+    ensure_rdd_checkpoint_dir(spark)
+    S.write_archive(merged.checkpoint(), archive_path, touched_only=True)
+    return S.read_archive(spark, archive_path)

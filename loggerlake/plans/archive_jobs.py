@@ -286,20 +286,28 @@ def store_archive_table(spark: SparkSession, root: str, archive_path: str) -> Da
     return S.read_archive(spark, archive_path)
 
 
-def upsert_latest_batch_to(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
-    """Merge the newest trip into a stored archive, rewriting only the partitions it touches.
+def upsert_rows_to(spark: SparkSession, rows: DataFrame, archive_path: str) -> DataFrame:
+    """Merge arrival-shaped ``rows`` into a stored archive, rewriting only the partitions they touch.
 
     Only the touched (source, month) partitions are read back (partition
-    pruning on the partition columns), merged with the trip under each
+    pruning on the partition columns), merged with the rows under each
     source's rule, and written with dynamic partition overwrite; files of
-    every other partition stay as they are.
+    every other partition stay as they are. The touched set has at most one
+    row per source and calendar month, so it is broadcast.
     """
-    batch = T.observations_as_arrivals(latest_batch(T.observations(spark, root)))
-    touched = batch.select("source", F.date_format("ts", "yyyy-MM").alias("month")).distinct()
+    touched = rows.select("source", F.date_format("ts", "yyyy-MM").alias("month")).distinct()
     stored = spark.read.parquet(archive_path)
     inside = stored.join(F.broadcast(touched), ["source", "month"], "left_semi").drop("month")
-    merged = M.resolve_duplicates(inside.select(*ARCHIVE_COLUMNS, "batch_seq", "file", "row_seq").unionByName(batch), keep_null_winners=True)
+    merged = M.resolve_duplicates(
+        inside.select(*ARCHIVE_COLUMNS, "batch_seq", "file", "row_seq").unionByName(rows), keep_null_winners=True
+    )
     # The merged rows are materialised before the overwrite replaces the partitions they were read from.
     ensure_rdd_checkpoint_dir(spark)
     S.write_archive(merged.checkpoint(), archive_path, touched_only=True)
     return S.read_archive(spark, archive_path)
+
+
+def upsert_latest_batch_to(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
+    """Merge the newest trip of the log into a stored archive (touched partitions only)."""
+    batch = T.observations_as_arrivals(latest_batch(T.observations(spark, root)))
+    return upsert_rows_to(spark, batch, archive_path)

@@ -135,12 +135,21 @@ def ingest_all_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_all_sources_to(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
-    """Run the all-source ingest and write the stored archive (touched partitions only)."""
-    inp = Inputs(spark, root)
-    arch = T.archive_as_arrivals(T.archive(spark, root))
-    merged = M.resolve_duplicates(arch.unionByName(all_source_rows(inp)), keep_null_winners=True)
-    S.write_archive(merged, archive_path)
-    return S.read_archive(spark, archive_path)
+    """Ingest every trip folder into a stored archive, rewriting only the partitions touched.
+
+    A missing stored archive is first created from the archive table.
+    """
+    from loggerlake.plans.archive_jobs import store_archive_table, upsert_rows_to
+
+    if not _exists(spark, archive_path):
+        store_archive_table(spark, root, archive_path)
+    return upsert_rows_to(spark, all_source_rows(Inputs(spark, root)), archive_path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def discover_files(spark: SparkSession, root: str) -> DataFrame:

@@ -71,3 +71,9 @@ def test_csv_exports(spark, small_root):
     assert {os.path.basename(p) for p in glob.glob(os.path.join(pub, "source=*"))} <= {
         "source=rain_gauge", "source=pressure", "source=soil", "source=level"
     }
+
+
+def test_ingest_into_stored_archive_equals_ingest(spark, small_root):
+    path = os.path.join(tempfile.mkdtemp(prefix="arch-"), "archive")
+    got = I.ingest_all_sources_to(spark, small_root, path).select(*COLS)
+    assert sorted(got.collect()) == sorted(I.ingest_all_sources(spark, small_root).collect())

@@ -287,3 +287,29 @@ def gauge_pair_correlation(daily: DataFrame, catalog: DataFrame, min_days: int =
     return out.select(
         "network", "station_a", "station_b", F.coalesce(F.col("days"), F.lit(0)).cast("bigint").alias("days"), r.alias("r")
     )
+
+
+def double_mass_curve(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Cumulative rain of each gauge against the cumulative mean of its network.
+
+    On every day a gauge reports, the network mean is the mean daily total of
+    the network's gauges that reported that day. A gauge whose ratio of the
+    two running sums bends away from its long-run value has started to
+    over- or under-catch (clogging, a moved or shaded funnel). Running sums
+    are windows per gauge over days, a few thousand rows per gauge.
+    """
+    d = daily.join(gauge_networks(catalog), "station")
+    mean = d.groupBy("network", "day").agg(F.avg("total").alias("network_mean"), F.count(F.lit(1)).alias("gauges"))
+    j = d.join(mean, ["network", "day"])
+    w = Window.partitionBy("station").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    out = j.select(
+        "network",
+        "station",
+        "day",
+        "total",
+        "network_mean",
+        F.col("gauges").cast("bigint").alias("gauges"),
+        F.sum("total").over(w).alias("cum_station"),
+        F.sum("network_mean").over(w).alias("cum_network"),
+    )
+    return out.withColumn("ratio", F.try_divide(F.col("cum_station"), F.nullif(F.col("cum_network"), F.lit(0.0))))

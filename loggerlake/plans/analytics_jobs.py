@@ -93,6 +93,11 @@ def gauge_pair_correlation(spark: SparkSession, root: str) -> DataFrame:
     return H.gauge_pair_correlation(H.daily_precipitation(_arch(spark, root)), T.catalog(spark, root))
 
 
+def double_mass_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative rain per gauge against its network's cumulative mean."""
+    return H.double_mass_curve(H.daily_precipitation(_arch(spark, root)), T.catalog(spark, root))
+
+
 def series_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, nulls, span and range per series in archive and log."""
     return Q.series_profile(_arch(spark, root), T.observations(spark, root))
@@ -617,3 +622,14 @@ agg AS (SELECT source, station, parameter, ts,
 SELECT m.source, m.station, m.parameter, m.ts, CASE WHEN m.masked THEN NULL ELSE m.value END AS value, agg.w AS warning, m.masked
 FROM m JOIN agg USING (source, station, parameter, ts)"""
 )
+
+DOUBLE_MASS_CURVE_SQL = f"""
+WITH d AS (SELECT station, CAST(ts AS DATE) AS day, sum(value) AS total {_RAIN} GROUP BY ALL),
+g AS (SELECT DISTINCT station, network FROM series_catalog WHERE source = 'rain_gauge'),
+dn AS (SELECT d.*, g.network FROM d JOIN g USING (station)),
+m AS (SELECT network, day, avg(total) AS network_mean, count(*) AS gauges FROM dn GROUP BY ALL),
+j AS (SELECT dn.network, dn.station, dn.day, dn.total, m.network_mean, m.gauges FROM dn JOIN m USING (network, day))
+SELECT network, station, day, total, network_mean, gauges,
+       sum(total) OVER w AS cum_station, sum(network_mean) OVER w AS cum_network,
+       sum(total) OVER w / nullif(sum(network_mean) OVER w, 0) AS ratio
+FROM j WINDOW w AS (PARTITION BY station ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""

@@ -348,8 +348,17 @@ def tip_factors(rain_long: DataFrame, tip: float = TIP_MM) -> DataFrame:
     )
 
 
-def rescale_tips(rain_long: DataFrame, factors: DataFrame) -> DataFrame:
-    """Multiply precipitation of 1 mm tip files by their factor."""
+def rescale_tips(rain_long: DataFrame, factors: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
+    """Multiply precipitation of 1 mm tip files by their factor.
+
+    ``overrides`` (``file``, ``factor``) replaces the detected factor of the
+    files it names, for gauges whose tip size the rule gets wrong.
+    """
+    if overrides is not None:
+        o = overrides.select("file", F.col("factor").alias("_override"))
+        factors = factors.join(o, "file", "full").select(
+            "file", F.coalesce("_override", "factor").alias("factor")
+        )
     j = rain_long.join(factors.select("file", "factor"), "file", "left")
     v = F.when(F.col("parameter") == "Precipitation", F.col("value") * F.coalesce("factor", F.lit(1.0))).otherwise(
         F.col("value")

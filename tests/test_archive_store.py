@@ -77,3 +77,34 @@ def test_ingest_into_stored_archive_equals_ingest(spark, small_root):
     path = os.path.join(tempfile.mkdtemp(prefix="arch-"), "archive")
     got = I.ingest_all_sources_to(spark, small_root, path).select(*COLS)
     assert sorted(got.collect()) == sorted(I.ingest_all_sources(spark, small_root).collect())
+
+
+def test_series_csv_round_trip(spark, small_root):
+    from loggerlake.sources import archive_store as S
+    from loggerlake.sources import tables as T
+
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "series")
+    I.export_archive_csv_to(spark, small_root, out)
+    back = S.read_series_csv(spark, out, T.catalog(spark, small_root))
+    arch = T.archive(spark, small_root).join(T.catalog(spark, small_root).select("source", "station", "parameter"), ["source", "station", "parameter"], "left_semi")
+    arch = arch.where(~(F.col("source").isin("rain_gauge", "level") & F.col("value").isNull()))
+    assert sorted(back.collect()) == sorted(arch.select(*COLS).collect())
+
+
+def test_interval_options(spark):
+    import datetime as dt
+
+    from loggerlake.operators.counters import fill_and_delta, to_intervals
+
+    t = dt.datetime(2021, 1, 1, 0, 0)
+    # Made-up counter rows with a reset on the third row.
+    rows = spark.createDataFrame(
+        [("g", "f", 1, t, 1.0, None), ("g", "f", 2, t + dt.timedelta(minutes=6), 1.4, None), ("g", "f", 3, t + dt.timedelta(minutes=7), 0.2, 5.0)],
+        "station string, file string, row_seq long, ts timestamp, counter double, temperature double",
+    )
+    kept = fill_and_delta(rows, "file", "row_seq").orderBy("row_seq").select("delta").collect()
+    nulled = fill_and_delta(rows, "file", "row_seq", on_reset="null").orderBy("row_seq").select("delta").collect()
+    assert [r[0] is None for r in kept] == [True, False, False] and round(kept[2][0], 6) == -1.2
+    assert nulled[2][0] is None
+    right = to_intervals(fill_and_delta(rows, "file", "row_seq"), "file", ["station"], label="right").orderBy("ts").collect()
+    assert [r["ts"] for r in right] == [t + dt.timedelta(minutes=5), t + dt.timedelta(minutes=10)]

@@ -65,8 +65,10 @@ def rain_rows(inp: Inputs) -> DataFrame:
 
 def pressure_rows(inp: Inputs) -> DataFrame:
     """Accepted pressure rows: files with a malformed time rejected, marker rows dropped."""
-    parsed = X.parse_pressure(inp.lines, inp.matched, inp.table("series_catalog"))
-    ok = X.accept_files(parsed, strict_time=True).where(F.col("parameter").isNotNull())
+    # Times are judged on every line (marker lines included) before marker lines are dropped.
+    parsed = X.parse_pressure(inp.lines, inp.matched, inp.table("series_catalog"), drop_marker=False)
+    marker = F.coalesce(F.get("raw_cells", 0) == F.lit(X.NO_READING), F.lit(False))
+    ok = X.accept_files(parsed, strict_time=True).where(F.col("parameter").isNotNull() & ~marker)
     return ok.select(
         F.lit("pressure").alias("source"),
         "station",

@@ -144,3 +144,16 @@ def test_counter_deltas_sum_to_counter_range(spark, root):
     )
     bad = sums.join(ends, "file").where(F.abs(F.col("s") - F.coalesce("d", F.lit(0.0))) > 1e-6)
     assert clean_files.count() > 0 and bad.count() == 0
+
+
+def test_pressure_marker_line_with_bad_time_rejects_file(spark):
+    folder = "data-N1/2021/07_10_21"
+    name = "0000000042 0001_20210710.csv"
+    files = spark.createDataFrame([(f"{folder}/{name}", folder, name)], "path string, folder string, file_name string")
+    aliases = spark.createDataFrame([], "alias string, station string, kind string")
+    cat = _catalog(spark)
+    matched = X.discover_files(files, cat, aliases)
+    # Made-up channel file: the marker line also carries a malformed time.
+    lines = X.clean_lines(_lines(spark, f"{folder}/{name}", ["01.07.2021;10:00;0.1", "01.07.2021;xx;---", "01.07.2021;10:30;0.2"]))
+    parsed = X.parse_pressure(lines, matched, cat, drop_marker=False)
+    assert X.accept_files(parsed, strict_time=True).count() == 0

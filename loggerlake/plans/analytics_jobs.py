@@ -241,7 +241,7 @@ def publish_clean_series_to(spark: SparkSession, root: str, out_path: str) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Result SQL (DuckDB dialect)
 
 _RAIN = "FROM archive WHERE source = 'rain_gauge' AND parameter = 'Precipitation' AND value IS NOT NULL"
 

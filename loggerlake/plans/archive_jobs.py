@@ -117,7 +117,7 @@ def latest_reading(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect, tables as views under their names)
+# Result SQL (DuckDB dialect, tables as views under their names)
 
 ARRIVALS_SQL = """
 arrivals AS (

@@ -352,7 +352,7 @@ def export_archive_csv_to(spark: SparkSession, root: str, out_path: str) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Result SQL (DuckDB dialect)
 
 _FILLED_COUNTERS_SQL = """
 f AS (

@@ -35,7 +35,7 @@ def overlapping_field_notes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# Result SQL (DuckDB dialect)
 
 NEAREST_GAUGE_SQL = """
 WITH st AS (SELECT DISTINCT station, source, lat, lon FROM series_catalog),

@@ -307,7 +307,7 @@ def streaming_gap_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL for the final views (DuckDB dialect)
+# Result SQL for the final views (DuckDB dialect)
 
 STREAMING_HOURLY_PRECIPITATION_SQL = """
 WITH r AS (SELECT DISTINCT * FROM observations WHERE source = 'rain_gauge' AND parameter = 'Precipitation'

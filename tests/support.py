@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with reference SQL run in DuckDB."""
+"""Helpers for comparing Spark results with result SQL run in DuckDB."""
 
 from __future__ import annotations
 

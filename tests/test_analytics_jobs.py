@@ -1,4 +1,4 @@
-"""Hydrological and quality jobs against their reference SQL."""
+"""Hydrological and quality jobs against their result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Archive merges against their reference SQL."""
+"""Archive merges against their result SQL."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force versions and their error bounds."""
+"""Jobs without result SQL, checked against brute-force versions and their error bounds."""
 
 import math
 

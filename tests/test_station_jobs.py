@@ -1,4 +1,4 @@
-"""Station lookups against their reference SQL and hand-made cases."""
+"""Station lookups against their result SQL and hand-made cases."""
 
 import pytest
 

@@ -109,13 +109,18 @@ def count_duplicates(batch_rows: DataFrame, archive_rows: DataFrame) -> DataFram
     A time seen n times among the batch's rows plus the archive's row adds
     n - 1. Per batch time this is (batch rows - 1) plus one when the archive
     already has that time, so the batch is pre-aggregated to distinct times
-    before it meets the archive in a single join.
+    before it meets the archive in a single join. Rows without a time are
+    not counted.
     """
-    per_ts = batch_rows.groupBy(*KEY, "batch_seq", "ts").agg(F.count(F.lit(1)).alias("n"))
+    per_ts = batch_rows.where(F.col("ts").isNotNull()).groupBy(*KEY, "batch_seq", "ts").agg(F.count(F.lit(1)).alias("n"))
     arch = archive_rows.select(*KEY, "ts").distinct().withColumn("_in_archive", F.lit(1))
     joined = per_ts.join(arch, KEY + ["ts"], "left")
     surplus = F.col("n") - 1 + F.coalesce(F.col("_in_archive"), F.lit(0))
-    return joined.groupBy(*KEY, "batch_seq").agg(F.sum(surplus).cast("bigint").alias("duplicates"))
+    counted = joined.groupBy(*KEY, "batch_seq").agg(F.sum(surplus).cast("bigint").alias("duplicates"))
+    # Series-batches whose rows all lack a time still get a row, with 0.
+    groups = batch_rows.select(*KEY, "batch_seq").distinct()
+    out = groups.join(counted, [*KEY, "batch_seq"], "left")
+    return out.select(*KEY, "batch_seq", F.coalesce("duplicates", F.lit(0)).cast("bigint").alias("duplicates"))
 
 
 def conflicting_duplicates(pooled: DataFrame) -> DataFrame:

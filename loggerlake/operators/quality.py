@@ -351,8 +351,7 @@ def sampling_interval(observations: DataFrame) -> DataFrame:
     A file holds one logger download, so its times fit one aggregation
     buffer; the gaps are taken from the sorted array of its distinct times.
     """
-    rows = observations.where(F.col("ts").isNotNull() & F.col("value").isNotNull())
-    per_file = rows.groupBy(*KEY, "file").agg(F.array_sort(F.collect_set(F.unix_seconds("ts"))).alias("_t"))
+    per_file = observations.groupBy(*KEY, "file").agg(F.array_sort(F.collect_set(F.unix_seconds("ts"))).alias("_t"))
     gaps = F.transform(F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))), lambda x, i: x - F.get(F.col("_t"), i))
     g = per_file.withColumn("_g", F.array_sort(gaps))
     med = F.get(F.col("_g"), ((F.size("_g") - 1) / 2).cast("int"))

@@ -552,13 +552,15 @@ WHERE prev_value IS NOT NULL AND next_value IS NOT NULL
   AND ((value - prev_value > th AND value - next_value > th) OR (prev_value - value > th AND next_value - value > th))"""
 
 SAMPLING_INTERVAL_SQL = """
-WITH t AS (SELECT DISTINCT source, station, parameter, file, epoch(ts) AS s FROM observations
-           WHERE ts IS NOT NULL AND value IS NOT NULL),
+WITH f AS (SELECT DISTINCT source, station, parameter, file FROM observations),
+t AS (SELECT DISTINCT source, station, parameter, file, epoch(ts) AS s FROM observations WHERE ts IS NOT NULL),
 g AS (SELECT *, s - lag(s) OVER (PARTITION BY source, station, parameter, file ORDER BY s) AS gap FROM t),
-m AS (SELECT source, station, parameter, file, CAST(quantile_disc(gap, 0.5) AS BIGINT) AS median_step FROM g GROUP BY ALL)
-SELECT m.source, m.station, m.parameter, m.file, m.median_step,
-       CAST(count(g.gap) FILTER (WHERE g.gap <> m.median_step) AS BIGINT) AS irregular
-FROM m JOIN g USING (source, station, parameter, file) GROUP BY ALL"""
+m AS (SELECT source, station, parameter, file, CAST(quantile_disc(gap, 0.5) AS BIGINT) AS median_step FROM g GROUP BY ALL),
+i AS (SELECT m.source, m.station, m.parameter, m.file, m.median_step,
+             count(g.gap) FILTER (WHERE g.gap <> m.median_step) AS irregular
+      FROM m JOIN g USING (source, station, parameter, file) GROUP BY ALL)
+SELECT f.source, f.station, f.parameter, f.file, i.median_step, CAST(coalesce(i.irregular, 0) AS BIGINT) AS irregular
+FROM f LEFT JOIN i USING (source, station, parameter, file)"""
 
 CLOCK_ERRORS_SQL = """
 WITH r AS (SELECT DISTINCT file, row_seq, parameter, ts FROM observations),

@@ -101,9 +101,7 @@ def archive_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def count_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Surplus rows per series and trip when each trip meets the archive."""
-    batch = T.observations(spark, root).where(F.col("ts").isNotNull())
-    arch = T.archive(spark, root)
-    return M.count_duplicates(batch, arch)
+    return M.count_duplicates(T.observations(spark, root), T.archive(spark, root))
 
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -221,12 +219,17 @@ WITH batch AS (
   FROM observations WHERE ts IS NOT NULL
   GROUP BY ALL
 ),
-arch AS (SELECT DISTINCT source, station, parameter, ts FROM archive)
-SELECT b.source, b.station, b.parameter, b.batch_seq,
-       CAST(sum(b.n - 1 + CASE WHEN a.ts IS NULL THEN 0 ELSE 1 END) AS BIGINT) AS duplicates
-FROM batch b LEFT JOIN arch a
-  ON a.source = b.source AND a.station = b.station AND a.parameter = b.parameter AND a.ts = b.ts
-GROUP BY ALL
+arch AS (SELECT DISTINCT source, station, parameter, ts FROM archive),
+counted AS (
+  SELECT b.source, b.station, b.parameter, b.batch_seq,
+         sum(b.n - 1 + CASE WHEN a.ts IS NULL THEN 0 ELSE 1 END) AS d
+  FROM batch b LEFT JOIN arch a
+    ON a.source = b.source AND a.station = b.station AND a.parameter = b.parameter AND a.ts = b.ts
+  GROUP BY ALL
+)
+SELECT g.source, g.station, g.parameter, g.batch_seq, CAST(coalesce(c.d, 0) AS BIGINT) AS duplicates
+FROM (SELECT DISTINCT source, station, parameter, batch_seq FROM observations) g
+LEFT JOIN counted c USING (source, station, parameter, batch_seq)
 """
 
 CONFLICTING_DUPLICATES_SQL = (

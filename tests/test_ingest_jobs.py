@@ -48,6 +48,7 @@ def test_discover_files_matches_names_aliases_and_kinds(spark):
         [("hof", " hofwald-n1", "file_name"), ("hof", "Hofwald-N2", "file_name"), ("x", "Hofwald-N1", "old_name")],
         "alias string, station string, kind string",
     )
+    # Made-up file names covering each logger kind and stray files.
     names = [
         "Hofwald.csv", "hofwald_Cumulated.csv", "HOF.csv", "Moos_Table1.dat", "WL_Bach_210101.CSV", "WL_Bach_210101.xlsx",
         "0000000042 0002_20210101.csv", "Thumbs.db", "Notiz 01.01.2021.txt", "Hofwald_empty.csv", "Unbekannt.csv",
@@ -81,6 +82,7 @@ def test_rain_parse_formats_tokens_and_header(spark):
     )
     aliases = spark.createDataFrame([], "alias string, station string, kind string")
     matched = X.discover_files(files, _catalog(spark), aliases)
+    # Made-up export lines: three time formats, a byte-order mark, a carriage return and junk cells.
     good = [
         '﻿"Plot Title: gauge"',
         '"#","Date Time, GMT+00:00","Temp, °C","Niederschlag, mm"\r',

@@ -55,23 +55,23 @@ def latest_batch(obs: DataFrame) -> DataFrame:
     return obs.where(F.col("batch_seq") == newest)
 
 
-def touched_partitions(rows: DataFrame) -> DataFrame:
-    """Distinct (source, month) archive partitions that rows fall into."""
-    return rows.select("source", F.date_trunc("month", "ts").alias("_month")).distinct()
+def touched_series_months(rows: DataFrame) -> DataFrame:
+    """Distinct (series, month) pairs that rows fall into."""
+    return rows.select(*KEY, F.date_trunc("month", "ts").alias("_month")).distinct()
 
 
 def upsert_archive_partitions(spark: SparkSession, root: str) -> DataFrame:
     """The full archive after upserting only the newest trip.
 
-    Only the (source, month) partitions the trip touches are merged; every
-    other archive row passes through unchanged. The touched set has at most
-    one row per source and calendar month, so it is small by construction.
+    Only archive rows of the series and months the trip touches are merged;
+    every other archive row passes through unchanged. The touched set has at
+    most one row per series and calendar month of one trip.
     """
     batch = T.observations_as_arrivals(latest_batch(T.observations(spark, root)))
     arch = T.archive_as_arrivals(T.archive(spark, root)).withColumn("_month", F.date_trunc("month", "ts"))
-    touched = F.broadcast(touched_partitions(batch))
-    inside = arch.join(touched, ["source", "_month"], "left_semi").drop("_month")
-    outside = arch.join(touched, ["source", "_month"], "left_anti").drop("_month")
+    touched = touched_series_months(batch)
+    inside = arch.join(touched, [*KEY, "_month"], "left_semi").drop("_month")
+    outside = arch.join(touched, [*KEY, "_month"], "left_anti").drop("_month")
     merged = M.resolve_duplicates(inside.unionByName(batch)).select(*ARCHIVE_COLUMNS)
     return outside.select(*ARCHIVE_COLUMNS).unionByName(merged)
 
@@ -173,9 +173,10 @@ ARCHIVE_AS_OF_MEDIAN_BATCH_SQL = (
 
 UPSERTED_ARCHIVE_SQL = (
     "WITH newest AS (SELECT * FROM observations WHERE batch_seq = (SELECT max(batch_seq) FROM observations)),"
-    " touched AS (SELECT DISTINCT source, date_trunc('month', ts) AS m FROM newest WHERE ts IS NOT NULL),"
+    " touched AS (SELECT DISTINCT source, station, parameter, date_trunc('month', ts) AS m FROM newest WHERE ts IS NOT NULL),"
     " inside AS (SELECT a.* FROM archive a WHERE EXISTS (SELECT 1 FROM touched t"
-    "   WHERE t.source = a.source AND t.m = date_trunc('month', a.ts))),"
+    "   WHERE t.source = a.source AND t.station = a.station AND t.parameter = a.parameter"
+    "   AND t.m = date_trunc('month', a.ts))),"
     + ARRIVALS_SQL.format(observations="newest").replace("FROM archive\n", "FROM inside\n")
     + ","
     + RESOLVED_SQL
@@ -184,7 +185,8 @@ SELECT * FROM resolved
 UNION ALL
 SELECT source, station, parameter, ts, value, CASE WHEN warning = 'NaN' THEN NULL ELSE warning END
 FROM archive a WHERE NOT EXISTS (SELECT 1 FROM touched t
-  WHERE t.source = a.source AND t.m = date_trunc('month', a.ts))"""
+  WHERE t.source = a.source AND t.station = a.station AND t.parameter = a.parameter
+    AND t.m = date_trunc('month', a.ts))"""
 )
 
 ARCHIVE_CHANGES_SQL = (

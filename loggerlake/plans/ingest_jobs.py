@@ -28,6 +28,7 @@ from loggerlake.operators import counters as C
 from loggerlake.operators import merge as M
 from loggerlake.operators.quality import attach_batch_warnings
 from loggerlake.schema import ARCHIVE_COLUMNS, SOURCE_PARAMETERS
+from loggerlake.session import ensure_rdd_checkpoint_dir
 from loggerlake.sources import archive_store as S
 from loggerlake.sources import exports as X
 from loggerlake.sources import tables as T
@@ -45,8 +46,15 @@ class Inputs:
 
     @cached_property
     def matched(self) -> DataFrame:
-        """The listing matched to stations, built once so every branch shares one plan."""
-        return X.discover_files(self.table("export_files"), self.table("series_catalog"), self.table("station_aliases"))
+        """The listing matched to stations, computed once per job.
+
+        It has one row per listed file and feeds every dialect's branch, so
+        it is checkpointed (to the shared checkpoint folder) instead of being
+        derived again in each branch.
+        """
+        ensure_rdd_checkpoint_dir(self.spark)
+        files = X.discover_files(self.table("export_files"), self.table("series_catalog"), self.table("station_aliases"))
+        return files.checkpoint()
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -68,35 +68,46 @@ def clog_labels(notes: DataFrame, observations: DataFrame) -> DataFrame:
     return ranged.unionByName(trip_days).distinct().withColumn("label", F.lit(1.0))
 
 
-def clog_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Score every gauge-day for clogging with a logistic model trained on field-log labels.
-
-    Positive examples are gauge-days the field log marks clogged; all other
-    gauge-days are negatives, weighted so both classes count equally.
-    Returns the features, the label and the fitted probability per gauge-day.
+def fit_clog_model(data: DataFrame) -> DataFrame:
+    """Fit the clogging classifier on labelled gauge-days and score them all.
+
+    ``data`` has the ``CLOG_FEATURES`` columns and ``label`` (1.0 clogged);
+    both classes are weighted to count equally. With a boolean ``held_out``
+    column, rows marked true are left out of the fit (and still scored).
+    Returns ``data`` with ``score``, the fitted probability of clogging (null
+    when only one class is present, as nothing can be learnt then).
     """
-    feats = gauge_day_features(T.archive(spark, root), T.catalog(spark, root))
-    labels = clog_labels(T.read_table(spark, root, "field_notes"), T.observations(spark, root))
-    data = feats.join(labels, ["station", "day"], "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
-    pos = data.select(F.avg("label")).scalar()
+    train = data.where(~F.col("held_out")) if "held_out" in data.columns else data
+    if train.select("label").distinct().count() < 2:
+        return data.withColumn("score", F.lit(None).cast("double"))
+    pos = train.select(F.avg("label")).scalar()
     weight = F.when(F.col("label") == 1, F.lit(0.5) / F.greatest(pos, F.lit(1e-6))).otherwise(
         F.lit(0.5) / F.greatest(F.lit(1.0) - pos, F.lit(1e-6))
     )
-    data = data.withColumn("w", weight)
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=CLOG_FEATURES, outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="w", regParam=0.01, maxIter=50),
+            VectorAssembler(inputCols=CLOG_FEATURES, outputCol="_raw"),
+            StandardScaler(inputCol="_raw", outputCol="_features"),
+            LogisticRegression(featuresCol="_features", labelCol="label", weightCol="_w", regParam=0.01, maxIter=50),
         ]
     )
-    cols = ["station", "day", *CLOG_FEATURES, F.col("label").cast("int").alias("clogged")]
-    if data.select("label").distinct().count() < 2:
-        return data.select(*cols, F.lit(None).cast("double").alias("score"))
-    scored = pipe.fit(data).transform(data)
-    return scored.select(
-        *cols, vector_to_array("probability")[1].alias("score"),
-    )
+    model = pipe.fit(train.withColumn("_w", weight))
+    scored = model.transform(data.withColumn("_w", F.lit(1.0)))
+    return scored.select(*data.columns, vector_to_array("probability")[1].alias("score"))
+
+
+def clog_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Score every gauge-day for clogging with a logistic model trained on field-log labels.
+
+    Positive examples are gauge-days the field log marks clogged; all other
+    gauge-days are negatives. Returns the features, the label and the
+    fitted probability per gauge-day.
+    """
+    feats = gauge_day_features(T.archive(spark, root), T.catalog(spark, root))
+    labels = clog_labels(T.read_table(spark, root, "field_notes"), T.observations(spark, root))
+    data = feats.join(labels, ["station", "day"], "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
+    scored = fit_clog_model(data)
+    return scored.select("station", "day", *CLOG_FEATURES, F.col("label").cast("int").alias("clogged"), "score")
 
 
 def event_features(archive: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -117,24 +128,28 @@ def event_features(archive: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def level_response_model(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
-    """Predict each interflow event's peak water height from the rain before it.
+def fit_peak_model(feats: DataFrame, seed: int = 7, train_share: float = 0.8) -> DataFrame:
+    """Fit peak ~ rain features on a random ``train_share`` of events and predict all of them.
 
-    A linear model is fitted on a random 80 % of events; every event is then
-    scored, and ``held_out`` marks the events the fit never saw, so the
-    prediction error on them measures the model honestly.
+    ``held_out`` marks the events the fit never saw, so their prediction
+    error measures the model honestly.
     """
-    feats = event_features(T.archive(spark, root), T.catalog(spark, root))
-    split = feats.withColumn("held_out", F.rand(seed) >= 0.8)
+    split = feats.withColumn("held_out", F.rand(seed) >= train_share)
     train = split.where(~F.col("held_out"))
+    if train.isEmpty():
+        return split.withColumn("predicted_peak", F.lit(None).cast("double"))
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=LEVEL_FEATURES, outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="peak", regParam=0.1),
+            VectorAssembler(inputCols=LEVEL_FEATURES, outputCol="_features"),
+            LinearRegression(featuresCol="_features", labelCol="peak", regParam=0.1),
         ]
     )
-    cols = ["station", "start_ts", *LEVEL_FEATURES, "peak"]
-    if train.isEmpty():
-        return split.select(*cols, F.lit(None).cast("double").alias("predicted_peak"), "held_out")
     pred = pipe.fit(train).transform(split)
-    return pred.select(*cols, F.col("prediction").alias("predicted_peak"), "held_out")
+    return pred.select(*split.columns, F.col("prediction").alias("predicted_peak"))
+
+
+def level_response_model(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Predict each interflow event's peak water height from the rain before it."""
+    feats = event_features(T.archive(spark, root), T.catalog(spark, root))
+    pred = fit_peak_model(feats, seed)
+    return pred.select("station", "start_ts", *LEVEL_FEATURES, "peak", "predicted_peak", "held_out")

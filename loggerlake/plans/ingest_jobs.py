@@ -413,3 +413,53 @@ def ingest_level_workbooks(spark: SparkSession, workbook_folder: str, root: str)
     lines = W.workbook_lines(spark, workbook_folder)
     rows = W.parse_level_workbooks(lines, inp.table("series_catalog"), inp.table("station_aliases"))
     return _merge_with_archive(inp, rows, ["level"])
+
+_DISCOVERED_SQL = r"""
+f AS (
+  SELECT path, folder, file_name,
+         lower(regexp_extract(file_name, '\.([^.]+)$', 1)) AS ext,
+         regexp_replace(file_name, '\.[^.]+$', '') AS stem,
+         nullif(regexp_extract(folder, '(^|/)data-([^/]+)/', 2), '') AS net,
+         CAST(CASE WHEN regexp_matches(folder, '[0-9]{1,2}[_-][0-9]{1,2}[_-][0-9]{2}/?$') THEN
+           '20' || regexp_extract(folder, '([0-9]{1,2})[_-]([0-9]{1,2})[_-]([0-9]{2})/?$', 3)
+           || lpad(regexp_extract(folder, '([0-9]{1,2})[_-]([0-9]{1,2})[_-]([0-9]{2})/?$', 1), 2, '0')
+           || lpad(regexp_extract(folder, '([0-9]{1,2})[_-]([0-9]{1,2})[_-]([0-9]{2})/?$', 2), 2, '0') END AS BIGINT) AS batch_seq
+  FROM export_files
+),
+st AS (SELECT DISTINCT station, source, network FROM series_catalog),
+c AS (
+  SELECT lower(trim(file_prefix)) AS key, station, source, network FROM series_catalog
+  UNION
+  SELECT lower(trim(a.alias)), st.station, st.source, st.network
+  FROM station_aliases a JOIN st ON lower(trim(a.station)) = lower(trim(st.station)) WHERE a.kind = 'file_name'
+),
+m AS (
+  SELECT f.path, c.station, c.source,
+         row_number() OVER (PARTITION BY f.path ORDER BY length(c.key) DESC, c.network = 'shared', c.station DESC) AS rn
+  FROM f JOIN c ON (c.network = f.net OR c.network = 'shared')
+   AND (lower(f.stem) = c.key OR starts_with(lower(f.stem), c.key || '_') OR starts_with(lower(f.stem), c.key || ' '))
+),
+k AS (
+  SELECT f.*, m.station AS m_station,
+         CASE WHEN m.source = 'rain_gauge' AND f.ext = 'csv' AND contains(lower(f.stem), '_cumulated') THEN 'cumulative'
+              WHEN m.source = 'rain_gauge' AND f.ext = 'csv' THEN 'rain'
+              WHEN m.source = 'soil' AND f.ext = 'dat' THEN 'soil'
+              WHEN m.source = 'level' AND f.ext IN ('csv', 'xlsx') THEN 'level'
+              WHEN m.source = 'pressure' AND f.ext = 'csv' THEN 'pressure' END AS kind
+  FROM f LEFT JOIN (SELECT * FROM m WHERE rn = 1) m USING (path)
+),
+d AS (
+  SELECT path, folder, CASE WHEN kind IS NOT NULL THEN m_station END AS station, kind,
+         CASE WHEN kind = 'pressure' THEN nullif(regexp_extract(stem, '^\S+ ([0-9]{4})', 1), '') END AS channel, batch_seq
+  FROM k
+)"""
+
+DISCOVER_FILES_SQL = "WITH" + _DISCOVERED_SQL + "\nSELECT path, station, kind, channel, batch_seq FROM d"
+
+FIRST_FILE_SQL = (
+    "WITH"
+    + _DISCOVERED_SQL
+    + """
+SELECT folder, station, kind, channel, min(path) AS path, count(*) AS n_matches
+FROM d WHERE kind IS NOT NULL GROUP BY folder, station, kind, channel"""
+)

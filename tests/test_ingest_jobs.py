@@ -13,6 +13,8 @@ CASES = [
     (J.counter_resets, J.COUNTER_RESETS_SQL),
     (J.cumulative_to_interval, J.CUMULATIVE_TO_INTERVAL_SQL),
     (J.tip_scale_audit, J.TIP_SCALE_AUDIT_SQL),
+    (J.discover_files, J.DISCOVER_FILES_SQL),
+    (J.first_file, J.FIRST_FILE_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ from loggerlake.functions.parsing import (
 from loggerlake.operators import counters as C
 from loggerlake.operators import merge as M
 from loggerlake.operators.quality import attach_batch_warnings
+from loggerlake.plans.archive_jobs import RESOLVED_SQL
 from loggerlake.schema import ARCHIVE_COLUMNS, SOURCE_PARAMETERS
 from loggerlake.session import ensure_rdd_checkpoint_dir
 from loggerlake.sources import archive_store as S
@@ -463,3 +464,105 @@ FIRST_FILE_SQL = (
 SELECT folder, station, kind, channel, min(path) AS path, count(*) AS n_matches
 FROM d WHERE kind IS NOT NULL GROUP BY folder, station, kind, channel"""
 )
+
+_LINES_SQL = r"""
+l AS (
+  SELECT path, line_no, regexp_replace(regexp_replace(line, '\r$', ''), '^' || chr(65279), '') AS line FROM export_lines
+)"""
+
+_PLAIN_SQL = r"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+def _merged_sql(source: str, rows: str) -> str:
+    return f""",
+arrivals AS (
+  SELECT source, station, parameter, ts, value, CASE WHEN warning = 'NaN' THEN NULL ELSE warning END AS warning,
+         CAST(0 AS BIGINT) AS batch_seq, '' AS file, CAST(0 AS BIGINT) AS row_seq
+  FROM archive WHERE source = '{source}'
+  UNION ALL
+  SELECT '{source}', station, parameter, ts, value, CAST(NULL AS VARCHAR), batch_seq, path, line_no FROM {rows}
+),""" + RESOLVED_SQL + "\nSELECT * FROM resolved"
+
+
+INGEST_PRESSURE_SQL = (
+    "WITH"
+    + _DISCOVERED_SQL
+    + ","
+    + _LINES_SQL
+    + f""",
+ch AS (SELECT DISTINCT station, channel, parameter FROM series_catalog WHERE source = 'pressure'),
+pc AS (
+  SELECT d.path, d.station, ch.parameter, d.batch_seq, l.line_no, string_split(l.line, ';') AS cells
+  FROM d JOIN l USING (path) JOIN ch ON ch.station = d.station AND ch.channel = d.channel
+  WHERE d.kind = 'pressure' AND trim(l.line) <> ''
+),
+p AS (
+  SELECT *, trim(concat_ws(' ', cells[1], cells[2])) AS t_text,
+         try_strptime(trim(concat_ws(' ', cells[1], cells[2])), '%d.%m.%Y %H:%M') AS ts,
+         cells[3] AS raw, {_PLAIN_SQL.format(c="cells[3]")} AS value
+  FROM pc
+),
+bad AS (SELECT DISTINCT path FROM p WHERE ts IS NULL AND trim(t_text) <> ''),
+rows AS (SELECT * FROM p WHERE path NOT IN (SELECT path FROM bad) AND ts IS NOT NULL AND (raw IS NULL OR raw <> '---'))"""
+    + _merged_sql("pressure", "rows")
+)
+
+
+def _wide_sql(kind: str, header_line: int, first_line: int, cols: str, time_fmt: str, params: list[str]) -> str:
+    unpivot = "\n  UNION ALL\n  ".join(
+        f"SELECT path, station, batch_seq, line_no, ts, '{p}' AS parameter, {_PLAIN_SQL.format(c=f'cells[i_{p}]')} AS value FROM ok"
+        for p in params
+    )
+    return f""",
+fl AS (
+  SELECT d.path, d.station, d.batch_seq, l.line_no,
+         list_transform(string_split(l.line, ','), lambda x: regexp_replace(trim(x), '^"|"$', '', 'g')) AS cells
+  FROM d JOIN l USING (path) WHERE d.kind = '{kind}' AND ({'d.path ILIKE ' + chr(39) + '%.csv' + chr(39) if kind == 'level' else 'TRUE'})
+),
+h AS (SELECT path, {cols} FROM fl WHERE line_no = {header_line}),
+x AS (SELECT fl.*, h.* EXCLUDE (path) FROM fl LEFT JOIN h USING (path) WHERE fl.line_no >= {first_line} AND len(fl.cells) > 0
+      AND trim(array_to_string(fl.cells, ',')) <> ''),
+t AS (SELECT *, cells[i_ts] AS t_text, try_strptime(trim(cells[i_ts]), '{time_fmt}') AS ts FROM x WHERE coalesce(header_ok, false)),
+bad AS (SELECT DISTINCT path FROM t WHERE ts IS NULL AND coalesce(trim(t_text), '') <> ''),
+ok AS (SELECT * FROM t WHERE path NOT IN (SELECT path FROM bad) AND ts IS NOT NULL),
+rows AS (
+  {unpivot}
+)"""
+
+
+def _pos(needle: str) -> str:
+    return f"[i FOR i IN range(1, len(cells) + 1) IF contains(cells[i], '{needle}')]"
+
+
+_SOIL_COLS = ", ".join(
+    [f"{_pos(n)}[1] AS i_{p}" for p, n in (("ts", "TIMESTAMP"), ("VWC", "VWC_"), ("EC", "EC_"), ("Temp", "T_"))]
+    + [
+        "(" + " AND ".join(f"len({_pos(n)}) = 1" for n in ("TIMESTAMP", "VWC_", "EC_", "T_")) + ") AS header_ok"
+    ]
+)
+
+INGEST_SOIL_SQL = (
+    "WITH"
+    + _DISCOVERED_SQL
+    + ","
+    + _LINES_SQL
+    + _wide_sql("soil", 2, 5, _SOIL_COLS, "%Y-%m-%d %H:%M:%S", ["VWC", "EC", "Temp"])
+    + _merged_sql("soil", "rows")
+)
+
+_LEVEL_REST = "[i FOR i IN range(1, len(cells) + 1) IF lower(cells[i]) NOT IN ('sample', 'datetime')]"
+_LEVEL_COLS = (
+    "list_position(list_transform(cells, lambda x: lower(x)), 'datetime') AS i_ts, "
+    f"{_LEVEL_REST}[1] AS i_water_temp, {_LEVEL_REST}[2] AS i_logger_temp, {_LEVEL_REST}[3] AS i_water_height, "
+    "(list_position(list_transform(cells, lambda x: lower(x)), 'sample') IS NOT NULL "
+    f"AND list_position(list_transform(cells, lambda x: lower(x)), 'datetime') IS NOT NULL AND len({_LEVEL_REST}) >= 3) AS header_ok"
+)
+
+INGEST_LEVEL_SQL = (
+    "WITH"
+    + _DISCOVERED_SQL
+    + ","
+    + _LINES_SQL
+    + _wide_sql("level", 1, 2, _LEVEL_COLS, "%d/%m/%Y %H:%M:%S", ["water_temp", "logger_temp", "water_height"])
+    + _merged_sql("level", "rows")
+)

@@ -15,6 +15,9 @@ CASES = [
     (J.tip_scale_audit, J.TIP_SCALE_AUDIT_SQL),
     (J.discover_files, J.DISCOVER_FILES_SQL),
     (J.first_file, J.FIRST_FILE_SQL),
+    (J.ingest_pressure, J.INGEST_PRESSURE_SQL),
+    (J.ingest_soil, J.INGEST_SOIL_SQL),
+    (J.ingest_level, J.INGEST_LEVEL_SQL),
 ]
 
 

@@ -566,3 +566,71 @@ INGEST_LEVEL_SQL = (
     + _wide_sql("level", 1, 2, _LEVEL_COLS, "%d/%m/%Y %H:%M:%S", ["water_temp", "logger_temp", "water_height"])
     + _merged_sql("level", "rows")
 )
+
+_RAIN_POS = {
+    "ts": "Date",
+    "Temperature": "Temp",
+    "Precipitation": "Niederschlag",
+}
+_RAIN_HDR = ", ".join(
+    [f"[i FOR i IN range(1, len(cells) + 1) IF contains(cells[i], '{n}')][1] AS i_{p}" for p, n in _RAIN_POS.items()]
+    + [
+        "("
+        + " AND ".join(f"len([i FOR i IN range(1, len(cells) + 1) IF contains(cells[i], '{n}')]) = 1" for n in _RAIN_POS.values())
+        + ") AS header_ok"
+    ]
+)
+
+INGEST_RAIN_GAUGE_SQL = (
+    "WITH"
+    + _DISCOVERED_SQL
+    + ","
+    + _LINES_SQL
+    + f""",
+rl AS (SELECT d.path, d.station, d.batch_seq, l.line_no, l.line FROM d JOIN l USING (path) WHERE d.kind = 'rain'),
+h AS (
+  SELECT path, {_RAIN_HDR}
+  FROM (SELECT path, CASE WHEN contains(line, '"') THEN regexp_extract_all(line, '"([^"]*)"', 1)
+                          ELSE list_transform(string_split(line, ','), lambda x: trim(x)) END AS cells
+        FROM rl WHERE line_no = 2)
+),
+x AS (
+  SELECT rl.path, rl.station, rl.batch_seq, rl.line_no, string_split(rl.line, ',') AS cells, h.* EXCLUDE (path)
+  FROM rl JOIN h USING (path) WHERE rl.line_no >= 3 AND trim(rl.line) <> '' AND h.header_ok
+),
+t AS (
+  SELECT *, coalesce(try_strptime(trim(cells[i_ts]), '%m/%d/%y %I:%M:%S %p'),
+                     try_strptime(trim(cells[i_ts]), '%m/%d/%Y %H:%M'),
+                     try_strptime(trim(cells[i_ts]), '%d/%m/%y %H:%M:%S')) AS ts,
+         {_PLAIN_SQL.format(c="cells[i_Temperature]")} AS temperature,
+         {_PLAIN_SQL.format(c="cells[i_Precipitation]")} AS precipitation
+  FROM x
+),
+fc AS (SELECT station, path, round(precipitation, 6) AS v, count(*) AS c FROM t WHERE precipitation IS NOT NULL GROUP BY ALL),
+fr AS (SELECT *, row_number() OVER (PARTITION BY station, path ORDER BY c DESC, v) AS rn FROM fc),
+fx AS (SELECT station, path, CASE WHEN max(v) FILTER (WHERE rn = 2) IS NOT NULL AND max(v) FILTER (WHERE rn = 2) <> 0.2
+                                  THEN 0.2 ELSE 1.0 END AS factor FROM fr GROUP BY ALL),
+long AS (
+  SELECT t.path, t.station, t.batch_seq, t.line_no, t.ts, 'Temperature' AS parameter, t.temperature AS value FROM t WHERE t.ts IS NOT NULL
+  UNION ALL
+  SELECT t.path, t.station, t.batch_seq, t.line_no, t.ts, 'Precipitation', t.precipitation * coalesce(fx.factor, 1.0)
+  FROM t LEFT JOIN fx USING (station, path) WHERE t.ts IS NOT NULL
+),
+w AS (
+  SELECT g.path, g.line_no, g.parameter,
+         nullif(array_to_string(list_sort(list_distinct(list(lower(trim(n.label))) FILTER (WHERE n.label IS NOT NULL AND trim(n.label) <> ''))), ';'), '') AS warning
+  FROM long g LEFT JOIN field_notes n ON n.action = 'warn' AND n.station = g.station AND n.batch_seq = g.batch_seq
+       AND (n.parameter IS NULL OR n.parameter = g.parameter)
+  GROUP BY ALL
+),
+arrivals AS (
+  SELECT source, station, parameter, ts, value, CASE WHEN warning = 'NaN' THEN NULL ELSE warning END AS warning,
+         CAST(0 AS BIGINT) AS batch_seq, '' AS file, CAST(0 AS BIGINT) AS row_seq
+  FROM archive WHERE source = 'rain_gauge'
+  UNION ALL
+  SELECT 'rain_gauge', g.station, g.parameter, g.ts, g.value, w.warning, g.batch_seq, g.path, g.line_no
+  FROM long g JOIN w USING (path, line_no, parameter)
+),"""
+    + RESOLVED_SQL
+    + "\nSELECT * FROM resolved"
+)

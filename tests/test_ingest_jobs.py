@@ -18,6 +18,7 @@ CASES = [
     (J.ingest_pressure, J.INGEST_PRESSURE_SQL),
     (J.ingest_soil, J.INGEST_SOIL_SQL),
     (J.ingest_level, J.INGEST_LEVEL_SQL),
+    (J.ingest_rain_gauge, J.INGEST_RAIN_GAUGE_SQL),
 ]
 
 

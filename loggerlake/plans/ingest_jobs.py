@@ -634,3 +634,19 @@ arrivals AS (
     + RESOLVED_SQL
     + "\nSELECT * FROM resolved"
 )
+
+TIMESTAMP_FORMAT_AUDIT_SQL = (
+    "WITH"
+    + _LINES_SQL
+    + """,
+f AS (SELECT path FROM export_files WHERE lower(file_name) LIKE '%.csv'),
+r AS (SELECT DISTINCT l.path FROM l JOIN f USING (path) WHERE l.line_no = 2 AND contains(l.line, 'Niederschlag')),
+x AS (SELECT l.path, trim(regexp_replace(trim(string_split(l.line, ',')[2]), '^"|"$', '', 'g')) AS t
+      FROM l JOIN r USING (path) WHERE l.line_no >= 3 AND trim(l.line) <> ''),
+k AS (SELECT path, CASE WHEN try_strptime(t, '%m/%d/%y %I:%M:%S %p') IS NOT NULL THEN 1
+                        WHEN try_strptime(t, '%m/%d/%Y %H:%M') IS NOT NULL THEN 2
+                        WHEN try_strptime(t, '%d/%m/%y %H:%M:%S') IS NOT NULL THEN 3 END AS fmt FROM x)
+SELECT path, count(*) AS rows, count(*) FILTER (WHERE fmt = 1) AS fmt1, count(*) FILTER (WHERE fmt = 2) AS fmt2,
+       count(*) FILTER (WHERE fmt = 3) AS fmt3, count(*) FILTER (WHERE fmt IS NULL) AS unparsed
+FROM k GROUP BY path"""
+)

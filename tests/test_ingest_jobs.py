@@ -19,6 +19,7 @@ CASES = [
     (J.ingest_soil, J.INGEST_SOIL_SQL),
     (J.ingest_level, J.INGEST_LEVEL_SQL),
     (J.ingest_rain_gauge, J.INGEST_RAIN_GAUGE_SQL),
+    (J.timestamp_format_audit, J.TIMESTAMP_FORMAT_AUDIT_SQL),
 ]
 
 

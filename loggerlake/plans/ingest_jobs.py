@@ -650,3 +650,51 @@ SELECT path, count(*) AS rows, count(*) FILTER (WHERE fmt = 1) AS fmt1, count(*)
        count(*) FILTER (WHERE fmt = 3) AS fmt3, count(*) FILTER (WHERE fmt IS NULL) AS unparsed
 FROM k GROUP BY path"""
 )
+
+EXPORT_ARCHIVE_CSV_SQL = """
+WITH c AS (SELECT DISTINCT ON (source, station, parameter) source, station, parameter, series_name FROM series_catalog)
+SELECT c.series_name, strftime(a.ts, '%Y-%m-%d %H:%M:%S') AS DateTimeUTC, a.value AS DataValue,
+       CASE WHEN a.warning = 'NaN' THEN NULL ELSE a.warning END AS Warning
+FROM archive a JOIN c USING (source, station, parameter)
+WHERE NOT (a.source IN ('rain_gauge', 'level') AND a.value IS NULL)"""
+
+CONVERT_CUMULATIVE_EXPORTS_SQL = (
+    "WITH"
+    + _LINES_SQL
+    + f""",
+cf AS (SELECT path FROM export_files WHERE regexp_matches(file_name, '_Cumulated\\.csv$')),
+cl AS (SELECT l.* FROM l JOIN cf USING (path)),
+h AS (
+  SELECT path,
+         list_position(cells, 'Date Time, GMT+00:00') AS i_ts,
+         len([i FOR i IN range(1, len(cells) + 1) IF cells[i] = 'Date Time, GMT+00:00']) = 1 AS t_ok,
+         [i FOR i IN range(1, len(cells) + 1) IF contains(cells[i], 'Niederschlag')] AS ps,
+         [i FOR i IN range(1, len(cells) + 1) IF contains(cells[i], 'Temp')] AS ts_
+  FROM (SELECT path, CASE WHEN contains(line, '"') THEN regexp_extract_all(line, '"([^"]*)"', 1)
+                          ELSE list_transform(string_split(line, ','), lambda x: trim(x)) END AS cells
+        FROM cl WHERE line_no = 2)
+),
+good AS (SELECT path, i_ts, ps[1] AS i_p, ts_[1] AS i_t FROM h WHERE t_ok AND len(ps) = 1 AND len(ts_) = 1),
+x AS (
+  SELECT cl.path, cl.line_no, string_split(cl.line, ',') AS cells, good.* EXCLUDE (path)
+  FROM cl JOIN good USING (path) WHERE cl.line_no >= 3 AND trim(cl.line) <> ''
+),
+t AS (
+  SELECT path, line_no,
+         coalesce(try_strptime(trim(cells[i_ts]), '%m/%d/%y %I:%M:%S %p'), try_strptime(trim(cells[i_ts]), '%m/%d/%Y %H:%M')) AS ts,
+         {_PLAIN_SQL.format(c="cells[i_p]")} AS counter, {_PLAIN_SQL.format(c="cells[i_t]")} AS temperature
+  FROM x
+),
+f AS (
+  SELECT path, line_no, ts, last_value(counter IGNORE NULLS) OVER w AS cf, last_value(temperature IGNORE NULLS) OVER w AS tf
+  FROM t WINDOW w AS (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+dl AS (SELECT *, cf - lag(cf) OVER (PARTITION BY path ORDER BY line_no) AS delta FROM f),
+r AS (SELECT *, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000 AS bin FROM dl WHERE ts IS NOT NULL),
+s AS (SELECT path, bin, sum(delta) AS p FROM r GROUP BY ALL),
+sp AS (SELECT path, min(bin) AS b0, max(bin) AS b1 FROM r GROUP BY ALL),
+g AS (SELECT path, unnest(generate_series(b0, b1, 300000000)) AS bin FROM sp),
+tt AS (SELECT path, bin, tf FROM r WHERE epoch_us(ts) = bin)
+SELECT g.path, make_timestamp(g.bin) AS ts, coalesce(s.p, 0) AS precipitation, tt.tf AS temperature
+FROM g LEFT JOIN s USING (path, bin) LEFT JOIN tt USING (path, bin)"""
+)

@@ -20,6 +20,8 @@ CASES = [
     (J.ingest_level, J.INGEST_LEVEL_SQL),
     (J.ingest_rain_gauge, J.INGEST_RAIN_GAUGE_SQL),
     (J.timestamp_format_audit, J.TIMESTAMP_FORMAT_AUDIT_SQL),
+    (J.export_archive_csv, J.EXPORT_ARCHIVE_CSV_SQL),
+    (J.convert_cumulative_exports, J.CONVERT_CUMULATIVE_EXPORTS_SQL),
 ]
 
 

@@ -698,3 +698,7 @@ tt AS (SELECT path, bin, tf FROM r WHERE epoch_us(ts) = bin)
 SELECT g.path, make_timestamp(g.bin) AS ts, coalesce(s.p, 0) AS precipitation, tt.tf AS temperature
 FROM g LEFT JOIN s USING (path, bin) LEFT JOIN tt USING (path, bin)"""
 )
+
+INGEST_ALL_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in (INGEST_RAIN_GAUGE_SQL, INGEST_PRESSURE_SQL, INGEST_SOIL_SQL, INGEST_LEVEL_SQL)
+)

@@ -702,3 +702,38 @@ FROM g LEFT JOIN s USING (path, bin) LEFT JOIN tt USING (path, bin)"""
 INGEST_ALL_SOURCES_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({q})" for q in (INGEST_RAIN_GAUGE_SQL, INGEST_PRESSURE_SQL, INGEST_SOIL_SQL, INGEST_LEVEL_SQL)
 )
+
+VALUE_TOKEN_AUDIT_SQL = (
+    "WITH"
+    + _DISCOVERED_SQL
+    + ","
+    + _LINES_SQL
+    + f""",
+dl AS (SELECT d.kind, lower(regexp_extract(d.path, '\\.([^.]+)$', 1)) AS ext, l.* FROM d JOIN l USING (path) WHERE d.kind IN ('rain', 'soil', 'level', 'pressure')),
+cells AS (
+  SELECT kind, path, line_no, line,
+         CASE WHEN contains(line, '"') AND line_no = CASE kind WHEN 'level' THEN 1 ELSE 2 END
+              THEN regexp_extract_all(line, '"([^"]*)"', 1)
+              ELSE list_transform(string_split(line, ','), lambda x: regexp_replace(trim(x), '^"|"$', '', 'g')) END AS c
+  FROM dl WHERE kind <> 'level' OR ext = 'csv'
+),
+rh AS (SELECT path, {_RAIN_HDR.replace('cells', 'c')} FROM cells WHERE kind = 'rain' AND line_no = 2),
+sh AS (SELECT path, {_SOIL_COLS.replace('cells', 'c')} FROM cells WHERE kind = 'soil' AND line_no = 2),
+lh AS (SELECT path, {_LEVEL_COLS.replace('cells', 'c')} FROM cells WHERE kind = 'level' AND line_no = 1),
+tok AS (
+  SELECT 'rain' AS kind, x.path, unnest([x.c[h.i_Temperature], x.c[h.i_Precipitation]]) AS cell
+  FROM cells x JOIN rh h USING (path) WHERE x.kind = 'rain' AND x.line_no >= 3 AND trim(x.line) <> '' AND h.header_ok
+  UNION ALL
+  SELECT 'soil', x.path, unnest([x.c[h.i_VWC], x.c[h.i_EC], x.c[h.i_Temp]])
+  FROM cells x JOIN sh h USING (path) WHERE x.kind = 'soil' AND x.line_no >= 5 AND trim(x.line) <> '' AND h.header_ok
+  UNION ALL
+  SELECT 'level', x.path, unnest([x.c[h.i_water_temp], x.c[h.i_logger_temp], x.c[h.i_water_height]])
+  FROM cells x JOIN lh h USING (path) WHERE x.kind = 'level' AND x.line_no >= 2 AND trim(x.line) <> '' AND h.header_ok
+  UNION ALL
+  SELECT 'pressure', path, string_split(line, ';')[3] FROM dl WHERE kind = 'pressure' AND trim(line) <> ''
+),
+t AS (SELECT kind, path, regexp_replace(trim(coalesce(cell, '')), '^[\\s"]+|[\\s"]+$', '', 'g') AS token FROM tok)
+SELECT kind, token, count(*) AS cells, count(DISTINCT path) AS files FROM t
+WHERE NOT regexp_full_match(token, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
+GROUP BY ALL"""
+)

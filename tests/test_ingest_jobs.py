@@ -23,6 +23,7 @@ CASES = [
     (J.export_archive_csv, J.EXPORT_ARCHIVE_CSV_SQL),
     (J.convert_cumulative_exports, J.CONVERT_CUMULATIVE_EXPORTS_SQL),
     (J.ingest_all_sources, J.INGEST_ALL_SOURCES_SQL),
+    (J.value_token_audit, J.VALUE_TOKEN_AUDIT_SQL),
 ]
 
 

@@ -737,3 +737,78 @@ SELECT kind, token, count(*) AS cells, count(DISTINCT path) AS files FROM t
 WHERE NOT regexp_full_match(token, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
 GROUP BY ALL"""
 )
+
+INGEST_REPORT_SQL = (
+    "WITH"
+    + _DISCOVERED_SQL
+    + ","
+    + _LINES_SQL
+    + f""",
+exp_st AS (
+  SELECT DISTINCT station, network, CASE WHEN source = 'rain_gauge' THEN 'rain' ELSE source END AS kind,
+         CASE WHEN source = 'pressure' THEN channel END AS channel
+  FROM series_catalog WHERE network <> 'shared'
+),
+fo AS (SELECT DISTINCT folder, nullif(regexp_extract(folder, '(^|/)data-([^/]+)/', 2), '') AS network FROM export_files),
+expected AS (SELECT fo.folder, exp_st.station, exp_st.kind, exp_st.channel FROM exp_st JOIN fo USING (network)),
+chosen AS (
+  SELECT folder, station, kind, channel, min(path) AS path FROM d
+  WHERE kind IN ('rain', 'soil', 'pressure') OR (kind = 'level' AND lower(path) LIKE '%.csv')
+  GROUP BY folder, station, kind, channel
+),
+dl AS (SELECT d.kind, l.* FROM d JOIN l USING (path) WHERE d.path IN (SELECT path FROM chosen)),
+cells AS (
+  SELECT kind, path, line_no, line,
+         CASE WHEN contains(line, '"') AND line_no = CASE kind WHEN 'level' THEN 1 ELSE 2 END
+              THEN regexp_extract_all(line, '"([^"]*)"', 1)
+              ELSE list_transform(string_split(line, ','), lambda x: regexp_replace(trim(x), '^"|"$', '', 'g')) END AS c
+  FROM dl
+),
+rh AS (SELECT path, {_RAIN_HDR.replace('cells', 'c')} FROM cells WHERE kind = 'rain' AND line_no = 2),
+sh AS (SELECT path, {_SOIL_COLS.replace('cells', 'c')} FROM cells WHERE kind = 'soil' AND line_no = 2),
+lh AS (SELECT path, {_LEVEL_COLS.replace('cells', 'c')} FROM cells WHERE kind = 'level' AND line_no = 1),
+parsed AS (
+  SELECT x.path, coalesce(h.header_ok, false) AS header_ok, false AS strict, trim(x.c[h.i_ts]) AS t_text,
+         coalesce(try_strptime(trim(x.c[h.i_ts]), '%m/%d/%y %I:%M:%S %p'), try_strptime(trim(x.c[h.i_ts]), '%m/%d/%Y %H:%M'),
+                  try_strptime(trim(x.c[h.i_ts]), '%d/%m/%y %H:%M:%S')) AS ts
+  FROM cells x LEFT JOIN rh h USING (path) WHERE x.kind = 'rain' AND x.line_no >= 3 AND trim(x.line) <> ''
+  UNION ALL
+  SELECT x.path, coalesce(h.header_ok, false), true, trim(x.c[h.i_ts]), try_strptime(trim(x.c[h.i_ts]), '%Y-%m-%d %H:%M:%S')
+  FROM cells x LEFT JOIN sh h USING (path) WHERE x.kind = 'soil' AND x.line_no >= 5 AND trim(x.line) <> ''
+  UNION ALL
+  SELECT x.path, coalesce(h.header_ok, false), true, trim(x.c[h.i_ts]), try_strptime(trim(x.c[h.i_ts]), '%d/%m/%Y %H:%M:%S')
+  FROM cells x LEFT JOIN lh h USING (path) WHERE x.kind = 'level' AND x.line_no >= 2 AND trim(x.line) <> ''
+  UNION ALL
+  SELECT path, true, true, trim(concat_ws(' ', string_split(line, ';')[1], string_split(line, ';')[2])),
+         try_strptime(trim(concat_ws(' ', string_split(line, ';')[1], string_split(line, ';')[2])), '%d.%m.%Y %H:%M')
+  FROM dl WHERE kind = 'pressure' AND trim(line) <> ''
+),
+stats AS (
+  SELECT path, bool_and(header_ok) AS hdr, bool_and(strict) AS strict, count(*) AS lines,
+         count(*) FILTER (WHERE ts IS NULL AND coalesce(t_text, '') <> '') AS bad_times,
+         count(*) FILTER (WHERE ts IS NULL) AS null_times, count(DISTINCT ts) AS distinct_ts
+  FROM parsed GROUP BY path
+),
+rv AS (
+  SELECT x.path, {_PLAIN_SQL.format(c="x.c[h.i_Precipitation]")} AS v
+  FROM cells x JOIN rh h USING (path) WHERE x.kind = 'rain' AND x.line_no >= 3 AND trim(x.line) <> '' AND h.header_ok
+),
+fc AS (SELECT path, round(v, 6) AS v, count(*) AS c FROM rv WHERE v IS NOT NULL GROUP BY ALL),
+fr AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY c DESC, v) AS rn FROM fc),
+fx AS (SELECT path, CASE WHEN max(v) FILTER (WHERE rn = 2) IS NOT NULL AND max(v) FILTER (WHERE rn = 2) <> 0.2
+                         THEN 0.2 ELSE 1.0 END AS factor FROM fr GROUP BY ALL),
+rep AS (
+  SELECT e.folder, e.station, e.kind, e.channel, c.path, s.*,
+         CASE WHEN c.path IS NULL THEN 'missing' WHEN NOT coalesce(s.hdr, false) THEN 'bad_header'
+              WHEN s.strict AND s.bad_times > 0 THEN 'bad_timestamp' ELSE 'ok' END AS status, fx.factor
+  FROM expected e
+  LEFT JOIN chosen c ON c.folder = e.folder AND c.station = e.station AND c.kind = e.kind AND c.channel IS NOT DISTINCT FROM e.channel
+  LEFT JOIN stats s ON s.path = c.path LEFT JOIN fx ON fx.path = c.path
+)
+SELECT folder, station, channel, path, status,
+       CAST(CASE WHEN status = 'ok' THEN lines ELSE 0 END AS BIGINT) AS rows,
+       CAST(CASE WHEN status = 'ok' AND kind = 'rain' THEN null_times ELSE 0 END AS BIGINT) AS dropped_times,
+       CAST(CASE WHEN status = 'ok' THEN lines - distinct_ts ELSE 0 END AS BIGINT) AS duplicates,
+       CASE WHEN kind = 'rain' THEN CASE WHEN status = 'ok' THEN coalesce(factor, 1.0) ELSE 1.0 END END AS factor
+FROM rep"""
+)

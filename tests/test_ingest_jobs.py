@@ -24,6 +24,7 @@ CASES = [
     (J.convert_cumulative_exports, J.CONVERT_CUMULATIVE_EXPORTS_SQL),
     (J.ingest_all_sources, J.INGEST_ALL_SOURCES_SQL),
     (J.value_token_audit, J.VALUE_TOKEN_AUDIT_SQL),
+    (J.ingest_report, J.INGEST_REPORT_SQL),
 ]
 
 

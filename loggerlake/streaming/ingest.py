@@ -100,7 +100,7 @@ def landed_files(spark: SparkSession, landing: str) -> DataFrame:
     """A stream of whole files under ``landing``, oldest first, with their path relative to it."""
     raw = (
         spark.readStream.option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 64)
+        .option("maxFilesPerTrigger", 1000)
         .text(landing, wholetext=True)
         .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("_abs"))
     )

@@ -40,7 +40,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def observation_stream(spark: SparkSession, root: str, files_per_trigger: int = 1) -> DataFrame:
+def observation_stream(spark: SparkSession, root: str, files_per_trigger: int = 1000) -> DataFrame:
     """The observations log as a stream of newly arrived files.
 
     A log written by the ingest is a folder of Parquet files; a log kept as

@@ -13,6 +13,8 @@ never rewrites a processed one.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def landed_files(spark: SparkSession, landing: str) -> DataFrame:
     )
     root = landing.rstrip("/").split("://")[-1]
     abs_path = F.url_decode(F.regexp_replace("_abs", r"\+", "%2B"))
-    rel = F.regexp_extract(abs_path, "^(?:file:)?/*" + _literal(root.lstrip("/")) + "/(.*)$", 1)
+    rel = F.regexp_extract(abs_path, "^(?:file:)?/*" + re.escape(root.lstrip("/")) + "/(.*)$", 1)
     return raw.select(
         rel.alias("path"),
         F.regexp_extract(rel, r"^(.*)/[^/]*$", 1).alias("folder"),
@@ -115,10 +117,6 @@ def landed_files(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def _literal(text: str) -> str:
-    return "".join("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch for ch in text)
-
-
 def ingest_incremental(
     spark: SparkSession, landing: str, catalog: DataFrame, aliases: DataFrame, log_path: str, checkpoint: str
 ) -> DataFrame:

@@ -54,3 +54,8 @@ def test_gaps_ignore_input_partitioning(spark, small_root):
     a = find_gaps(arch, cat).collect()
     b = find_gaps(arch.repartition(5, F.rand(1)), cat).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_change_capture_has_one_exchange(spark, root):
+    plan = _plan(R.archive_changes(spark, root))
+    assert plan.count("Exchange hashpartitioning") == 1

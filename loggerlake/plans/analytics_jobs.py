@@ -235,7 +235,8 @@ def publish_clean_series(spark: SparkSession, root: str) -> DataFrame:
 def publish_clean_series_to(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Write the published series as one table per source, partitioned by month."""
     df = publish_clean_series(spark, root).withColumn("month", F.date_format("ts", "yyyy-MM"))
-    out = df.repartition("source", "month").sortWithinPartitions("source", "month", *KEY, "ts")
+    order = ["source", "month", *KEY, "ts"]
+    out = df.repartitionByRange(*order).sortWithinPartitions(*order)
     out.write.mode("overwrite").partitionBy("source", "month").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -108,3 +108,10 @@ def test_interval_options(spark):
     assert nulled[2][0] is None
     right = to_intervals(fill_and_delta(rows, "file", "row_seq"), "file", ["station"], label="right").orderBy("ts").collect()
     assert [r["ts"] for r in right] == [t + dt.timedelta(minutes=5), t + dt.timedelta(minutes=10)]
+
+
+def test_ingesting_the_same_trips_twice_changes_nothing(spark, small_root):
+    path = os.path.join(tempfile.mkdtemp(prefix="arch-"), "archive")
+    first = sorted(I.ingest_all_sources_to(spark, small_root, path).select(*COLS).collect())
+    again = sorted(I.ingest_all_sources_to(spark, small_root, path).select(*COLS).collect())
+    assert first == again

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlake.llm import language, near_duplicates, subword, text_quality
+from loggerlake.llm import (
+    decontamination,
+    language,
+    license_notices,
+    near_duplicates,
+    page_text,
+    secret_findings,
+    subword,
+    text_quality,
+    url_templates,
+    vector_search,
+)
 from loggerlake.sources.tables import read_table
 
 
@@ -50,3 +61,33 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate component of every document, and which document of it stays."""
     return near_duplicates.near_duplicate_components(read_table(spark, root, "documents"))
+
+
+def document_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every benchmark item that a document contains, and how much of it."""
+    return decontamination.contained_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Licence names and notices of every document."""
+    return license_notices.license_summary(read_table(spark, root, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    return url_templates.judge_urls(read_table(spark, root, "pages"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return vector_search.nearest_vectors(read_table(spark, root, "embeddings"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.main_text(read_table(spark, root, "pages"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate for a secret in every document, and whether it is one."""
+    return secret_findings.secret_findings(read_table(spark, root, "documents"))

@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loggerlake.llm.shingles import scramble
+from loggerlake.llm.word_runs import sent_if_small
 
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
@@ -148,6 +149,9 @@ def predict_language(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def known_language_texts(texts: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
-    """The rows whose text is in one of the model's languages: neither undetermined nor under ``least_score``."""
-    known = predict_language(texts, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
-    return texts.join(known.select("doc_id"), "doc_id", "left_semi")
+    """The rows whose text is in one of the model's languages: neither undetermined nor under ``least_score``.
+
+    Rows with a null ``doc_id`` stay.
+    """
+    unknown = predict_language(texts, model).where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least_score))
+    return texts.join(sent_if_small(unknown.select("doc_id").checkpoint()), "doc_id", "left_anti")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from loggerlake.llm.graph import connected_components
 from loggerlake.llm.shingles import shingle_sets
+from loggerlake.llm.word_runs import sent_if_small
 
 SIMILARITY_PERCENT = 75
 SKETCH_SIZE = 32
@@ -210,6 +211,9 @@ def near_duplicate_components(texts: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(texts: DataFrame) -> DataFrame:
-    """The rows of ``texts`` that stay when each group of near duplicates keeps one text."""
-    kept = near_duplicate_components(texts).where("kept").select("doc_id")
-    return texts.join(kept, "doc_id", "left_semi")
+    """The rows of ``texts`` that stay when each group of near duplicates keeps one text.
+
+    Rows with a null ``doc_id`` stay, as do rows that repeat the kept one's id.
+    """
+    surplus = near_duplicate_components(texts).where("NOT kept").select("doc_id").checkpoint()
+    return texts.join(sent_if_small(surplus), "doc_id", "left_anti")

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loggerlake.llm.word_runs import sent_if_small
@@ -151,15 +151,17 @@ def without_secrets(texts: DataFrame) -> DataFrame:
 
     All rows stay. ``doc_id`` should be unique.
     """
-    secret = secret_findings(texts).where("is_secret")
-    spans = secret.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end")), asc=False).alias("secret_spans")).checkpoint()
-    cleaned = F.aggregate(
-        "secret_spans",
-        F.col("text"),
-        lambda text, span: F.overlay(text, F.lit(REPLACEMENT), (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int")),
-    )
-    joined = texts.join(sent_if_small(spans), "doc_id", "left").withColumn("text", F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(cleaned))
+    spans = "_".join(["spans", *texts.columns])  # no column of texts can have this name
+    secret = secret_findings(texts).where("is_secret").groupBy("doc_id")
+    found = secret.agg(F.sort_array(F.collect_set(F.struct("start", "end")), asc=False).alias(spans)).checkpoint()
+
+    def replaced(text: Column, span: Column) -> Column:
+        return F.overlay(text, F.lit(REPLACEMENT), (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
+
+    untouched = F.col(spans).isNull()
+    cleaned = F.when(untouched, F.col("text")).otherwise(F.aggregate(spans, F.col("text"), replaced))
+    joined = texts.join(sent_if_small(found), "doc_id", "left").withColumn("text", cleaned)
     if "n_chars" in texts.columns:
-        kind = dict(texts.dtypes)["n_chars"]
-        joined = joined.withColumn("n_chars", F.when(F.col("secret_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind)))
+        length = F.length("text").cast(dict(texts.dtypes)["n_chars"])
+        joined = joined.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
     return joined.select(*texts.columns)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PARTS = 8
@@ -127,6 +127,14 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     return sound.where(F.size("embedding") == (usual["n"] if usual else 0))
 
 
+def _one_of(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+
+
+def _each_of(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
 def nearest_vectors(table: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors of each query: ``query_id``, ``rank``, ``vec_id``, ``score`` (Euclidean distance).
 
@@ -147,11 +155,9 @@ def nearest_vectors(table: DataFrame, every: int = 100, k: int = 10) -> DataFram
     model = fit_codes(sample, k)
     queries = vectors.where(F.col("vec_id") % every == 0)
     index_blocks, query_blocks = -(-n // INDEX_BLOCK), -(-max(1, queries.count()) // QUERY_BLOCK)
-    block = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-    blocks = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    dealt = vectors.select("*", F.lit(False).alias("query"), block(index_blocks).alias("i"), blocks(query_blocks).alias("j")).unionByName(
-        queries.select("*", F.lit(True).alias("query"), block(query_blocks).alias("j"), blocks(index_blocks).alias("i"))
-    )
+    indexed = vectors.select("*", F.lit(False).alias("query"), _one_of(index_blocks).alias("i"), _each_of(query_blocks).alias("j"))
+    asking = queries.select("*", F.lit(True).alias("query"), _one_of(query_blocks).alias("j"), _each_of(index_blocks).alias("i"))
+    dealt = indexed.unionByName(asking)
 
     def search(rows: pa.Table) -> pa.Table:
         asked = rows.column("query").to_numpy()

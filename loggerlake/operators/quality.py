@@ -112,7 +112,7 @@ def find_extremes(observations: DataFrame, bounds: DataFrame) -> DataFrame:
     ``bounds`` has one row per source and parameter (a fixed, tiny table), so
     it is broadcast and the log is filtered map-side.
     """
-    b = F.broadcast(bounds.dropDuplicates(["source", "parameter"]))
+    b = bounds.dropDuplicates(["source", "parameter"])
     j = observations.where(F.col("value").isNotNull()).join(b, ["source", "parameter"])
     side = F.when(F.col("value") < F.col("lo"), F.lit("low")).when(F.col("value") > F.col("hi"), F.lit("high"))
     return j.withColumn("side", side).where(F.col("side").isNotNull()).select(
@@ -122,7 +122,7 @@ def find_extremes(observations: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def null_out_of_bounds(df: DataFrame, bounds: DataFrame) -> DataFrame:
     """Null values outside [lo, hi] of their source and parameter; keep the rows."""
-    b = F.broadcast(bounds.dropDuplicates(["source", "parameter"]).select("source", "parameter", "lo", "hi"))
+    b = bounds.dropDuplicates(["source", "parameter"]).select("source", "parameter", "lo", "hi")
     j = df.join(b, ["source", "parameter"], "left")
     bad = F.col("lo").isNotNull() & ((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")))
     return j.withColumn("value", F.when(bad, F.lit(None).cast("double")).otherwise(F.col("value"))).select(*df.columns)
@@ -316,7 +316,7 @@ def despike_round(rows: DataFrame, k: int = 3, n_mad: float = 3.0) -> DataFrame:
     return scored.select(*KEY, "ts", "value", out.alias("_out"))
 
 
-def iterative_despike(archive: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def iterative_despike(archive: DataFrame) -> DataFrame:
     """Rows removed by repeated rolling-median despiking, with the round that removed them.
 
     Series are independent, so after the first round only series that lost
@@ -324,13 +324,13 @@ def iterative_despike(archive: DataFrame, max_rounds: int | None = None) -> Data
     those series. Every round is a distributed job whose result is
     checkpointed to the shared checkpoint folder, so the lineage stays flat
     and a lost executor recomputes one round only. The loop ends when a
-    round removes nothing (``max_rounds`` is only a safety stop for callers).
+    round removes nothing.
     """
     ensure_rdd_checkpoint_dir(archive.sparkSession)
     active = archive.where(F.col("value").isNotNull()).select(*KEY, "ts", "value")
     removed: DataFrame | None = None
     rnd = 0
-    while max_rounds is None or rnd < max_rounds:
+    while True:
         rnd += 1
         marked = despike_round(active).checkpoint()
         out = marked.where(F.col("_out")).select(*KEY, "ts", "value", F.lit(rnd).alias("round"))

@@ -129,41 +129,44 @@ def resolve_station_alias(notes: DataFrame, aliases: DataFrame, catalog: DataFra
     return j.select("note_id", "station", F.coalesce("_cat", "_via_alias").alias("resolved"))
 
 
-def resolve_alias_chains(aliases: DataFrame, catalog: DataFrame, max_hops: int | None = None) -> DataFrame:
+def resolve_alias_chains(aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Follow alias → station edges until a catalogue station is reached.
 
-    One round follows one edge for every unfinished chain (a join with the
-    edge table); chains stop at a catalogue name, a dead end, a fork (an
-    alias with two different targets) or a loop (more hops than aliases).
+    Every chain stops at a catalogue name, a dead end, a fork (an alias with
+    two different targets) or a loop. Each round appends to a chain what the
+    alias at its end has already reached, so chains double in length and the
+    rounds grow with the logarithm of the longest; what is still open after as
+    many rounds as all aliases in one chain would need is a loop.
     """
-    edges = aliases.select(_norm("alias").alias("a"), _norm("station").alias("t")).distinct()
-    step = edges.groupBy("a").agg(F.collect_set("t").alias("_ts")).select(
-        "a", F.when(F.size("_ts") == 1, F.get("_ts", 0)).alias("next"), (F.size("_ts") > 1).alias("fork")
-    )
-    cat = catalog.select("station").distinct().select(_norm("station").alias("t"), F.col("station").alias("final"))
+    edges = aliases.select(_norm("alias").alias("alias"), _norm("station").alias("cur")).distinct()
+    step = edges.groupBy("alias").agg(F.max("cur").alias("cur"), (F.count(F.lit(1)) > 1).alias("fork"))
+    cat = catalog.select("station").distinct().select(_norm("station").alias("cur"), F.col("station").alias("final"))
     ensure_rdd_checkpoint_dir(aliases.sparkSession)
-    limit = max_hops if max_hops is not None else edges.select("a").distinct().count() + 1
-    state = edges.select(F.col("a").alias("alias")).distinct().select("alias", F.col("alias").alias("cur"), F.lit(0).alias("hops"))
-    finished: DataFrame | None = None
-    for _ in range(limit):
-        moved = state.join(step, state.cur == step.a, "left").select(
-            "alias", F.col("next").alias("cur"), (F.col("hops") + 1).alias("hops"), F.coalesce("fork", F.lit(False)).alias("fork")
+    ended = F.col("fork") | F.col("final").isNotNull() | F.col("cur").isNull()
+    state = (
+        step.join(cat, "cur", "left")
+        .select("alias", "cur", F.when(~F.col("fork"), F.col("final")).alias("final"), F.lit(1).alias("hops"), ended.alias("ended"))
+        .checkpoint()
+    )
+    for _ in range(state.count().bit_length()):
+        if state.where("NOT ended").isEmpty():
+            break
+        beyond = state.select(
+            F.col("alias").alias("cur"), F.col("cur").alias("_cur"), F.col("final").alias("_final"), F.col("hops").alias("_hops"), F.col("ended").alias("_ended")
         )
-        hit = moved.join(cat, moved.cur == cat.t, "left")
-        ended = hit.where(F.col("final").isNotNull() | F.col("cur").isNull() | F.col("fork"))
-        done = ended.select(
-            "alias",
-            F.when(~F.col("fork"), F.col("final")).alias("final"),
-            F.when(~F.col("fork") & F.col("final").isNotNull(), F.col("hops")).cast("int").alias("hops"),
+        on = F.col("ended")
+        state = (
+            state.join(beyond, "cur", "left")
+            .select(
+                "alias",
+                F.when(on, F.col("cur")).otherwise(F.col("_cur")).alias("cur"),
+                F.when(on, F.col("final")).otherwise(F.col("_final")).alias("final"),
+                F.when(on, F.col("hops")).otherwise(F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+                (on | F.coalesce("_ended", F.lit(True))).alias("ended"),
+            )
+            .checkpoint()
         )
-        finished = done if finished is None else finished.unionByName(done)
-        state = hit.where(F.col("final").isNull() & F.col("cur").isNotNull() & ~F.col("fork")).select("alias", "cur", "hops")
-        state = state.checkpoint()
-        if state.isEmpty():
-            break
-    looped = state.select("alias", F.lit(None).cast("string").alias("final"), F.lit(None).cast("int").alias("hops"))
-    return looped if finished is None else finished.unionByName(looped)
-
+    return state.select("alias", "final", F.when(F.col("final").isNotNull(), F.col("hops")).cast("int").alias("hops"))
 
 def overlapping_notes(notes: DataFrame, actions: tuple[str, ...] = ("mask", "flag")) -> DataFrame:
     """Pairs of range notes on one station whose [start, end) ranges intersect.

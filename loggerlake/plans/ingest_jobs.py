@@ -178,13 +178,14 @@ def first_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
-    """One status row per expected export file of every catalogue station and trip.
+    """One status row per file that matches an expected export, and one for each export without a file.
 
     Expected files are every catalogue station of a network (the shared
     spring excluded) times the network's trip folders, and once per channel
-    for pressure stations. A file's status comes from per-file aggregates of
-    the same parse the ingest runs, so a bad file is reported and excluded
-    while the others go on.
+    for pressure stations. The header line alone tells whether a file's header
+    is good, so a file without data rows is judged too; times are judged by
+    per-file aggregates of the same parse the ingest runs. A bad file is
+    reported and excluded while the others go on.
     """
     inp = Inputs(spark, root)
     cat = inp.table("series_catalog")
@@ -199,27 +200,26 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     folders = inp.table("export_files").select("folder", folder_network("folder").alias("network")).distinct()
     expected = stations.join(folders, "network")
 
-    # Files a report row looks at: the first matching file of each expected export.
     parsable = matched.where(F.col("kind").isin("rain", "soil", "pressure") | ((F.col("kind") == "level") & (F.col("ext") == "csv")))
-    chosen = X.first_file(parsable).select("folder", "station", "kind", "channel", "path")
+    chosen = parsable.select("folder", "station", "kind", "channel", "path")
+    headers = X.header_verdicts(lines, matched)
 
-    def stats(parsed: DataFrame, strict: bool, rain: bool) -> DataFrame:
+    def stats(parsed: DataFrame) -> DataFrame:
         bad_time = F.col("ts").isNull() & F.coalesce(F.trim("t_text") != "", F.lit(False))
         return parsed.groupBy("path").agg(
-            F.bool_and("header_ok").alias("_hdr"),
             F.count(F.lit(1)).alias("_lines"),
             F.count_if(bad_time).alias("_bad_times"),
             F.count_if(F.col("ts").isNull()).alias("_null_times"),
             F.count_distinct("ts").alias("_distinct_ts"),
-        ).withColumn("_strict", F.lit(strict)).withColumn("_rain", F.lit(rain))
+        )
 
     rain_wide = X.parse_rain(lines, matched)
     pressure = X.parse_pressure(lines, matched, cat, drop_marker=False)
     per_file = (
-        stats(rain_wide, False, True)
-        .unionByName(stats(X.parse_soil(lines, matched), True, False))
-        .unionByName(stats(X.parse_level(lines, matched), True, False))
-        .unionByName(stats(pressure, True, False))
+        stats(rain_wide)
+        .unionByName(stats(X.parse_soil(lines, matched)))
+        .unionByName(stats(X.parse_level(lines, matched)))
+        .unionByName(stats(pressure))
     )
     rain_long = X.to_long(rain_wide.where(F.col("header_ok")), "rain_gauge", SOURCE_PARAMETERS["rain_gauge"])
     factors = X.tip_factors(rain_long).select(F.col("file").alias("path"), "factor")
@@ -231,12 +231,14 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
         expected.channel.eqNullSafe(chosen.channel),
     ]
     rep = expected.join(chosen, on, "left").select(expected["*"], chosen["path"])
-    rep = rep.join(per_file, "path", "left").join(factors, "path", "left")
-    header_ok = F.coalesce(F.col("_hdr"), F.lit(False))
+    rep = rep.join(per_file, "path", "left").join(factors, "path", "left").join(headers, "path", "left")
+    header_ok = F.coalesce(F.col("header_ok"), F.col("kind") == "pressure")
+    counted = {name: F.coalesce(name, F.lit(0)) for name in ("_lines", "_bad_times", "_null_times", "_distinct_ts")}
+    rep = rep.withColumns(counted)
     status = (
         F.when(F.col("path").isNull(), F.lit("missing"))
         .when(~header_ok, F.lit("bad_header"))
-        .when(F.col("_strict") & (F.col("_bad_times") > 0), F.lit("bad_timestamp"))
+        .when((F.col("kind") != "rain") & (F.col("_bad_times") > 0), F.lit("bad_timestamp"))
         .otherwise(F.lit("ok"))
     )
     rep = rep.withColumn("status", status)
@@ -256,19 +258,19 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timestamp_format_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per rain export, how many data rows each time format parses and how many fail."""
+    """Per rain export, how many data rows each time format parses and how many fail; exports without data rows count 0."""
     inp = Inputs(spark, root)
     csv = inp.table("export_files").where(F.lower(F.col("file_name")).endswith(".csv")).select("path")
     lines = inp.lines.join(csv, "path")
     rain_paths = lines.where((F.col("line_no") == 2) & F.col("line").contains("Niederschlag")).select("path").distinct()
-    data = X.data_lines(lines.join(rain_paths, "path"), 3)
+    is_data = (F.col("line_no") >= 3) & (F.trim("line") != "")
     fmt = format_index(F.get(X.csv_cells("line"), 1), RAIN_FORMATS)
-    return data.groupBy("path").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(fmt == 1).cast("bigint").alias("fmt1"),
-        F.count_if(fmt == 2).cast("bigint").alias("fmt2"),
-        F.count_if(fmt == 3).cast("bigint").alias("fmt3"),
-        F.count_if(fmt.isNull()).cast("bigint").alias("unparsed"),
+    return lines.join(rain_paths, "path").groupBy("path").agg(
+        F.count_if(is_data).cast("bigint").alias("rows"),
+        F.count_if(is_data & (fmt == 1)).cast("bigint").alias("fmt1"),
+        F.count_if(is_data & (fmt == 2)).cast("bigint").alias("fmt2"),
+        F.count_if(is_data & (fmt == 3)).cast("bigint").alias("fmt3"),
+        F.count_if(is_data & fmt.isNull()).cast("bigint").alias("unparsed"),
     )
 
 
@@ -397,9 +399,9 @@ FROM g LEFT JOIN s USING (file, bin) LEFT JOIN t USING (file, bin)"""
 
 TIP_SCALE_AUDIT_SQL = """
 WITH c AS (SELECT station, file, round(value, 6) AS v, count(*) AS c FROM observations
-           WHERE parameter = 'Precipitation' AND value IS NOT NULL GROUP BY ALL),
-r AS (SELECT *, row_number() OVER (PARTITION BY station, file ORDER BY c DESC, v) AS rn FROM c),
-x AS (SELECT station, file, count(*) AS distinct_values, max(v) FILTER (WHERE rn = 2) AS second FROM r GROUP BY ALL)
+           WHERE parameter = 'Precipitation' GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY station, file ORDER BY v IS NULL, c DESC, v) AS rn FROM c),
+x AS (SELECT station, file, count(v) AS distinct_values, max(v) FILTER (WHERE rn = 2) AS second FROM r GROUP BY ALL)
 SELECT station, file, distinct_values, second,
        CASE WHEN second IS NOT NULL AND second <> 0.2 THEN 0.2 ELSE 1.0 END AS factor FROM x"""
 
@@ -411,8 +413,17 @@ def ingest_level_workbooks(spark: SparkSession, workbook_folder: str, root: str)
     and merged under the level rule: dry rows dropped, last row wins, empty winners removed.
     """
     inp = Inputs(spark, root)
-    lines = W.workbook_lines(spark, workbook_folder)
-    rows = W.parse_level_workbooks(lines, inp.table("series_catalog"), inp.table("station_aliases"))
+    return _merge_workbooks(inp, W.workbook_files(spark, workbook_folder))
+
+
+def ingest_level_xlsx(spark: SparkSession, root: str) -> DataFrame:
+    """The workbooks of the table ``level_workbooks`` merged into the level archive."""
+    inp = Inputs(spark, root)
+    return _merge_workbooks(inp, inp.table("level_workbooks"))
+
+
+def _merge_workbooks(inp: Inputs, workbooks: DataFrame) -> DataFrame:
+    rows = W.parse_level_workbooks(W.workbook_rows(workbooks), inp.table("series_catalog"), inp.table("station_aliases"))
     return _merge_with_archive(inp, rows, ["level"])
 
 _DISCOVERED_SQL = r"""
@@ -646,9 +657,9 @@ x AS (SELECT l.path, trim(regexp_replace(trim(string_split(l.line, ',')[2]), '^"
 k AS (SELECT path, CASE WHEN try_strptime(t, '%m/%d/%y %I:%M:%S %p') IS NOT NULL THEN 1
                         WHEN try_strptime(t, '%m/%d/%Y %H:%M') IS NOT NULL THEN 2
                         WHEN try_strptime(t, '%d/%m/%y %H:%M:%S') IS NOT NULL THEN 3 END AS fmt FROM x)
-SELECT path, count(*) AS rows, count(*) FILTER (WHERE fmt = 1) AS fmt1, count(*) FILTER (WHERE fmt = 2) AS fmt2,
-       count(*) FILTER (WHERE fmt = 3) AS fmt3, count(*) FILTER (WHERE fmt IS NULL) AS unparsed
-FROM k GROUP BY path"""
+SELECT r.path, count(k.path) AS rows, count(*) FILTER (WHERE fmt = 1) AS fmt1, count(*) FILTER (WHERE fmt = 2) AS fmt2,
+       count(*) FILTER (WHERE fmt = 3) AS fmt3, count(k.path) FILTER (WHERE fmt IS NULL) AS unparsed
+FROM r LEFT JOIN k ON k.path = r.path GROUP BY r.path"""
 )
 
 EXPORT_ARCHIVE_CSV_SQL = """
@@ -752,9 +763,8 @@ exp_st AS (
 fo AS (SELECT DISTINCT folder, nullif(regexp_extract(folder, '(^|/)data-([^/]+)/', 2), '') AS network FROM export_files),
 expected AS (SELECT fo.folder, exp_st.station, exp_st.kind, exp_st.channel FROM exp_st JOIN fo USING (network)),
 chosen AS (
-  SELECT folder, station, kind, channel, min(path) AS path FROM d
+  SELECT folder, station, kind, channel, path FROM d
   WHERE kind IN ('rain', 'soil', 'pressure') OR (kind = 'level' AND lower(path) LIKE '%.csv')
-  GROUP BY folder, station, kind, channel
 ),
 dl AS (SELECT d.kind, l.* FROM d JOIN l USING (path) WHERE d.path IN (SELECT path FROM chosen)),
 cells AS (
@@ -784,7 +794,7 @@ parsed AS (
   FROM dl WHERE kind = 'pressure' AND trim(line) <> ''
 ),
 stats AS (
-  SELECT path, bool_and(header_ok) AS hdr, bool_and(strict) AS strict, count(*) AS lines,
+  SELECT path, count(*) AS lines,
          count(*) FILTER (WHERE ts IS NULL AND coalesce(t_text, '') <> '') AS bad_times,
          count(*) FILTER (WHERE ts IS NULL) AS null_times, count(DISTINCT ts) AS distinct_ts
   FROM parsed GROUP BY path
@@ -797,18 +807,19 @@ fc AS (SELECT path, round(v, 6) AS v, count(*) AS c FROM rv WHERE v IS NOT NULL
 fr AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY c DESC, v) AS rn FROM fc),
 fx AS (SELECT path, CASE WHEN max(v) FILTER (WHERE rn = 2) IS NOT NULL AND max(v) FILTER (WHERE rn = 2) <> 0.2
                          THEN 0.2 ELSE 1.0 END AS factor FROM fr GROUP BY ALL),
+hd AS (SELECT path, header_ok FROM rh UNION ALL SELECT path, header_ok FROM sh UNION ALL SELECT path, header_ok FROM lh),
 rep AS (
   SELECT e.folder, e.station, e.kind, e.channel, c.path, s.*,
-         CASE WHEN c.path IS NULL THEN 'missing' WHEN NOT coalesce(s.hdr, false) THEN 'bad_header'
-              WHEN s.strict AND s.bad_times > 0 THEN 'bad_timestamp' ELSE 'ok' END AS status, fx.factor
+         CASE WHEN c.path IS NULL THEN 'missing' WHEN NOT coalesce(hd.header_ok, e.kind = 'pressure') THEN 'bad_header'
+              WHEN e.kind <> 'rain' AND s.bad_times > 0 THEN 'bad_timestamp' ELSE 'ok' END AS status, fx.factor
   FROM expected e
   LEFT JOIN chosen c ON c.folder = e.folder AND c.station = e.station AND c.kind = e.kind AND c.channel IS NOT DISTINCT FROM e.channel
-  LEFT JOIN stats s ON s.path = c.path LEFT JOIN fx ON fx.path = c.path
+  LEFT JOIN stats s ON s.path = c.path LEFT JOIN hd ON hd.path = c.path LEFT JOIN fx ON fx.path = c.path
 )
 SELECT folder, station, channel, path, status,
-       CAST(CASE WHEN status = 'ok' THEN lines ELSE 0 END AS BIGINT) AS rows,
-       CAST(CASE WHEN status = 'ok' AND kind = 'rain' THEN null_times ELSE 0 END AS BIGINT) AS dropped_times,
-       CAST(CASE WHEN status = 'ok' THEN lines - distinct_ts ELSE 0 END AS BIGINT) AS duplicates,
+       CAST(CASE WHEN status = 'ok' THEN coalesce(lines, 0) ELSE 0 END AS BIGINT) AS rows,
+       CAST(CASE WHEN status = 'ok' AND kind = 'rain' THEN coalesce(null_times, 0) ELSE 0 END AS BIGINT) AS dropped_times,
+       CAST(CASE WHEN status = 'ok' THEN coalesce(lines - distinct_ts, 0) ELSE 0 END AS BIGINT) AS duplicates,
        CASE WHEN kind = 'rain' THEN CASE WHEN status = 'ok' THEN coalesce(factor, 1.0) ELSE 1.0 END END AS factor
 FROM rep"""
 )

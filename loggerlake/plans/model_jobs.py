@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from loggerlake.functions.labels import normalize_label
 from loggerlake.operators import hydro as H
+from loggerlake.plans.archive_jobs import merge_observations
+from loggerlake.session import ensure_rdd_checkpoint_dir
 from loggerlake.sources import tables as T
 
 # Field-log labels that mean a rain gauge funnel was blocked.
@@ -50,15 +52,16 @@ def gauge_day_features(archive: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def clog_labels(notes: DataFrame, observations: DataFrame) -> DataFrame:
-    """Gauge-days the field log calls clogged: days inside labelled ranges, or of a labelled trip."""
+def clog_labels(notes: DataFrame, observations: DataFrame, gauge_days: DataFrame) -> DataFrame:
+    """Gauge-days (``station``, ``day``) the field log calls clogged: days inside labelled ranges, or of a labelled trip.
+
+    As for masks, a range without an end is open and one that ends before it
+    starts is void.
+    """
     clog = notes.where(normalize_label("label").isin(list(CLOG_LABELS)))
-    ranged = clog.where(F.col("start_ts").isNotNull()).select(
-        "station",
-        F.explode(
-            F.sequence(F.to_date("start_ts"), F.to_date(F.coalesce("end_ts", F.col("start_ts") + F.expr("INTERVAL 1 DAY"))))
-        ).alias("day"),
-    )
+    ranges = clog.where("start_ts IS NOT NULL AND (end_ts IS NULL OR end_ts >= start_ts)").select("station", "start_ts", "end_ts")
+    inside = (F.col("day") >= F.to_date("start_ts")) & (F.col("end_ts").isNull() | (F.col("day") <= F.to_date("end_ts")))
+    ranged = gauge_days.select("station", "day").join(ranges, "station").where(inside).select("station", "day")
     trips = clog.where(F.col("start_ts").isNull() & F.col("batch_seq").isNotNull()).select("station", "batch_seq").distinct()
     trip_days = (
         observations.where(F.col("ts").isNotNull())
@@ -68,6 +71,13 @@ def clog_labels(notes: DataFrame, observations: DataFrame) -> DataFrame:
     return ranged.unionByName(trip_days).distinct().withColumn("label", F.lit(1.0))
 
 
+def merged_readings(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """The archive with all newer readings merged in, written once to the shared checkpoint folder."""
+    ensure_rdd_checkpoint_dir(spark)
+    merged = merge_observations(spark, root)
+    return (merged if source is None else merged.where(F.col("source") == source)).checkpoint()
+
+
 def fit_clog_model(data: DataFrame) -> DataFrame:
     """Fit the clogging classifier on labelled gauge-days and score them all.
 
@@ -103,8 +113,8 @@ def clog_classifier(spark: SparkSession, root: str) -> DataFrame:
     gauge-days are negatives. Returns the features, the label and the
     fitted probability per gauge-day.
     """
-    feats = gauge_day_features(T.archive(spark, root), T.catalog(spark, root))
-    labels = clog_labels(T.read_table(spark, root, "field_notes"), T.observations(spark, root))
+    feats = gauge_day_features(merged_readings(spark, root, "rain_gauge"), T.catalog(spark, root))
+    labels = clog_labels(T.read_table(spark, root, "field_notes"), T.observations(spark, root), feats)
     data = feats.join(labels, ["station", "day"], "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
     scored = fit_clog_model(data)
     return scored.select("station", "day", *CLOG_FEATURES, F.col("label").cast("int").alias("clogged"), "score")
@@ -128,13 +138,13 @@ def event_features(archive: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def fit_peak_model(feats: DataFrame, seed: int = 7, train_share: float = 0.8) -> DataFrame:
-    """Fit peak ~ rain features on a random ``train_share`` of events and predict all of them.
+def fit_peak_model(feats: DataFrame, train_share: float = 0.8) -> DataFrame:
+    """Fit peak ~ rain features on about ``train_share`` of events, chosen by a hash of station and start, and predict all.
 
     ``held_out`` marks the events the fit never saw, so their prediction
     error measures the model honestly.
     """
-    split = feats.withColumn("held_out", F.rand(seed) >= train_share)
+    split = feats.withColumn("held_out", F.pmod(F.xxhash64("station", "start_ts"), F.lit(1000)) >= train_share * 1000)
     train = split.where(~F.col("held_out"))
     if train.isEmpty():
         return split.withColumn("predicted_peak", F.lit(None).cast("double"))
@@ -148,8 +158,7 @@ def fit_peak_model(feats: DataFrame, seed: int = 7, train_share: float = 0.8) ->
     return pred.select(*split.columns, F.col("prediction").alias("predicted_peak"))
 
 
-def level_response_model(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+def level_response_model(spark: SparkSession, root: str) -> DataFrame:
     """Predict each interflow event's peak water height from the rain before it."""
-    feats = event_features(T.archive(spark, root), T.catalog(spark, root))
-    pred = fit_peak_model(feats, seed)
+    pred = fit_peak_model(event_features(merged_readings(spark, root), T.catalog(spark, root)))
     return pred.select("station", "start_ts", *LEVEL_FEATURES, "peak", "predicted_peak", "held_out")

@@ -176,8 +176,8 @@ def substring_positions(cells: Column, columns: dict[str, str]) -> list[Column]:
 
 
 def level_positions(cells: Column) -> list[Column]:
-    """``sample`` and ``datetime`` by name; the three value columns are the first other columns."""
-    names = F.transform(cells, lambda x: F.lower(x))
+    """``sample`` and ``datetime`` by name (without case and blanks); the three value columns are the first other columns."""
+    names = F.transform(cells, lambda x: F.lower(F.replace(x, F.lit(" "), F.lit(""))))
     rest = F.filter(F.transform(names, lambda x, i: F.when(~x.isin("sample", "datetime"), i)), lambda x: x.isNotNull())
     ok = (F.array_position(names, "sample") > 0) & (F.array_position(names, "datetime") > 0) & (F.size(rest) >= 3)
     cols = [(F.array_position(names, "datetime") - 1).alias("_i_ts")]
@@ -223,6 +223,17 @@ def header_cells(lines: DataFrame, line_no: int, sep: str = ",") -> DataFrame:
     return lines.where(F.col("line_no") == line_no).select("path", csv_cells("line", sep).alias("cells"))
 
 
+def header_verdicts(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """``path``, ``header_ok`` of every matched file with a header line (pressure files have none)."""
+    names = matched.select("path", "kind")
+    found = None
+    for d in (RAIN, SOIL, LEVEL):
+        own = header_cells(lines, d.header_line).join(names.where(F.col("kind") == d.kind), "path")
+        judged = own.select("path", *d.positions(F.col("cells"))).select("path", "header_ok")
+        found = judged if found is None else found.unionByName(judged)
+    return found
+
+
 def _files_of(lines: DataFrame, matched: DataFrame, kinds: Sequence[str], ext: Sequence[str] | None = None) -> DataFrame:
     m = matched.where(F.col("kind").isin(list(kinds)))
     if ext is not None:
@@ -331,12 +342,13 @@ def tip_factors(rain_long: DataFrame, tip: float = TIP_MM) -> DataFrame:
 
     Values are rounded to 6 decimals; ties rank the smaller value first. A
     file whose runner-up value exists and is not the tip size recorded 1 mm
-    tips and gets factor ``tip``.
+    tips and gets factor ``tip``. A file without any value has no distinct
+    values and factor 1.
     """
-    p = rain_long.where((F.col("parameter") == "Precipitation") & F.col("value").isNotNull())
+    p = rain_long.where(F.col("parameter") == "Precipitation")
     counts = p.groupBy("station", "file", F.round("value", 6).alias("v")).agg(F.count(F.lit(1)).alias("c"))
     ranked = counts.groupBy("station", "file").agg(
-        F.array_sort(F.collect_list(F.struct((-F.col("c")).alias("nc"), F.col("v")))).alias("_r"),
+        F.array_sort(F.collect_list(F.when(F.col("v").isNotNull(), F.struct((-F.col("c")).alias("nc"), F.col("v"))))).alias("_r"),
     )
     second = F.get(F.col("_r"), 1)["v"]
     return ranked.select(

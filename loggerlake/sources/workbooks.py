@@ -1,11 +1,10 @@
 """Excel workbooks (.xlsx) of water level loggers.
 
 Spark has no Excel source, so workbooks are read as binary files and each
-one is opened inside a ``mapInPandas`` task with the standard library: the
-first sheet's cells become one text line per sheet row (cells joined by
-commas), the same shape as the CSV exports. From there the ordinary level
-dialect takes over, with the workbook's own header and first data row and
-with time cells that may be Excel serial day numbers.
+one is opened inside a ``mapInArrow`` task with the standard library: the
+first sheet gives one row of cell texts per sheet row. From there the ordinary
+level dialect takes over, with the workbook's own header and first data row
+and with time cells that may be Excel serial day numbers.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +47,8 @@ def _first_sheet(z: zipfile.ZipFile) -> str:
     return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
 
 
-def sheet_rows(content: bytes) -> list[tuple[int, str]]:
-    """(row number, comma-joined cell text) for every row of the first sheet."""
+def sheet_rows(content: bytes) -> list[tuple[int, list[str]]]:
+    """(row number, cell texts) for every row of the first sheet."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
@@ -70,27 +69,29 @@ def sheet_rows(content: bytes) -> list[tuple[int, str]]:
                     text = shared[int(text)]
             cells[_column_index(c.get("r"))] = text
         width = max(cells) + 1 if cells else 0
-        out.append((int(row.get("r")), ",".join(cells.get(i, "") for i in range(width))))
+        out.append((int(row.get("r")), [cells.get(i, "") for i in range(width)]))
     return out
 
 
-def _rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths, nums, lines = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             try:
-                rows = sheet_rows(bytes(content))
+                rows = sheet_rows(content)
             except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, StopIteration, AttributeError):
                 rows = []
-            for n, line in rows:
-                paths.append(path)
-                nums.append(n)
-                lines.append(line)
-        yield pd.DataFrame({"path": paths, "line_no": pd.Series(nums, dtype="int64"), "line": lines})
-
-
-def workbook_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheet rows of every .xlsx under ``folder`` as (path relative to it, line_no, line)."""
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([path] * len(rows), pa.string()),
+                    pa.array([n for n, _ in rows], pa.int64()),
+                    pa.array([cells for _, cells in rows], pa.list_(pa.string())),
+                ],
+                ["path", "line_no", "cells"],
+            )
+
+
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` (relative to ``folder``) and ``content`` of every .xlsx below it."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
@@ -98,10 +99,14 @@ def workbook_lines(spark: SparkSession, folder: str) -> DataFrame:
         .load(folder)
         .select(F.url_decode(F.regexp_replace("path", r"\+", "%2B")).alias("path"), "content")
     )
-    rows = files.mapInPandas(_rows_of, "path string, line_no long, line string")
     root = folder.rstrip("/").split("://")[-1].lstrip("/")
     rel = F.regexp_extract("path", "^(?:file:)?/*" + re.escape(root).replace("\\/", "/") + "/(.*)$", 1)
-    return rows.select(rel.alias("path"), "line_no", "line")
+    return files.select(rel.alias("path"), "content")
+
+
+def workbook_rows(workbooks: DataFrame) -> DataFrame:
+    """Sheet rows of workbooks (``path``, ``content``) as ``path``, ``line_no``, ``cells``; unreadable ones give none."""
+    return workbooks.select("path", "content").mapInArrow(_rows_of, "path string, line_no long, cells array<string>")
 
 
 class WorkbookLevel(X.Dialect):
@@ -116,9 +121,9 @@ class WorkbookLevel(X.Dialect):
 LEVEL_XLSX = WorkbookLevel("level", XLSX_HEADER_ROW, XLSX_FIRST_ROW, X.LEVEL_PARAMETERS, X.LEVEL.formats, True, None)
 
 
-def workbook_listing(lines: DataFrame) -> DataFrame:
+def workbook_listing(rows: DataFrame) -> DataFrame:
     """A file listing (path, folder, file_name) for the workbooks found."""
-    paths = lines.select("path").distinct()
+    paths = rows.select("path").distinct()
     return paths.select(
         "path",
         F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"),
@@ -126,9 +131,15 @@ def workbook_listing(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_level_workbooks(lines: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
+def parse_level_workbooks(rows: DataFrame, catalog: DataFrame, aliases: DataFrame) -> DataFrame:
     """Accepted level rows of workbooks, in the arrival-shaped long table."""
-    matched = X.discover_files(workbook_listing(lines), catalog, aliases)
-    parsed = X.parse_dialect(LEVEL_XLSX, lines, matched, ext=["xlsx"])
-    ok = X.accept_files(parsed, strict_time=True)
-    return X.to_long(ok, "level", X.LEVEL_PARAMETERS)
+    d = LEVEL_XLSX
+    matched = X.discover_files(workbook_listing(rows), catalog, aliases).where(F.col("kind") == d.kind)
+    header = rows.where(F.col("line_no") == d.header_line).select("path", *d.positions(F.col("cells")))
+    data = rows.where((F.col("line_no") >= d.first_line) & F.exists("cells", lambda c: F.trim(c) != ""))
+    placed = data.join(matched.select("path", "station", "batch_seq"), "path").join(header, "path")
+    time = d.time_text(F.col("cells"))
+    parsed = placed.select(
+        "path", "station", "batch_seq", "line_no", "header_ok", time.alias("t_text"), d.parse_time(time).alias("ts"), *d.values(F.col("cells"))
+    )
+    return X.to_long(X.accept_files(parsed, strict_time=True), "level", X.LEVEL_PARAMETERS)

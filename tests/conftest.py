@@ -46,3 +46,8 @@ def odd_root():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="loggerlake-run-")
+
+
+@pytest.fixture(scope="session")
+def data_root_large():
+    return data_root("sf0.1")

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from loggerlake.operators import hydro as H
 from loggerlake.plans import analytics_jobs as A
 from loggerlake.plans import model_jobs as ML
 from loggerlake.sources import tables as T
@@ -76,8 +77,7 @@ def test_distinct_times_within_five_percent(spark, odd_root):
 
 def test_clog_classifier_scores_every_gauge_day(spark, root):
     df = ML.clog_classifier(spark, root).toPandas()
-    daily = A.daily_precipitation(spark, root).count()
-    assert len(df) == daily
+    assert len(df) == H.daily_precipitation(ML.merged_readings(spark, root, "rain_gauge")).count()
     scored = df.score.dropna()
     assert ((scored >= 0) & (scored <= 1)).all()
     if df.clogged.sum() > 0 and len(scored) == len(df):
@@ -86,8 +86,7 @@ def test_clog_classifier_scores_every_gauge_day(spark, root):
 
 def test_level_response_model_scores_every_event(spark, root):
     df = ML.level_response_model(spark, root).toPandas()
-    events = A.interflow_events(spark, root).count()
-    assert len(df) == events
+    assert len(df) == H.interflow_events(ML.merged_readings(spark, root)).count()
 
 
 def test_peak_model_held_out_accuracy(spark):

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from unicodedata import normalize
 
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 
 WORD_END = 0x400
 BATCH_CHARS = 1_000_000
-MEMORY_WORDS = 1_000_000
+#: Different words and pieces of words that a process remembers at most; beyond that it starts anew.
+MEMORY_WORDS = 150_000
+MEMORY_PIECES = 400_000
 #: The pre-tokeniser's split pattern: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 _INFORMATION_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -54,7 +57,7 @@ class PairTable:
         self.letters = {i: self._inner(t) for t, i in model["vocab"].items() if t not in self.special}
         self.ids = {t: i for i, t in self.letters.items()}
         self.ranks = {tuple(map(self._inner, pair)): n for n, pair in enumerate(model["merges"])}
-        self._follows: dict[tuple[int, int], bool] = {}
+        self.known_pairs: dict[int, bool] = {}
 
     def _inner(self, token: str) -> str:
         if token.endswith(self.end):
@@ -74,11 +77,8 @@ class PairTable:
 
     def follows(self, before: int, token: int) -> bool:
         """Whether both tokens stay apart when their letters are merged; -1 stands for a word's start."""
-        known = self._follows.get((before, token))
-        if known is None:
-            apart = [self.letters[t] for t in (before, token) if t >= 0]
-            known = self._follows[before, token] = self.merged("".join(apart)) == apart
-        return known
+        apart = [self.letters[t] for t in (before, token) if t >= 0]
+        return self.merged("".join(apart)) == apart
 
 
 class SubwordEncoder:
@@ -100,10 +100,16 @@ class SubwordEncoder:
         letters = letters[:-1] + chr(ord(letters[-1]) + WORD_END)
         last = [-1] * (len(letters) + 1)
         length = [0] * (len(letters) + 1)
-        follows = self.table.follows
+        pairs = self.table.known_pairs
         for at, (token, size) in self._matches.iter(letters):
-            start = at + 1 - size
-            if not length[at + 1] and (not start or length[start]) and follows(last[start], token):
+            if length[at + 1]:
+                continue
+            before = last[at + 1 - size]
+            pair = before << 32 | token
+            fits = pairs.get(pair)
+            if fits is None:
+                fits = pairs[pair] = self.table.follows(before, token)
+            if fits:
                 last[at + 1], length[at + 1] = token, size
         ids, at = [], len(letters)
         while at:
@@ -132,8 +138,9 @@ class SubwordEncoder:
             if chunk not in words:
                 words[chunk] = self._encode_chunk(chunk)
         ids = list(chain.from_iterable(map(words.__getitem__, chunks)))
-        if len(words) > MEMORY_WORDS or len(self._pieces) > MEMORY_WORDS:
+        if len(words) > MEMORY_WORDS:
             words.clear()
+        if len(self._pieces) > MEMORY_PIECES:
             self._pieces.clear()
         return ids
 
@@ -142,6 +149,12 @@ class SubwordEncoder:
         return " ".join(map(self.table.names.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> SubwordEncoder:
+    """The process's encoder, which keeps what it has learned of words from task to task."""
+    return SubwordEncoder(definition)
+
+
 def encode_texts(texts: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id``, ``token_ids`` array<int> and ``decoded`` of each whole text.
 
@@ -154,7 +167,7 @@ def encode_texts(texts: DataFrame, vocabulary: str) -> DataFrame:
         definition = texts.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(definition.value)
+        encoder = shared_encoder(definition.value)
 
         def packed(ids: list, tokens: list[list[int]]) -> pa.RecordBatch:
             decoded = [encoder.decode(t) for t in tokens]

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlake.functions.names import folder_network
+from loggerlake.functions.names import folder_batch_seq, folder_network
 from loggerlake.functions.parsing import (
     CUMULATIVE_FORMATS,
     PLAIN_NUMBER,
@@ -29,7 +29,7 @@ from loggerlake.operators import merge as M
 from loggerlake.operators.quality import attach_batch_warnings
 from loggerlake.plans.archive_jobs import RESOLVED_SQL
 from loggerlake.schema import ARCHIVE_COLUMNS, SOURCE_PARAMETERS
-from loggerlake.session import ensure_rdd_checkpoint_dir
+from loggerlake.session import ensure_rdd_checkpoint_dir, new_job_folder
 from loggerlake.sources import archive_store as S
 from loggerlake.sources import exports as X
 from loggerlake.sources import tables as T
@@ -312,20 +312,20 @@ def counter_resets(spark: SparkSession, root: str) -> DataFrame:
     return C.counter_resets(T.read_table(spark, root, "counter_log"))
 
 
+def cumulative_headers(lines: DataFrame) -> DataFrame:
+    """Column positions of cumulative exports with a usable header: each column once, the time column by its exact name."""
+    hdr = X.header_cells(lines, 2)
+    pos = hdr.select("path", "cells", *X.substring_positions(F.col("cells"), X.CUMULATIVE_COLUMNS))
+    exact = F.filter("cells", lambda c: c == X.CUMULATIVE_TIME_HEADER)
+    good = pos.where(F.col("header_ok") & (F.size(exact) == 1))
+    return good.withColumn("_i_ts", F.array_position("cells", X.CUMULATIVE_TIME_HEADER) - 1).drop("cells")
+
+
 def cumulative_rows(inp: Inputs) -> DataFrame:
-    """Typed rows of raw ``_Cumulated.csv`` exports (files without the exact time header skipped)."""
+    """Typed rows of raw ``_Cumulated.csv`` exports (files without a usable header skipped)."""
     files = inp.table("export_files").where(F.col("file_name").rlike(r"_Cumulated\.csv$")).select("path")
     lines = inp.lines.join(files, "path")
-    hdr = X.header_cells(lines, 2)
-    names = {"Precipitation": "Niederschlag", "Temperature": "Temp"}
-    pos = hdr.select("path", *X.substring_positions(F.col("cells"), names))
-    exact = hdr.select(
-        "path",
-        (F.array_position("cells", X.CUMULATIVE_TIME_HEADER) - 1).alias("_i_ts"),
-        (F.size(F.filter("cells", lambda c: c == X.CUMULATIVE_TIME_HEADER)) == 1).alias("_t_ok"),
-    )
-    good = pos.join(exact, "path").where(F.col("header_ok") & F.col("_t_ok"))
-    data = X.data_lines(lines, 3).withColumn("cells", X.csv_cells("line")).join(good, "path")
+    data = X.data_lines(lines, 3).withColumn("cells", X.csv_cells("line")).join(cumulative_headers(lines), "path")
     return data.select(
         "path",
         "line_no",
@@ -335,31 +335,87 @@ def cumulative_rows(inp: Inputs) -> DataFrame:
     )
 
 
+def converted_exports(inp: Inputs) -> DataFrame:
+    """Five-minute totals of every raw cumulative export; ``line_no`` is the line that gave the temperature."""
+    filled = C.fill_and_delta(cumulative_rows(inp), "path", "line_no")
+    return C.to_intervals(filled, "path", [], order="line_no")
+
+
 def convert_cumulative_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Raw cumulative rain exports converted to five-minute totals per file."""
-    filled = C.fill_and_delta(cumulative_rows(Inputs(spark, root)), "path", "line_no")
-    return C.to_intervals(filled, "path", []).select("path", "ts", "precipitation", "temperature")
+    """Convert raw cumulative rain exports to five-minute totals, written as one rain gauge export per file."""
+    return convert_cumulative_exports_to(spark, root, f"{new_job_folder(spark, 'converted-exports')}/files")
 
 
 def convert_cumulative_exports_to(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Convert and write one rain gauge CSV per cumulative export."""
-    df = convert_cumulative_exports(spark, root)
+    """Convert and write one rain gauge export per cumulative export into the new folder ``out_path``."""
+    ensure_rdd_checkpoint_dir(spark)
+    df = converted_exports(Inputs(spark, root)).select("path", "ts", "precipitation", "temperature").checkpoint()
     S.write_rain_gauge_csv(df, out_path)
     return df
 
 
+def converted_rain_rows(inp: Inputs) -> DataFrame:
+    """Readings of the converted cumulative exports, tip-rescaled and with trip warnings attached.
+
+    A file belongs to the rain gauge of its network whose file prefix or
+    file-name alias is exactly its name before ``_Cumulated``.
+    """
+    gauges = X.match_candidates(inp.table("series_catalog"), inp.table("station_aliases")).where("source = 'rain_gauge'")
+    names = gauges.groupBy("network", "key").agg(F.max("station").alias("station"))
+    files = inp.table("export_files").select(
+        "path",
+        folder_network("folder").alias("network"),
+        folder_batch_seq("folder").alias("batch_seq"),
+        F.lower(F.trim(F.regexp_replace("file_name", r"_Cumulated\.csv$", ""))).alias("key"),
+    )
+    wide = converted_exports(inp).join(files.join(names, ["network", "key"]).distinct(), "path").select(
+        "path",
+        "station",
+        "batch_seq",
+        F.coalesce("line_no", F.lit(0)).alias("line_no"),
+        "ts",
+        F.col("temperature").alias("Temperature"),
+        F.col("precipitation").alias("Precipitation"),
+    )
+    rows = X.to_long(wide, "rain_gauge", SOURCE_PARAMETERS["rain_gauge"])
+    return attach_batch_warnings(X.rescale_tips(rows, X.tip_factors(rows)), inp.table("field_notes"))
+
+
+def rejected_cumulative_exports(inp: Inputs) -> DataFrame:
+    """``path`` of every cumulative export whose header lacks a column, names one twice or has no exact time column."""
+    files = inp.table("export_files").where(F.col("file_name").rlike(r"_Cumulated\.csv$")).select("path").distinct()
+    return files.join(cumulative_headers(inp.lines.join(files, "path")), "path", "left_anti")
+
+
+def ingest_cumulative_rain(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative rain exports, converted to five-minute totals, merged into the rain gauge archive."""
+    return ingest_cumulative_rain_to(spark, root, new_job_folder(spark, "cumulative-rain"))
+
+
+def ingest_cumulative_rain_to(spark: SparkSession, root: str, out_path: str) -> DataFrame:
+    """Write the merged rain archive to ``out_path/archive`` and the rejected files to ``out_path/rejected``."""
+    inp = Inputs(spark, root)
+    rejected_cumulative_exports(inp).write.parquet(f"{out_path}/rejected")
+    _merge_with_archive(inp, converted_rain_rows(inp), ["rain_gauge"]).write.parquet(f"{out_path}/archive")
+    return spark.read.parquet(f"{out_path}/archive")
+
+
 def export_archive_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The archive in the legacy per-series CSV layout."""
-    return S.export_rows(T.archive(spark, root), T.catalog(spark, root))
+    """The archive in the legacy layout, written as one CSV per catalogued series."""
+    return export_archive_csv_to(spark, root, f"{new_job_folder(spark, 'series-csv')}/files")
 
 
 def export_archive_csv_to(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write one time-sorted CSV per catalogued series."""
-    rows = export_archive_csv(spark, root)
+    """Write one time-sorted CSV per catalogued series into the new folder ``out_path``."""
+    rows = S.export_rows(T.archive(spark, root), T.catalog(spark, root))
     S.write_series_csv(rows, out_path)
     return rows
 
 
+def import_series_csv(spark: SparkSession, csv_path: str, catalog: DataFrame, archive_path: str) -> DataFrame:
+    """Load one CSV per series, as a legacy archive keeps them, into a new archive table at ``archive_path``."""
+    S.write_archive(S.read_series_csv(spark, csv_path, catalog), archive_path)
+    return S.read_archive(spark, archive_path, hide_null_winners=False).select(*ARCHIVE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -669,7 +725,7 @@ SELECT c.series_name, strftime(a.ts, '%Y-%m-%d %H:%M:%S') AS DateTimeUTC, a.valu
 FROM archive a JOIN c USING (source, station, parameter)
 WHERE NOT (a.source IN ('rain_gauge', 'level') AND a.value IS NULL)"""
 
-CONVERT_CUMULATIVE_EXPORTS_SQL = (
+_CONVERTED_SQL = (
     "WITH"
     + _LINES_SQL
     + f""",
@@ -705,11 +761,57 @@ r AS (SELECT *, CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000 AS b
 s AS (SELECT path, bin, sum(delta) AS p FROM r GROUP BY ALL),
 sp AS (SELECT path, min(bin) AS b0, max(bin) AS b1 FROM r GROUP BY ALL),
 g AS (SELECT path, unnest(generate_series(b0, b1, 300000000)) AS bin FROM sp),
-tt AS (SELECT path, bin, tf FROM r WHERE epoch_us(ts) = bin)
-SELECT g.path, make_timestamp(g.bin) AS ts, coalesce(s.p, 0) AS precipitation, tt.tf AS temperature
+tt AS (SELECT path, bin, tf, line_no FROM r WHERE epoch_us(ts) = bin)
+SELECT g.path, make_timestamp(g.bin) AS ts, coalesce(s.p, 0) AS precipitation, tt.tf AS temperature, coalesce(tt.line_no, 0) AS line_no
 FROM g LEFT JOIN s USING (path, bin) LEFT JOIN tt USING (path, bin)"""
 )
 
+CONVERT_CUMULATIVE_EXPORTS_SQL = f"SELECT path, ts, precipitation, temperature FROM ({_CONVERTED_SQL})"
+
+INGEST_CUMULATIVE_RAIN_SQL = (
+    f"WITH conv AS ({_CONVERTED_SQL}),"
+    + r"""
+st AS (SELECT DISTINCT station, network FROM series_catalog WHERE source = 'rain_gauge'),
+keys AS (
+  SELECT network, lower(trim(file_prefix)) AS key, station FROM series_catalog WHERE source = 'rain_gauge'
+  UNION
+  SELECT st.network, lower(trim(a.alias)), st.station
+  FROM station_aliases a JOIN st ON lower(trim(a.station)) = lower(trim(st.station)) WHERE a.kind = 'file_name'
+),
+names AS (SELECT network, key, max(station) AS station FROM keys GROUP BY ALL),
+fl AS (
+  SELECT DISTINCT f.path, n.station, strptime(replace(regexp_extract(f.folder, '[^/]+$'), '-', '_'), '%m_%d_%y') AS trip
+  FROM export_files f JOIN names n
+    ON n.network = regexp_extract(f.folder, 'data-([^/]+)/', 1) AND n.key = lower(trim(replace(f.file_name, '_Cumulated.csv', '')))
+),
+w AS (SELECT fl.*, CAST(strftime(trip, '%Y%m%d') AS BIGINT) AS batch_seq, conv.* EXCLUDE (path) FROM conv JOIN fl USING (path)),
+fc AS (SELECT path, round(precipitation, 6) AS v, count(*) AS c FROM w GROUP BY ALL),
+fr AS (SELECT *, row_number() OVER (PARTITION BY path ORDER BY c DESC, v) AS rn FROM fc),
+fx AS (SELECT path, CASE WHEN max(v) FILTER (WHERE rn = 2) <> 0.2 THEN 0.2 ELSE 1.0 END AS factor FROM fr GROUP BY path),
+long AS (
+  SELECT path, station, batch_seq, line_no, ts, 'Temperature' AS parameter, temperature AS value FROM w
+  UNION ALL
+  SELECT path, station, batch_seq, line_no, ts, 'Precipitation', precipitation * factor FROM w JOIN fx USING (path)
+),
+lab AS (
+  SELECT g.station, g.batch_seq, g.parameter, string_agg(DISTINCT lower(trim(n.label)), ';' ORDER BY lower(trim(n.label))) AS warning
+  FROM (SELECT DISTINCT station, batch_seq, parameter FROM long) g
+  JOIN field_notes n ON n.action = 'warn' AND n.station = g.station AND n.batch_seq = g.batch_seq
+   AND (n.parameter IS NULL OR n.parameter = g.parameter)
+  WHERE trim(n.label) <> '' GROUP BY ALL
+),
+arrivals AS (
+  SELECT source, station, parameter, ts, value, CASE WHEN warning = 'NaN' THEN NULL ELSE warning END AS warning,
+         CAST(0 AS BIGINT) AS batch_seq, '' AS file, CAST(0 AS BIGINT) AS row_seq
+  FROM archive WHERE source = 'rain_gauge'
+  UNION ALL
+  SELECT 'rain_gauge', station, parameter, ts, value, lab.warning, batch_seq, path, line_no
+  FROM long LEFT JOIN lab USING (station, batch_seq, parameter)
+),"""
+    + RESOLVED_SQL
+    + "\nSELECT * FROM resolved"
+)
+
 INGEST_ALL_SOURCES_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({q})" for q in (INGEST_RAIN_GAUGE_SQL, INGEST_PRESSURE_SQL, INGEST_SOIL_SQL, INGEST_LEVEL_SQL)
 )

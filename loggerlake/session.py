@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,11 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/loggerlake/{job}-{digest}"
 
 
+def new_job_folder(spark: SparkSession, job: str) -> str:
+    """A folder under the checkpoint root that no other run uses."""
+    return f"{checkpoint_root(spark)}/loggerlake/{job}-{uuid.uuid4().hex}"
+
+
 def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``DataFrame.checkpoint`` at the shared checkpoint folder if nothing else is set."""
     sc = spark.sparkContext

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loggerlake.plans import analytics_jobs as A
 from loggerlake.plans import archive_jobs as J
 from loggerlake.plans import ingest_jobs as I
+from loggerlake.sources import archive_store as S
 
 COLS = ["source", "station", "parameter", "ts", "value", "warning"]
 
@@ -45,27 +46,46 @@ def test_upsert_rewrites_only_touched_partitions(spark, small_root):
     assert any(t in f for f in after for t in touched)
 
 
-def test_csv_exports(spark, small_root):
-    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "series")
-    rows = I.export_archive_csv_to(spark, small_root, out)
-    first = sorted(glob.glob(os.path.join(out, "series_name=*")))[0]
-    lines = open(glob.glob(os.path.join(first, "*.csv"))[0], encoding="utf-8").read().splitlines()
-    assert lines[0] == "DateTimeUTC,DataValue,Warning"
-    times = [line.split(",")[0] for line in lines[1:]]
-    assert times == sorted(times)
-    assert rows.count() == sum(
-        len(open(f, encoding="utf-8").read().splitlines()) - 1 for f in glob.glob(os.path.join(out, "series_name=*", "*.csv"))
-    )
+def _lines(path):
+    with open(path, encoding="utf-8", newline="") as f:
+        return f.read().splitlines()
 
-    conv = os.path.join(tempfile.mkdtemp(prefix="conv-"), "rain")
-    df = I.convert_cumulative_exports_to(spark, small_root, conv)
-    files = glob.glob(os.path.join(conv, "export=*", "*.csv"))
-    assert df.count() > 0 and files
-    body = open(files[0], encoding="utf-8").read().splitlines()
-    assert body[0].startswith('"Date Time, GMT+00:00"')
-    first_time = body[1].split(",")[0]
-    assert re.fullmatch(r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}", first_time)
 
+def test_every_series_is_one_csv(spark, small_root):
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "series")
+    rows = I.export_archive_csv_to(spark, small_root, out)
+    names = {r[0] for r in rows.select("series_name").distinct().collect()}
+    assert {f for f in os.listdir(out) if not f.startswith((".", "_"))} == {f"{n}.csv" for n in names}
+    n_rows = 0
+    for name in names:
+        lines = _lines(os.path.join(out, f"{name}.csv"))
+        assert lines[0] == "DateTimeUTC,DataValue,Warning"
+        times = [line.split(",")[0] for line in lines[1:]]
+        assert times == sorted(times)
+        n_rows += len(times)
+    assert n_rows == rows.count()
+
+
+def test_every_cumulative_export_becomes_a_rain_gauge_export(spark, small_root):
+    from loggerlake.sources import exports as X
+
+    out = os.path.join(tempfile.mkdtemp(prefix="conv-"), "rain")
+    df = I.convert_cumulative_exports_to(spark, small_root, out)
+    sources = [r[0] for r in df.select("path").distinct().collect()]
+    assert sources
+    for source in sources:
+        lines = _lines(os.path.join(out, source.replace("_Cumulated.csv", ".csv")))
+        assert len(lines) == 2 + df.where(F.col("path") == source).count()
+        assert re.fullmatch(r"1,[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2},[^,]*,[^,]+", lines[2])
+    # the rain gauge reader takes the last of these files as it is
+    read = spark.createDataFrame([(source, i + 1, line) for i, line in enumerate(lines)], "path string, line_no long, line string")
+    matched = spark.createDataFrame([(source, "g", "rain", None, 20210101, "csv")], "path string, station string, kind string, channel string, batch_seq long, ext string")
+    back = X.parse_rain(read, matched).where("header_ok").select("ts", "Precipitation", "Temperature")
+    want = df.where(F.col("path") == source).select("ts", "precipitation", "temperature")
+    assert sorted(back.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_published_series_are_partitioned_by_source(spark, small_root):
     pub = os.path.join(tempfile.mkdtemp(prefix="pub-"), "published")
     A.publish_clean_series_to(spark, small_root, pub)
     assert {os.path.basename(p) for p in glob.glob(os.path.join(pub, "source=*"))} <= {
@@ -73,6 +93,28 @@ def test_csv_exports(spark, small_root):
     }
 
 
+def test_legacy_series_keep_every_character(spark):
+    # Made-up series names, values and warnings.
+    catalog = spark.createDataFrame(
+        [("Bächle 1+2_Table1_VWC", "soil", "Bächle 1+2_Table1", "VWC"), ("a:50%_wl", "pressure", "a:50%", "wl")],
+        "series_name string, source string, station string, parameter string",
+    )
+    warnings = [None, " Clogged ", 'a "b", c', "two\nlines", "cr\r\nlf", "x\\y", "#n", "\\"]
+    rows = [
+        (name, f"2021-01-01 00:00:{i:02d}" + (".25" if i == 1 else ""), None if i == 2 else 0.1 + i / 3, warning)
+        for name in ("Bächle 1+2_Table1_VWC", "a:50%_wl")
+        for i, warning in enumerate(warnings)
+    ]
+    frame = spark.createDataFrame(rows, "series_name string, DateTimeUTC string, DataValue double, Warning string")
+    base = tempfile.mkdtemp(prefix="legacy-")
+    S.write_series_csv(frame, os.path.join(base, "csv"))
+    got = I.import_series_csv(spark, os.path.join(base, "csv"), catalog, os.path.join(base, "archive"))
+    want = frame.join(catalog, "series_name").select(
+        "source", "station", "parameter", F.col("DateTimeUTC").cast("timestamp"), "DataValue", "Warning"
+    )
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_ingest_into_stored_archive_equals_ingest(spark, small_root):
     path = os.path.join(tempfile.mkdtemp(prefix="arch-"), "archive")
     got = I.ingest_all_sources_to(spark, small_root, path).select(*COLS)
@@ -80,7 +122,6 @@ def test_ingest_into_stored_archive_equals_ingest(spark, small_root):
 
 
 def test_series_csv_round_trip(spark, small_root):
-    from loggerlake.sources import archive_store as S
     from loggerlake.sources import tables as T
 
     out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "series")

@@ -22,6 +22,7 @@ CASES = [
     (J.timestamp_format_audit, J.TIMESTAMP_FORMAT_AUDIT_SQL),
     (J.export_archive_csv, J.EXPORT_ARCHIVE_CSV_SQL),
     (J.convert_cumulative_exports, J.CONVERT_CUMULATIVE_EXPORTS_SQL),
+    (J.ingest_cumulative_rain, J.INGEST_CUMULATIVE_RAIN_SQL),
     (J.ingest_all_sources, J.INGEST_ALL_SOURCES_SQL),
     (J.value_token_audit, J.VALUE_TOKEN_AUDIT_SQL),
     (J.ingest_report, J.INGEST_REPORT_SQL),

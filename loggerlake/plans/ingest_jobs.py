@@ -10,6 +10,7 @@ after another.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,10 @@ from loggerlake.sources import workbooks as W
 
 
 class Inputs:
-    """The tables an ingest reads, loaded lazily from ``root``."""
+    """The tables an ingest reads, loaded lazily from ``root``; only exports of ``kinds`` are parsed."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+    def __init__(self, spark: SparkSession, root: str, kinds: Sequence[str] = X.KINDS):
+        self.spark, self.root, self.kinds = spark, root, kinds
 
     def table(self, name: str) -> DataFrame:
         return T.read_table(self.spark, self.root, name)
@@ -61,10 +62,17 @@ class Inputs:
     def lines(self) -> DataFrame:
         return X.clean_lines(self.table("export_lines"))
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """The parsed lines, written once: files are judged by them before their rows are merged."""
+        folder = new_job_folder(self.spark, "parsed-exports")
+        X.parse_exports(self.lines, self.matched, self.kinds).write.parquet(folder)
+        return self.spark.read.parquet(folder)
+
 
 def rain_rows(inp: Inputs) -> DataFrame:
     """Accepted rain gauge rows, tip-rescaled and with trip warnings attached."""
-    wide = X.parse_rain(inp.lines, inp.matched)
+    wide = X.rows_of(X.RAIN, inp.parsed)
     accepted_files = wide.where(F.col("header_ok"))
     all_rows = X.to_long(accepted_files, "rain_gauge", SOURCE_PARAMETERS["rain_gauge"])
     factors = X.tip_factors(all_rows)
@@ -75,7 +83,7 @@ def rain_rows(inp: Inputs) -> DataFrame:
 def pressure_rows(inp: Inputs) -> DataFrame:
     """Accepted pressure rows: files with a malformed time rejected, marker rows dropped."""
     # Times are judged on every line (marker lines included) before marker lines are dropped.
-    parsed = X.parse_pressure(inp.lines, inp.matched, inp.table("series_catalog"), drop_marker=False)
+    parsed = X.pressure_rows(inp.parsed, inp.table("series_catalog"))
     marker = F.coalesce(F.get("raw_cells", 0) == F.lit(X.NO_READING), F.lit(False))
     ok = X.accept_files(parsed, strict_time=True).where(F.col("parameter").isNotNull() & ~marker)
     return ok.select(
@@ -93,13 +101,13 @@ def pressure_rows(inp: Inputs) -> DataFrame:
 
 def soil_rows(inp: Inputs) -> DataFrame:
     """Accepted soil rows: bad headers and malformed times reject the file."""
-    ok = X.accept_files(X.parse_soil(inp.lines, inp.matched), strict_time=True)
+    ok = X.accept_files(X.rows_of(X.SOIL, inp.parsed), strict_time=True)
     return X.to_long(ok, "soil", SOURCE_PARAMETERS["soil"])
 
 
 def level_rows(inp: Inputs) -> DataFrame:
     """Accepted water level rows from CSV exports."""
-    ok = X.accept_files(X.parse_level(inp.lines, inp.matched), strict_time=True)
+    ok = X.accept_files(X.rows_of(X.LEVEL, inp.parsed), strict_time=True)
     return X.to_long(ok, "level", X.LEVEL_PARAMETERS)
 
 
@@ -112,25 +120,25 @@ def _merge_with_archive(inp: Inputs, rows: DataFrame, sources: list[str] | None)
 
 def ingest_rain_gauge(spark: SparkSession, root: str) -> DataFrame:
     """Rain gauge exports of every trip merged into the rain gauge archive."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, ["rain"])
     return _merge_with_archive(inp, rain_rows(inp), ["rain_gauge"])
 
 
 def ingest_pressure(spark: SparkSession, root: str) -> DataFrame:
     """Pressure channel files merged into the pressure archive."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, ["pressure"])
     return _merge_with_archive(inp, pressure_rows(inp), ["pressure"])
 
 
 def ingest_soil(spark: SparkSession, root: str) -> DataFrame:
     """Soil tables merged into the soil archive; the archive wins."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, ["soil"])
     return _merge_with_archive(inp, soil_rows(inp), ["soil"])
 
 
 def ingest_level(spark: SparkSession, root: str) -> DataFrame:
     """Water level CSV exports merged into the level archive, dry readings dropped."""
-    inp = Inputs(spark, root)
+    inp = Inputs(spark, root, ["level"])
     return _merge_with_archive(inp, level_rows(inp), ["level"])
 
 
@@ -190,7 +198,6 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     cat = inp.table("series_catalog")
     matched = inp.matched
-    lines = inp.lines
     kind_of = F.when(F.col("source") == "rain_gauge", "rain").otherwise(F.col("source"))
     stations = (
         cat.where(F.col("network") != "shared")
@@ -202,25 +209,16 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
     parsable = matched.where(F.col("kind").isin("rain", "soil", "pressure") | ((F.col("kind") == "level") & (F.col("ext") == "csv")))
     chosen = parsable.select("folder", "station", "kind", "channel", "path")
-    headers = X.header_verdicts(lines, matched)
-
-    def stats(parsed: DataFrame) -> DataFrame:
-        bad_time = F.col("ts").isNull() & F.coalesce(F.trim("t_text") != "", F.lit(False))
-        return parsed.groupBy("path").agg(
-            F.count(F.lit(1)).alias("_lines"),
-            F.count_if(bad_time).alias("_bad_times"),
-            F.count_if(F.col("ts").isNull()).alias("_null_times"),
-            F.count_distinct("ts").alias("_distinct_ts"),
-        )
-
-    rain_wide = X.parse_rain(lines, matched)
-    pressure = X.parse_pressure(lines, matched, cat, drop_marker=False)
-    per_file = (
-        stats(rain_wide)
-        .unionByName(stats(X.parse_soil(lines, matched)))
-        .unionByName(stats(X.parse_level(lines, matched)))
-        .unionByName(stats(pressure))
+    headers = X.header_verdicts(inp.lines, matched)
+
+    bad_time = F.col("ts").isNull() & F.coalesce(F.trim("t_text") != "", F.lit(False))
+    per_file = inp.parsed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(bad_time).alias("_bad_times"),
+        F.count_if(F.col("ts").isNull()).alias("_null_times"),
+        F.count_distinct("ts").alias("_distinct_ts"),
     )
+    rain_wide = X.rows_of(X.RAIN, inp.parsed)
     rain_long = X.to_long(rain_wide.where(F.col("header_ok")), "rain_gauge", SOURCE_PARAMETERS["rain_gauge"])
     factors = X.tip_factors(rain_long).select(F.col("file").alias("path"), "factor")
 
@@ -276,19 +274,7 @@ def timestamp_format_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def value_token_audit(spark: SparkSession, root: str) -> DataFrame:
     """Non-numeric tokens in the measurement cells of raw exports, per logger kind."""
-    inp = Inputs(spark, root)
-    matched, lines = inp.matched, inp.lines
-    parts = [
-        X.parse_rain(lines, matched).where(F.col("header_ok")).select(F.lit("rain").alias("kind"), "path", "raw_cells"),
-        X.parse_soil(lines, matched).where(F.col("header_ok")).select(F.lit("soil").alias("kind"), "path", "raw_cells"),
-        X.parse_level(lines, matched).where(F.col("header_ok")).select(F.lit("level").alias("kind"), "path", "raw_cells"),
-        X.parse_pressure(lines, matched, inp.table("series_catalog"), drop_marker=False).select(
-            F.lit("pressure").alias("kind"), "path", "raw_cells"
-        ),
-    ]
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
+    cells = Inputs(spark, root).parsed.where("header_ok").select("kind", "path", "raw_cells")
     tok = F.regexp_replace(F.trim(F.coalesce(F.col("cell"), F.lit(""))), r'^[\s"]+|[\s"]+$', "")
     exploded = cells.select("kind", "path", F.explode("raw_cells").alias("cell")).withColumn("token", tok)
     bad = exploded.where(~F.col("token").rlike(PLAIN_NUMBER))

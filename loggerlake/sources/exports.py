@@ -11,7 +11,7 @@ the other files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,8 @@ LEVEL_PARAMETERS = ("water_temp", "logger_temp", "water_height")
 # Exact header of the time column in cumulative rain exports.
 CUMULATIVE_TIME_HEADER = "Date Time, GMT+00:00"
 CUMULATIVE_COLUMNS = {"Precipitation": "Niederschlag", "Temperature": "Temp"}
+# Logger kinds whose exports are text lines.
+KINDS = ("rain", "soil", "level", "pressure")
 # The pressure loggers' marker for "no reading".
 NO_READING = "---"
 # The tip size rain gauges should record, in mm.
@@ -223,22 +225,84 @@ def header_cells(lines: DataFrame, line_no: int, sep: str = ",") -> DataFrame:
     return lines.where(F.col("line_no") == line_no).select("path", csv_cells("line", sep).alias("cells"))
 
 
+def _of_own_dialect(choose: Callable[[Dialect], Column]) -> Column:
+    """What ``choose`` gives for the dialect of the row's ``kind``; null for pressure files, which have no header."""
+    expr = F
+    for d in (RAIN, SOIL, LEVEL):
+        expr = expr.when(F.col("kind") == d.kind, choose(d))
+    return expr
+
+
+def header_places(lines: DataFrame) -> DataFrame:
+    """``path``, ``places`` (of time and values among the cells) and ``header_ok`` of every file with a header line.
+
+    ``lines`` carry their file's ``kind``.
+    """
+
+    def judged(d: Dialect) -> Column:
+        *places, ok = d.positions(F.col("cells"))
+        return F.struct(F.array(*[p.cast("int") for p in places]).alias("places"), ok.alias("header_ok"))
+
+    heads = lines.where(F.col("line_no") == _of_own_dialect(lambda d: F.lit(d.header_line))).withColumn("cells", csv_cells("line"))
+    return heads.select("path", _of_own_dialect(judged).alias("_judged")).select("path", "_judged.*")
+
+
 def header_verdicts(lines: DataFrame, matched: DataFrame) -> DataFrame:
     """``path``, ``header_ok`` of every matched file with a header line (pressure files have none)."""
-    names = matched.select("path", "kind")
-    found = None
-    for d in (RAIN, SOIL, LEVEL):
-        own = header_cells(lines, d.header_line).join(names.where(F.col("kind") == d.kind), "path")
-        judged = own.select("path", *d.positions(F.col("cells"))).select("path", "header_ok")
-        found = judged if found is None else found.unionByName(judged)
-    return found
+    return header_places(lines.join(matched.select("path", "kind"), "path")).select("path", "header_ok")
+
+
+def parse_exports(lines: DataFrame, matched: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """Every data line of the matched files of ``kinds``, parsed by its file's dialect in one pass.
+
+    Besides the file's columns and ``header_ok`` a row has the time's text and
+    value, the measurement cells as ``raw_cells`` and as ``numbers``, in the
+    order of the dialect's parameters.
+    """
+    files = matched.where(F.col("kind").isin(list(kinds))).select("path", "station", "kind", "channel", "batch_seq")
+    own = lines.join(files, "path")
+    pressure = F.col("kind") == "pressure"
+    first_line = F.coalesce(_of_own_dialect(lambda d: F.lit(d.first_line)), F.lit(1))
+    data = own.where((F.col("line_no") >= first_line) & (F.trim("line") != "")).join(header_places(own), "path", "left")
+    data = data.withColumns(
+        {
+            "cells": F.when(pressure, F.split("line", ";")).otherwise(csv_cells("line")),
+            "places": F.when(pressure, F.array(F.lit(0), F.lit(2))).otherwise(F.col("places")),
+            "header_ok": pressure | F.coalesce("header_ok", F.lit(False)),
+        }
+    )
+    day_and_time = F.trim(F.concat_ws(" ", F.get("cells", F.lit(0)), F.get("cells", F.lit(1))))
+    data = data.withColumn("t_text", F.when(pressure, day_and_time).otherwise(F.get("cells", F.get("places", F.lit(0)))))
+    raw = [F.get("cells", F.get("places", F.lit(i))) for i in (1, 2, 3)]
+    n_values = F.coalesce(_of_own_dialect(lambda d: F.lit(len(d.parameters))), F.lit(1))
+    return data.select(
+        *files.columns,
+        "line_no",
+        "header_ok",
+        "t_text",
+        F.when(pressure, parse_timestamp("t_text", PRESSURE_FORMAT))
+        .otherwise(_of_own_dialect(lambda d: d.parse_time(F.col("t_text"))))
+        .alias("ts"),
+        F.array(*[plain_number(r) for r in raw]).alias("numbers"),
+        F.slice(F.array(*raw), 1, n_values).alias("raw_cells"),
+    )
+
 
+def rows_of(d: Dialect, parsed: DataFrame) -> DataFrame:
+    """The parsed rows of one dialect, with a column for each of its parameters."""
+    values = [F.get("numbers", F.lit(i)).alias(p) for i, p in enumerate(d.parameters)]
+    columns = ("path", "station", "batch_seq", "line_no", "header_ok", "t_text", "ts")
+    return parsed.where(F.col("kind") == d.kind).select(*columns, *values, "raw_cells")
 
-def _files_of(lines: DataFrame, matched: DataFrame, kinds: Sequence[str], ext: Sequence[str] | None = None) -> DataFrame:
-    m = matched.where(F.col("kind").isin(list(kinds)))
-    if ext is not None:
-        m = m.where(F.col("ext").isin(list(ext)))
-    return lines.join(m.select("path", "station", "kind", "channel", "batch_seq"), "path")
+
+def pressure_rows(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The parsed rows of pressure files; the catalogue's channel code of the station names the parameter."""
+    channels = catalog.where(F.col("source") == "pressure").select("station", "channel", "parameter").distinct()
+    return (
+        parsed.where(F.col("kind") == "pressure")
+        .join(channels, ["station", "channel"], "left")
+        .select("path", "station", "parameter", "batch_seq", "line_no", "header_ok", "t_text", "ts", F.get("numbers", F.lit(0)).alias("value"), "raw_cells")
+    )
 
 
 def parse_lines(d: Dialect, with_positions: DataFrame) -> DataFrame:
@@ -251,28 +315,6 @@ def parse_lines(d: Dialect, with_positions: DataFrame) -> DataFrame:
     )
 
 
-def parse_dialect(d: Dialect, lines: DataFrame, matched: DataFrame, ext: Sequence[str] | None = None) -> DataFrame:
-    """Wide rows of one dialect: the header of each file reduced to positions, joined by path."""
-    lines = _files_of(lines, matched, [d.kind], ext)
-    hdr = header_cells(lines, d.header_line).select("path", *d.positions(F.col("cells")))
-    return parse_lines(d, data_lines(lines, d.first_line).join(hdr, "path", "left"))
-
-
-def parse_rain(lines: DataFrame, matched: DataFrame) -> DataFrame:
-    """Wide rows of rain gauge exports (header on line 2, data from line 3)."""
-    return parse_dialect(RAIN, lines, matched)
-
-
-def parse_soil(lines: DataFrame, matched: DataFrame) -> DataFrame:
-    """Wide rows of soil tables (header on line 2, data from line 5)."""
-    return parse_dialect(SOIL, lines, matched)
-
-
-def parse_level(lines: DataFrame, matched: DataFrame) -> DataFrame:
-    """Wide rows of water level CSV exports (header on line 1)."""
-    return parse_dialect(LEVEL, lines, matched, ext=["csv"])
-
-
 def pressure_columns(drop_marker: bool = True) -> tuple[Column | None, list[Column]]:
     """Filter and columns that parse one ``date;time;value`` pressure line."""
     cells = F.split("line", ";")
@@ -289,22 +331,6 @@ def pressure_columns(drop_marker: bool = True) -> tuple[Column | None, list[Colu
     return keep, cols
 
 
-def parse_pressure(lines: DataFrame, matched: DataFrame, catalog: DataFrame, drop_marker: bool = True) -> DataFrame:
-    """Long rows of pressure channel files (``date;time;value``, no header).
-
-    The parameter comes from the catalogue's channel code of the station.
-    Rows whose value is the no-reading marker are dropped unless
-    ``drop_marker`` is false.
-    """
-    lines = _files_of(lines, matched, ["pressure"])
-    ch = catalog.where(F.col("source") == "pressure").select("station", "channel", "parameter").distinct()
-    data = data_lines(lines, 1).join(ch, ["station", "channel"], "left")
-    keep, cols = pressure_columns(drop_marker)
-    if keep is not None:
-        data = data.where(keep)
-    return data.select("path", "station", "parameter", "batch_seq", "line_no", *cols)
-
-
 def time_rejects(parsed: DataFrame) -> DataFrame:
     """Paths holding a non-blank time that does not parse (the whole file is rejected)."""
     bad = parsed.where(F.col("ts").isNull() & F.coalesce(F.trim("t_text") != "", F.lit(False)))

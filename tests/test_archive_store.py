@@ -80,7 +80,7 @@ def test_every_cumulative_export_becomes_a_rain_gauge_export(spark, small_root):
     # the rain gauge reader takes the last of these files as it is
     read = spark.createDataFrame([(source, i + 1, line) for i, line in enumerate(lines)], "path string, line_no long, line string")
     matched = spark.createDataFrame([(source, "g", "rain", None, 20210101, "csv")], "path string, station string, kind string, channel string, batch_seq long, ext string")
-    back = X.parse_rain(read, matched).where("header_ok").select("ts", "Precipitation", "Temperature")
+    back = X.rows_of(X.RAIN, X.parse_exports(read, matched)).where("header_ok").select("ts", "Precipitation", "Temperature")
     want = df.where(F.col("path") == source).select("ts", "precipitation", "temperature")
     assert sorted(back.collect(), key=str) == sorted(want.collect(), key=str)
 

@@ -110,7 +110,7 @@ def test_rain_parse_formats_tokens_and_header(spark):
     # A second temperature column makes the header ambiguous.
     bad = ['"t"', '"#","Date Time","Temp","Temp Max","Niederschlag"', "1,07/09/21 01:00:00 PM,1,2,0"]
     lines = X.clean_lines(_lines(spark, f"{folder}/Hofwald.csv", good).unionByName(_lines(spark, f"{folder}/Hofwald_1.csv", bad)))
-    wide = X.parse_rain(lines, matched)
+    wide = X.rows_of(X.RAIN, X.parse_exports(lines, matched))
     ok = X.accept_files(wide, strict_time=False).orderBy("line_no").collect()
     assert [r["path"].endswith("Hofwald.csv") for r in ok] == [True] * 5
     assert [r["ts"] for r in ok] == [
@@ -170,5 +170,5 @@ def test_pressure_marker_line_with_bad_time_rejects_file(spark):
     matched = X.discover_files(files, cat, aliases)
     # Made-up channel file: the marker line also carries a malformed time.
     lines = X.clean_lines(_lines(spark, f"{folder}/{name}", ["01.07.2021;10:00;0.1", "01.07.2021;xx;---", "01.07.2021;10:30;0.2"]))
-    parsed = X.parse_pressure(lines, matched, cat, drop_marker=False)
+    parsed = X.pressure_rows(X.parse_exports(lines, matched), cat)
     assert X.accept_files(parsed, strict_time=True).count() == 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,13 +46,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _full_address(spark: SparkSession, path: str) -> str:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder under the checkpoint root for one job over given inputs.
 
     Re-running the same job on the same inputs finds its own state again,
-    which is what makes streaming jobs restartable.
+    which is what makes streaming jobs restartable. Inputs are told apart by
+    their full address, however the path is written.
     """
-    digest = hashlib.sha1("\x00".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\x00".join(_full_address(spark, p) for p in inputs).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/loggerlake/{job}-{digest}"
 
 

@@ -1,38 +1,39 @@
 """Structured Streaming views over the ingest log.
 
-Each live view reads the observations log as a file stream and keeps a
-small state per group with ``applyInPandasWithState``: the winning reading
-per time of one gauge-hour, the best reading of one series, or the distinct
-times of one series-day. Whenever a group changes, a new version of its
-result is appended to a Parquet sink; the sink and the checkpoint live in
-the shared checkpoint folder, so a stopped job resumes where it left off
-and the file sink's commit log keeps every micro-batch exactly once. The
-current view is the latest version per group, read back as a batch.
-
-No watermark is used: corrections may arrive arbitrarily late, and state is
-bounded per group (an hour, a series' best row, a day), not per stream.
+Each live view reads the observations log as a file stream. A micro-batch is
+reduced with built-in aggregates to the few facts that later rows can still
+change, and these are appended to the view's Parquet table: the winning row of
+each rain reading, the latest reading of each series, or the spans of time that
+a series covers without a gap. The view combines the facts of all micro-batches.
+
+Every combination is a maximum or a union, so the order of arrival doesn't
+matter, corrections may come arbitrarily late, and a micro-batch that is written
+again after a stop changes nothing. Table and checkpoint live in the shared
+checkpoint folder, so a stopped job resumes where it left off; no state is held
+in executors between micro-batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from loggerlake.schema import KEY, OBSERVATION_SCHEMA
+from loggerlake.schema import KEY, OBSERVATION_SCHEMA, ORDER
 from loggerlake.session import job_folder
 
 __all__ = [
     "observation_stream",
-    "run_to_end",
+    "reduce_to_end",
     "streaming_hourly_precipitation",
     "streaming_latest_reading",
     "streaming_gap_alerts",
 ]
 
+#: Readings further apart than this are a gap, in seconds.
+MAX_GAP_S = 3600
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -53,257 +54,105 @@ def observation_stream(spark: SparkSession, root: str, files_per_trigger: int =
     return reader.option("pathGlobFilter", "observations.parquet").parquet(root.rstrip("/"))
 
 
-def run_to_end(stream: DataFrame, folder: str) -> str:
-    """Append ``stream`` to ``folder/sink`` until all available input is processed."""
-    sink = f"{folder}/sink"
-    q = (
-        stream.writeStream.format("parquet")
-        .option("path", sink)
+def reduce_to_end(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Append ``reduce`` of each micro-batch to the table in ``folder`` until all available input is processed.
+
+    Returns the whole table. A micro-batch may appear in it twice if a run
+    stopped just after writing it, so readers combine rows in a way that
+    repeated rows don't change.
+    """
+    spark = stream.sparkSession
+    table = f"{folder}/facts"
+    schema = reduce(spark.createDataFrame([], stream.schema)).schema
+
+    def append(batch: DataFrame, _: int) -> None:
+        reduce(batch).write.mode("append").parquet(table)
+
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(table)
+    (
+        stream.writeStream.foreachBatch(append)
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    q.awaitTermination()
-    return sink
+    return spark.read.schema(schema).parquet(table)
 
 
-def latest_versions(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest version of each group's result in a changelog sink."""
-    changes = spark.read.schema(schema).parquet(sink)
-    best = F.max_by(F.struct(*[c for c in changes.columns if c not in keys and c != "version"]), "version")
-    return changes.groupBy(*keys).agg(best.alias("_v")).select(*keys, "_v.*")
+def rain_readings(obs: DataFrame) -> DataFrame:
+    """The last row in arrival order of every rain reading time."""
+    rain = obs.where("source = 'rain_gauge' AND parameter = 'Precipitation' AND ts IS NOT NULL AND value IS NOT NULL")
+    return rain.groupBy("station", "ts").agg(F.max(F.struct(*ORDER, "value")).alias("last"))
 
 
-# ---------------------------------------------------------------------------
-# Hourly precipitation
-
-_HOURLY_STATE = "ts array<bigint>, ord array<struct<b:bigint,f:string,r:bigint>>, value array<double>, version bigint"
-_HOURLY_OUT = "station string, hour_us bigint, total double, readings bigint, version bigint"
-_HOUR_US = 3_600_000_000
-_DAY_US = 86_400_000_000
-
-
-def _hourly_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    station, _day = key
-    best: dict[int, tuple[tuple, float]] = {}
-    version = 0
-    if state.exists:
-        ts, ords, vals, version = state.get
-        for t, o, v in zip(ts, ords, vals):
-            best[int(t)] = ((int(o["b"]), o["f"], int(o["r"])), float(v))
-    touched: set[int] = set()
-    for pdf in batches:
-        for t, b, f, r, v in zip(pdf["ts_us"], pdf["batch_seq"], pdf["file"], pdf["row_seq"], pdf["value"]):
-            o, t = (int(b), f, int(r)), int(t)
-            cur = best.get(t)
-            if cur is None or o > cur[0]:
-                best[t] = (o, float(v))
-                touched.add(t - t % _HOUR_US)
-    if not touched:
-        return
-    version += 1
-    ts = sorted(best)
-    state.update(
-        (
-            ts,
-            [{"b": best[t][0][0], "f": best[t][0][1], "r": best[t][0][2]} for t in ts],
-            [best[t][1] for t in ts],
-            version,
-        )
-    )
-    totals: dict[int, list] = {}
-    for t in ts:
-        h = t - t % _HOUR_US
-        if h in touched:
-            acc = totals.setdefault(h, [0.0, 0])
-            acc[0] += best[t][1]
-            acc[1] += 1
-    hours = sorted(totals)
-    yield pd.DataFrame(
-        {
-            "station": [station] * len(hours),
-            "hour_us": hours,
-            "total": [totals[h][0] for h in hours],
-            "readings": [totals[h][1] for h in hours],
-            "version": [version] * len(hours),
-        }
-    )
-
-
-def hourly_precipitation_changes(obs: DataFrame) -> DataFrame:
-    """Versioned hourly totals per gauge from a stream (or batch) of observations.
-
-    State is kept per gauge-day (the winning row of each time of that day);
-    a change re-emits the totals of the hours it touched.
-    """
-    rain = obs.where(
-        (F.col("source") == "rain_gauge")
-        & (F.col("parameter") == "Precipitation")
-        & F.col("ts").isNotNull()
-        & F.col("value").isNotNull()
-    ).select(
-        "station",
-        (F.floor(F.unix_micros("ts") / _DAY_US) * _DAY_US).cast("bigint").alias("day_us"),
-        F.unix_micros("ts").alias("ts_us"),
-        "batch_seq",
-        "file",
-        "row_seq",
-        "value",
-    )
-    return rain.groupBy("station", "day_us").applyInPandasWithState(
-        _hourly_update, _HOURLY_OUT, _HOURLY_STATE, "append", GroupStateTimeout.NoTimeout
+def hourly_totals(readings: DataFrame) -> DataFrame:
+    """Hourly rain per gauge from the :func:`rain_readings` of any number of micro-batches."""
+    winners = readings.groupBy("station", "ts").agg(F.max("last").alias("last"))
+    return winners.groupBy("station", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.sum("last.value").alias("total"), F.count(F.lit(1)).alias("readings")
     )
 
 
 def streaming_hourly_precipitation(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rain per gauge, kept current as the log streams in (late rows included)."""
-    folder = job_folder(spark, "hourly-precipitation", root)
-    sink = run_to_end(hourly_precipitation_changes(observation_stream(spark, root)), folder)
-    view = latest_versions(spark, sink, ["station", "hour_us"], _HOURLY_OUT)
-    return view.select("station", F.timestamp_micros("hour_us").alias("hour"), "total", "readings")
+    folder = job_folder(spark, "hourly-rain-readings", root)
+    return hourly_totals(reduce_to_end(observation_stream(spark, root), rain_readings, folder))
 
 
-# ---------------------------------------------------------------------------
-# Latest reading
-
-_LATEST_STATE = "ts bigint, b bigint, f string, r bigint, value double, version bigint"
-_LATEST_OUT = (
-    "source string, station string, parameter string, day_us bigint, ts_us bigint, b bigint, f string, r bigint, "
-    "value double, version bigint"
-)
-
-
-def _latest_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    version = 0
-    if state.exists:
-        t, b, f, r, v, version = state.get
-        best = ((int(t), int(b), f, int(r)), float(v))
-    changed = False
-    for pdf in batches:
-        for t, b, f, r, v in zip(pdf["ts_us"], pdf["batch_seq"], pdf["file"], pdf["row_seq"], pdf["value"]):
-            o = (int(t), int(b), f, int(r))
-            if best is None or o > best[0]:
-                best, changed = (o, float(v)), True
-    if changed:
-        version += 1
-        (t, b, f, r), v = best
-        state.update((t, b, f, r, v, version))
-        yield pd.DataFrame(
-            {
-                "source": [key[0]], "station": [key[1]], "parameter": [key[2]], "day_us": [key[3]],
-                "ts_us": [t], "b": [b], "f": [f], "r": [r], "value": [v], "version": [version],
-            }
-        )
-
-
-def latest_reading_changes(obs: DataFrame) -> DataFrame:
-    """Versioned best (latest) reading per series and day.
-
-    Keying the state by day as well spreads a long series over many tasks;
-    the view then keeps the best day of each series.
-    """
-    rows = obs.where(F.col("ts").isNotNull() & F.col("value").isNotNull()).select(
-        *KEY,
-        (F.floor(F.unix_micros("ts") / 86_400_000_000) * 86_400_000_000).cast("bigint").alias("day_us"),
-        F.unix_micros("ts").alias("ts_us"),
-        "batch_seq",
-        "file",
-        "row_seq",
-        "value",
-    )
-    return rows.groupBy(*KEY, "day_us").applyInPandasWithState(
-        _latest_update, _LATEST_OUT, _LATEST_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def latest_readings(obs: DataFrame) -> DataFrame:
+    """The latest non-null reading of every series, ties by arrival order."""
+    rows = obs.where("ts IS NOT NULL AND value IS NOT NULL")
+    return rows.groupBy(*KEY).agg(F.max(F.struct("ts", *ORDER, "value")).alias("last"))
 
 
 def streaming_latest_reading(spark: SparkSession, root: str) -> DataFrame:
     """The latest non-null reading of every series, kept current as the log streams in."""
-    folder = job_folder(spark, "latest-reading", root)
-    sink = run_to_end(latest_reading_changes(observation_stream(spark, root)), folder)
-    days = latest_versions(spark, sink, [*KEY, "day_us"], _LATEST_OUT)
-    best = days.groupBy(*KEY).agg(F.max(F.struct("ts_us", "b", "f", "r", "value")).alias("_b"))
-    return best.select(*KEY, F.timestamp_micros("_b.ts_us").alias("ts"), F.col("_b.value").alias("value"))
+    folder = job_folder(spark, "latest-readings", root)
+    facts = reduce_to_end(observation_stream(spark, root), latest_readings, folder)
+    return facts.groupBy(*KEY).agg(F.max("last").alias("last")).select(*KEY, "last.ts", "last.value")
 
 
-# ---------------------------------------------------------------------------
-# Gap alerts
+def _seconds_between(start: str, end: str) -> Column:
+    return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
 
-MAX_GAP_S = 3600
-_GAP_STATE = "ts array<bigint>, version bigint"
-_GAP_OUT = (
-    "source string, station string, parameter string, day_us bigint, first_us bigint, last_us bigint, "
-    "gaps array<struct<s:bigint,e:bigint>>, version bigint"
-)
-
-
-def _gap_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    times: set[int] = set()
-    version = 0
-    if state.exists:
-        ts, version = state.get
-        times.update(int(t) for t in ts)
-    before = len(times)
-    for pdf in batches:
-        times.update(int(t) for t in pdf["ts_us"])
-    if len(times) == before and state.exists:
-        return
-    version += 1
-    ts = sorted(times)
-    state.update((ts, version))
-    limit = MAX_GAP_S * 1_000_000
-    gaps = [{"s": a, "e": b} for a, b in zip(ts, ts[1:]) if b - a > limit]
-    yield pd.DataFrame(
-        {
-            "source": [key[0]],
-            "station": [key[1]],
-            "parameter": [key[2]],
-            "day_us": [key[3]],
-            "first_us": [ts[0]],
-            "last_us": [ts[-1]],
-            "gaps": [gaps],
-            "version": [version],
-        }
-    )
 
+def covered_spans(obs: DataFrame) -> DataFrame:
+    """``first`` and ``last`` time of each stretch of readings without a gap, per series and day.
 
-def gap_changes(obs: DataFrame) -> DataFrame:
-    """Versioned distinct-time summary (first, last, inner gaps) per series and day."""
-    rows = obs.where(F.col("ts").isNotNull() & F.col("value").isNotNull()).select(
-        *KEY,
-        (F.floor(F.unix_micros("ts") / 86_400_000_000) * 86_400_000_000).cast("bigint").alias("day_us"),
-        F.unix_micros("ts").alias("ts_us"),
-    )
-    return rows.groupBy(*KEY, "day_us").applyInPandasWithState(
-        _gap_update, _GAP_OUT, _GAP_STATE, "append", GroupStateTimeout.NoTimeout
+    Days are cut apart so that no task orders a whole series.
+    """
+    times = obs.where("ts IS NOT NULL AND value IS NOT NULL").select(*KEY, F.to_date("ts").alias("day"), "ts")
+    by_time = Window.partitionBy(*KEY, "day").orderBy("ts")
+    opens = F.coalesce(_seconds_between("before", "ts") > MAX_GAP_S, F.lit(True))
+    return (
+        times.withColumn("before", F.lag("ts").over(by_time))
+        .withColumn("span", F.count_if(opens).over(by_time))
+        .groupBy(*KEY, "day", "span")
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .select(*KEY, "first", "last")
     )
 
 
-def gaps_from_days(days: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
-    """All gaps of each series from its per-day summaries: inner gaps plus gaps across days."""
-    inner = days.select(*KEY, F.explode("gaps").alias("g")).select(*KEY, F.col("g.s").alias("s"), F.col("g.e").alias("e"))
-    w = Window.partitionBy(*KEY).orderBy("day_us")
-    across = (
-        days.withColumn("_prev_last", F.lag("last_us").over(w))
-        .where(F.col("first_us") - F.col("_prev_last") > max_gap_s * 1_000_000)
-        .select(*KEY, F.col("_prev_last").alias("s"), F.col("first_us").alias("e"))
-    )
-    g = inner.unionByName(across)
-    return g.select(
-        *KEY,
-        F.timestamp_micros("s").alias("gap_start"),
-        F.timestamp_micros("e").alias("gap_end"),
-        ((F.col("e") - F.col("s")) / 1_000_000).cast("bigint").alias("seconds"),
+def gaps_between(spans: DataFrame) -> DataFrame:
+    """Gaps that the :func:`covered_spans` of any number of micro-batches leave in each series.
+
+    No gap can open inside a span, whatever readings come later, so a gap
+    starts where all spans so far have ended.
+    """
+    earlier = Window.partitionBy(*KEY).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = spans.groupBy(*KEY, "first").agg(F.max("last").alias("last"))
+    seconds = _seconds_between("gap_start", "gap_end")
+    return (
+        ordered.select(*KEY, F.max("last").over(earlier).alias("gap_start"), F.col("first").alias("gap_end"))
+        .where(seconds > MAX_GAP_S)
+        .select("*", seconds.cast("bigint").alias("seconds"))
     )
 
 
 def streaming_gap_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Gaps over an hour in every series, kept current as the log streams in."""
-    folder = job_folder(spark, "gap-alerts", root)
-    sink = run_to_end(gap_changes(observation_stream(spark, root)), folder)
-    days = latest_versions(spark, sink, [*KEY, "day_us"], _GAP_OUT)
-    return gaps_from_days(days)
+    folder = job_folder(spark, "covered-spans", root)
+    return gaps_between(reduce_to_end(observation_stream(spark, root), covered_spans, folder))
 
 
 # ---------------------------------------------------------------------------

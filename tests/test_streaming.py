@@ -1,11 +1,13 @@
 """Streaming views equal their batch answers, also after a restart."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
+from loggerlake.schema import OBSERVATION_SCHEMA
 from loggerlake.streaming import jobs as S
 from tests.support import assert_same
 
@@ -28,9 +30,6 @@ def test_late_rows_update_the_view(spark):
     """Rows arriving in a later file correct the hourly total of an old hour."""
     folder = tempfile.mkdtemp(prefix="late-")
     log = os.path.join(folder, "observations.parquet")
-    schema = "source string, station string, parameter string, ts timestamp, value double, warning string, batch_seq bigint, file string, row_seq bigint"
-    import datetime as dt
-
     t0 = dt.datetime(2021, 5, 1, 10, 0)
     # Made-up readings: the second file re-delivers 10:00 with a corrected value and adds 10:05.
     first = [("rain_gauge", "G", "Precipitation", t0, 0.2, None, 20210501, "a.csv", 3)]
@@ -38,16 +37,46 @@ def test_late_rows_update_the_view(spark):
         ("rain_gauge", "G", "Precipitation", t0, 0.4, None, 20210601, "b.csv", 3),
         ("rain_gauge", "G", "Precipitation", t0 + dt.timedelta(minutes=5), 0.2, None, 20210601, "b.csv", 4),
     ]
-    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(log)
+    spark.createDataFrame(first, OBSERVATION_SCHEMA).coalesce(1).write.mode("append").parquet(log)
     v1 = S.streaming_hourly_precipitation(spark, folder).collect()
     assert [(r["total"], r["readings"]) for r in v1] == [(0.2, 1)]
-    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(log)
+    spark.createDataFrame(second, OBSERVATION_SCHEMA).coalesce(1).write.mode("append").parquet(log)
     v2 = S.streaming_hourly_precipitation(spark, folder).collect()
     assert [(round(r["total"], 6), r["readings"]) for r in v2] == [(0.6, 2)]
-    gaps = S.gaps_from_days(
-        spark.createDataFrame(
-            [("s", "x", "p", 0, 0, 10**9, [], 1), ("s", "x", "p", 86_400_000_000, 86_400_000_000 + 10**9, 86_400_000_000 + 2 * 10**9, [], 1)],
-            "source string, station string, parameter string, day_us bigint, first_us bigint, last_us bigint, gaps array<struct<s:bigint,e:bigint>>, version bigint",
-        )
-    ).select(F.col("seconds")).collect()
-    assert [r[0] for r in gaps] == [86_400]
+
+
+def _log_of_files(spark, folder, files):
+    """A made-up log of pressure readings: one file for each list of minutes after midnight."""
+    log = os.path.join(folder, "observations.parquet")
+    t0 = dt.datetime(2021, 5, 1)
+    for n, minutes in enumerate(files, 1):
+        rows = [("pressure", "P", "wl", t0 + dt.timedelta(minutes=m), float(n), None, 20210500 + n, f"{n}.csv", m) for m in minutes]
+        spark.createDataFrame(rows, OBSERVATION_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+    return S.observation_stream(spark, folder, files_per_trigger=1)
+
+
+def test_late_rows_close_gaps(spark, scratch_dir):
+    """Exactly an hour is no gap; a late file fills one gap and leaves the one across midnight."""
+    stream = _log_of_files(spark, scratch_dir, [[0, 60, 240, 1430, 1560], [120, 180], [60, 1400]])
+    spans = S.reduce_to_end(stream, S.covered_spans, f"{scratch_dir}/job")
+    gaps = S.gaps_between(spans).orderBy("gap_start").collect()
+    assert [g["seconds"] for g in gaps] == [(1400 - 240) * 60, (1560 - 1430) * 60]
+
+
+def test_run_stopped_between_micro_batches_resumes(spark, scratch_dir):
+    """A run that fails on its second micro-batch continues there, and a repeated write counts once."""
+    stream = _log_of_files(spark, scratch_dir, [[0, 5], [5, 10], [15]])
+    calls = []
+
+    def failing(batch):
+        calls.append(batch)
+        if len(calls) == 3:  # the first call only asks for the schema
+            raise RuntimeError("stopped")
+        return S.latest_readings(batch)
+
+    with pytest.raises(StreamingQueryException):
+        S.reduce_to_end(stream, failing, f"{scratch_dir}/job")
+    facts = S.reduce_to_end(stream, S.latest_readings, f"{scratch_dir}/job")
+    assert sorted(r["last"]["value"] for r in facts.collect()) == [1.0, 2.0, 3.0]
+    rain = spark.createDataFrame([("G", dt.datetime(2021, 5, 1), (1, "a", 1, 0.2))] * 2, "station string, ts timestamp, last struct<batch_seq:bigint,file:string,row_seq:bigint,value:double>")
+    assert [(r["total"], r["readings"]) for r in S.hourly_totals(rain).collect()] == [(0.2, 1)]

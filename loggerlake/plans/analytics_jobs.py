@@ -15,6 +15,7 @@ from loggerlake.operators import merge as M
 from loggerlake.operators import quality as Q
 from loggerlake.schema import ARCHIVE_COLUMNS, KEY
 from loggerlake.plans.archive_jobs import ARRIVALS_SQL, RESOLVED_SQL
+from loggerlake.session import new_job_folder
 from loggerlake.sources import tables as T
 
 
@@ -233,14 +234,19 @@ def publish_clean_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_clean_series_to(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Write the published series as one table per source, partitioned by month."""
+    """Write the published series to the new folder ``out_path`` as one table per source, partitioned by month."""
     df = publish_clean_series(spark, root).withColumn("month", F.date_format("ts", "yyyy-MM"))
     order = ["source", "month", *KEY, "ts"]
     out = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    out.write.mode("overwrite").partitionBy("source", "month").parquet(out_path)
+    out.write.partitionBy("source", "month").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
+def store_clean_series(spark: SparkSession, root: str) -> DataFrame:
+    """Write the published series as new tables in the shared job folder, and read them back."""
+    return publish_clean_series_to(spark, root, new_job_folder(spark, "clean-series")).select(*ARCHIVE_COLUMNS, "masked")
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB dialect)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loggerlake.operators import merge as M
 from loggerlake.schema import ARCHIVE_COLUMNS, KEY
-from loggerlake.session import ensure_rdd_checkpoint_dir
+from loggerlake.session import ensure_rdd_checkpoint_dir, new_job_folder
 from loggerlake.sources import archive_store as S
 from loggerlake.sources import tables as T
 
@@ -129,6 +129,11 @@ def merge_observations_to(spark: SparkSession, root: str, archive_path: str) ->
     return S.read_archive(spark, archive_path)
 
 
+def store_merged_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the whole log into the archive as a new stored table in the shared job folder, and read it back."""
+    return merge_observations_to(spark, root, new_job_folder(spark, "merged-archive")).select(*ARCHIVE_COLUMNS)
+
+
 def store_archive_table(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
     """Store the given archive table as it is (all rows are batch 0)."""
     S.write_archive(T.archive_as_arrivals(T.archive(spark, root)), archive_path, touched_only=False)
@@ -162,6 +167,21 @@ def upsert_latest_batch_to(spark: SparkSession, root: str, archive_path: str) ->
     return upsert_rows_to(spark, batch, archive_path)
 
 
+def store_upserted_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Store the archive in the shared job folder, upsert the newest trip's partitions there, and read it back.
+
+    Null readings are hidden only in the series and months that the trip
+    touches; elsewhere the archive's rows are returned as they were.
+    """
+    path = new_job_folder(spark, "upserted-archive")
+    store_archive_table(spark, root, path)
+    readings = upsert_latest_batch_to(spark, root, path).select(*ARCHIVE_COLUMNS)
+    touched = touched_series_months(T.observations_as_arrivals(latest_batch(T.observations(spark, root))))
+    nulls = S.read_archive(spark, path, hide_null_winners=False).where(M.drop_after_flag() & F.col("value").isNull())
+    untouched = nulls.withColumn("_month", F.date_trunc("month", "ts")).join(touched, [*KEY, "_month"], "left_anti")
+    return readings.unionByName(untouched.select(*ARCHIVE_COLUMNS))
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB dialect, tables as views under their names)
 

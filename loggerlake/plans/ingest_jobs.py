@@ -111,35 +111,51 @@ def level_rows(inp: Inputs) -> DataFrame:
     return X.to_long(ok, "level", X.LEVEL_PARAMETERS)
 
 
-def _merge_with_archive(inp: Inputs, rows: DataFrame, sources: list[str] | None) -> DataFrame:
+def merge_with_archive(
+    inp: Inputs, rows: DataFrame, sources: Sequence[str] | None = None, keep_null_winners: bool = False
+) -> DataFrame:
+    """``rows`` merged with the archive of ``sources`` (all, if not given) under each source's rule."""
     arch = T.archive(inp.spark, inp.root)
     if sources is not None:
         arch = arch.where(F.col("source").isin(sources))
-    return M.resolve_duplicates(T.archive_as_arrivals(arch).unionByName(rows)).select(*ARCHIVE_COLUMNS)
+    merged = M.resolve_duplicates(T.archive_as_arrivals(arch).unionByName(rows), keep_null_winners=keep_null_winners)
+    return merged if keep_null_winners else merged.select(*ARCHIVE_COLUMNS)
+
+
+def store_ingest(inp: Inputs, rows: DataFrame, sources: Sequence[str] | None = None) -> DataFrame:
+    """Merge ``rows`` with the archive in a new folder under the shared checkpoint folder, and read the result.
+
+    The folder holds the merged ``archive``, partitioned by source and month,
+    and the ``report`` on every expected export, rejected ones included.
+    """
+    folder = new_job_folder(inp.spark, "ingest")
+    file_report(inp).write.parquet(f"{folder}/report")
+    S.write_archive(merge_with_archive(inp, rows, sources, keep_null_winners=True), f"{folder}/archive", touched_only=False)
+    return S.read_archive(inp.spark, f"{folder}/archive").select(*ARCHIVE_COLUMNS)
 
 
 def ingest_rain_gauge(spark: SparkSession, root: str) -> DataFrame:
     """Rain gauge exports of every trip merged into the rain gauge archive."""
     inp = Inputs(spark, root, ["rain"])
-    return _merge_with_archive(inp, rain_rows(inp), ["rain_gauge"])
+    return store_ingest(inp, rain_rows(inp), ["rain_gauge"])
 
 
 def ingest_pressure(spark: SparkSession, root: str) -> DataFrame:
     """Pressure channel files merged into the pressure archive."""
     inp = Inputs(spark, root, ["pressure"])
-    return _merge_with_archive(inp, pressure_rows(inp), ["pressure"])
+    return store_ingest(inp, pressure_rows(inp), ["pressure"])
 
 
 def ingest_soil(spark: SparkSession, root: str) -> DataFrame:
     """Soil tables merged into the soil archive; the archive wins."""
     inp = Inputs(spark, root, ["soil"])
-    return _merge_with_archive(inp, soil_rows(inp), ["soil"])
+    return store_ingest(inp, soil_rows(inp), ["soil"])
 
 
 def ingest_level(spark: SparkSession, root: str) -> DataFrame:
     """Water level CSV exports merged into the level archive, dry readings dropped."""
     inp = Inputs(spark, root, ["level"])
-    return _merge_with_archive(inp, level_rows(inp), ["level"])
+    return store_ingest(inp, level_rows(inp), ["level"])
 
 
 def all_source_rows(inp: Inputs) -> DataFrame:
@@ -150,7 +166,7 @@ def all_source_rows(inp: Inputs) -> DataFrame:
 def ingest_all_sources(spark: SparkSession, root: str) -> DataFrame:
     """All four logger kinds of every trip merged with the whole archive in one pass."""
     inp = Inputs(spark, root)
-    return _merge_with_archive(inp, all_source_rows(inp), None)
+    return store_ingest(inp, all_source_rows(inp))
 
 
 def ingest_all_sources_to(spark: SparkSession, root: str, archive_path: str) -> DataFrame:
@@ -186,6 +202,11 @@ def first_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """One status row per expected export of every logger kind."""
+    return file_report(Inputs(spark, root))
+
+
+def file_report(inp: Inputs) -> DataFrame:
     """One status row per file that matches an expected export, and one for each export without a file.
 
     Expected files are every catalogue station of a network (the shared
@@ -193,15 +214,16 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     for pressure stations. The header line alone tells whether a file's header
     is good, so a file without data rows is judged too; times are judged by
     per-file aggregates of the same parse the ingest runs. A bad file is
-    reported and excluded while the others go on.
+    reported and excluded while the others go on. Only the logger kinds that
+    ``inp`` parses are expected.
     """
-    inp = Inputs(spark, root)
     cat = inp.table("series_catalog")
     matched = inp.matched
     kind_of = F.when(F.col("source") == "rain_gauge", "rain").otherwise(F.col("source"))
     stations = (
         cat.where(F.col("network") != "shared")
         .select("station", "network", kind_of.alias("kind"), F.when(F.col("source") == "pressure", F.col("channel")).alias("channel"))
+        .where(F.col("kind").isin(list(inp.kinds)))
         .distinct()
     )
     folders = inp.table("export_files").select("folder", folder_network("folder").alias("network")).distinct()
@@ -382,7 +404,7 @@ def ingest_cumulative_rain_to(spark: SparkSession, root: str, out_path: str) ->
     """Write the merged rain archive to ``out_path/archive`` and the rejected files to ``out_path/rejected``."""
     inp = Inputs(spark, root)
     rejected_cumulative_exports(inp).write.parquet(f"{out_path}/rejected")
-    _merge_with_archive(inp, converted_rain_rows(inp), ["rain_gauge"]).write.parquet(f"{out_path}/archive")
+    merge_with_archive(inp, converted_rain_rows(inp), ["rain_gauge"]).write.parquet(f"{out_path}/archive")
     return spark.read.parquet(f"{out_path}/archive")
 
 
@@ -466,7 +488,7 @@ def ingest_level_xlsx(spark: SparkSession, root: str) -> DataFrame:
 
 def _merge_workbooks(inp: Inputs, workbooks: DataFrame) -> DataFrame:
     rows = W.parse_level_workbooks(W.workbook_rows(workbooks), inp.table("series_catalog"), inp.table("station_aliases"))
-    return _merge_with_archive(inp, rows, ["level"])
+    return merge_with_archive(inp, rows, ["level"])
 
 _DISCOVERED_SQL = r"""
 f AS (

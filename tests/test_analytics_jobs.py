@@ -41,6 +41,7 @@ CASES = [
     (J.station_health, J.STATION_HEALTH_SQL),
     (J.wide_export, J.WIDE_EXPORT_SQL),
     (J.publish_clean_series, J.PUBLISH_CLEAN_SERIES_SQL),
+    (J.store_clean_series, J.PUBLISH_CLEAN_SERIES_SQL),
     (J.double_mass_curve, J.DOUBLE_MASS_CURVE_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]

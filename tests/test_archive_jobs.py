@@ -10,6 +10,8 @@ CASES = [
     (J.merge_observations, J.MERGED_ARCHIVE_SQL),
     (J.rebuild_archive_from_log, J.REBUILT_ARCHIVE_SQL),
     (J.upsert_archive_partitions, J.UPSERTED_ARCHIVE_SQL),
+    (J.store_merged_archive, J.MERGED_ARCHIVE_SQL),
+    (J.store_upserted_archive, J.UPSERTED_ARCHIVE_SQL),
     (J.archive_as_of_batch, J.ARCHIVE_AS_OF_MEDIAN_BATCH_SQL),
     (J.archive_changes, J.ARCHIVE_CHANGES_SQL),
     (J.count_duplicates, J.COUNT_DUPLICATES_SQL),
@@ -23,7 +25,7 @@ def test_job_matches_sql(spark, root, job, sql):
     assert assert_same(job(spark, root), sql, root) > 0
 
 
-@pytest.mark.parametrize("job,sql", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
+@pytest.mark.parametrize("job,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
 def test_job_matches_sql_on_odd_rows(spark, odd_root, job, sql):
     assert_same(job(spark, odd_root), sql, odd_root)
 

@@ -27,11 +27,16 @@ def converted_exports(spark, root):
     return I.converted_exports(I.Inputs(spark, root))
 
 
+def merged_exports(spark, root):
+    inp = I.Inputs(spark, root)
+    return I.merge_with_archive(inp, I.all_source_rows(inp))
+
+
 BATCH_JOBS = [
     R.merge_observations, R.archive_changes, R.upsert_archive_partitions, R.count_duplicates, R.latest_reading,
     A.hourly_means, A.rolling_precipitation_max, A.rain_events, A.find_gaps, A.regular_grid, A.mask_ranges,
     A.flag_ranges, A.stuck_sensor_runs, A.spike_detection, A.series_quantiles_approx, A.distinct_times_approx,
-    A.publish_clean_series, A.double_mass_curve, I.ingest_all_sources, I.ingest_report, I.value_token_audit,
+    A.publish_clean_series, A.double_mass_curve, merged_exports, I.ingest_report, I.value_token_audit,
     converted_exports, ST.overlapping_field_notes, ST.resolve_station_alias,
 ]
 

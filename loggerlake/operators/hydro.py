@@ -8,12 +8,12 @@ partially before the shuffle; ordered work uses the bucketed helpers in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loggerlake.operators.sequence import run_starts, with_previous
+from loggerlake.operators.sequence import running_total, runs
 from loggerlake.schema import KEY
 
 # Moving-window lengths for intensity-duration analysis, in minutes.
@@ -99,23 +99,20 @@ def rolling_precipitation_max(archive: DataFrame, minutes: Sequence[int] = ROLLI
     return agg.select("station", "year", F.col("minutes").cast("int"), "max_total", F.col("_first.ts").alias("end_ts"))
 
 
-def _events(rows: DataFrame, max_gap_s: int, key: Sequence[str] = ("station",)) -> DataFrame:
-    prev = with_previous(rows, list(key), [])
-    new = F.col("prev_ts").isNull() | (F.unix_seconds("ts") - F.unix_seconds("prev_ts") > max_gap_s)
-    flagged = prev.withColumn("_new", new).drop("prev_ts", "next_ts")
-    return run_starts(flagged, list(key), F.col("_new")).drop("_new")
+def _apart(seconds: float) -> Callable[[Column, Column], Column]:
+    """Whether two readings lie more than ``seconds`` apart."""
+    return lambda before, row: F.unix_seconds(row["ts"]) - F.unix_seconds(before["ts"]) > int(seconds)
 
 
 def rain_events(archive: DataFrame, dry_hours: float = 6) -> DataFrame:
     """Rain events per gauge: wet readings split by at least ``dry_hours`` without rain."""
     wet = rain(archive).where(F.col("value") > 0).select("station", "ts", "value")
-    ev = _events(wet, int(dry_hours * 3600))
-    return ev.groupBy("station", F.col("run_start").alias("start_ts")).agg(
-        F.max("ts").alias("end_ts"),
-        F.sum("value").alias("total"),
-        F.max("value").alias("peak"),
-        F.count(F.lit(1)).alias("wet_readings"),
-    )
+    measures = {
+        "total": (F.sum("value"), F.sum("total")),
+        "peak": (F.max("value"), F.max("peak")),
+        "wet_readings": (F.count(F.lit(1)), F.sum("wet_readings")),
+    }
+    return runs(wet, ["station"], _apart(dry_hours * 3600), measures)
 
 
 def interflow_events(archive: DataFrame, max_gap_hours: float = 2) -> DataFrame:
@@ -126,10 +123,8 @@ def interflow_events(archive: DataFrame, max_gap_hours: float = 2) -> DataFrame:
         & F.col("value").isNotNull()
         & (F.col("value") > 0)
     ).select("station", "ts", "value")
-    ev = _events(wet, int(max_gap_hours * 3600))
-    return ev.groupBy("station", F.col("run_start").alias("start_ts")).agg(
-        F.max("ts").alias("end_ts"), F.max("value").alias("peak"), F.count(F.lit(1)).alias("readings")
-    )
+    measures = {"peak": (F.max("value"), F.max("peak")), "readings": (F.count(F.lit(1)), F.sum("readings"))}
+    return runs(wet, ["station"], _apart(max_gap_hours * 3600), measures)
 
 
 def rain_before_events(events: DataFrame, archive: DataFrame, catalog: DataFrame, hours: float = 24) -> DataFrame:
@@ -174,15 +169,14 @@ def flow_duration_curve(archive: DataFrame, percents: Sequence[int] = EXCEEDANCE
     The value reached or exceeded by p percent of readings is the one at
     position ceil(p/100 n) in descending order, i.e. ascending rank
     n - ceil(p/100 n) + 1. ``percentile_disc`` would need all values of a
-    station in one task; instead each distinct value gets its cumulative
-    count from a sort over (station, value) frequencies, which Spark spreads
-    by range, and the wanted ranks are looked up with a range condition.
+    station in one task; instead the frequencies of the distinct values are
+    added up over value ranges, and the wanted ranks are looked up among them.
     """
     wl = archive.where((F.col("source") == "pressure") & (F.col("parameter") == "wl") & F.col("value").isNotNull())
     freq = wl.groupBy("station", "value").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("station").orderBy(F.col("value").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = freq.withColumn("_hi", F.sum("c").over(w)).withColumn("_lo", F.col("_hi") - F.col("c") + 1)
-    n = freq.groupBy("station").agg(F.sum("c").alias("n"))
+    cum = running_total(freq, ["station"], [F.col("value").desc()], F.col("c"), "_hi")
+    cum = cum.withColumn("_lo", F.col("_hi") - F.col("c") + 1)
+    n = cum.groupBy("station").agg(F.sum("c").alias("n"))
     ps = n.select("station", "n", F.explode(F.array(*[F.lit(p) for p in percents])).alias("p"))
     ps = ps.withColumn("_pos", F.ceil(F.col("p") * F.col("n") / F.lit(100)).cast("bigint"))
     hit = ps.join(cum, "station").where((F.col("_pos") >= F.col("_lo")) & (F.col("_pos") <= F.col("_hi")))

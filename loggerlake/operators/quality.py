@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggerlake.functions.labels import clean_warning, join_labels, normalize_label
-from loggerlake.operators.sequence import run_starts, with_neighbours, with_previous
+from loggerlake.operators.sequence import running_total, runs, with_neighbours, with_previous
 from loggerlake.schema import KEY, NETWORK_SPAN, ORDER, SOURCE_PARAMETERS
 from loggerlake.session import ensure_rdd_checkpoint_dir
 
@@ -208,8 +208,8 @@ def flag_ranges(df: DataFrame, notes: DataFrame) -> DataFrame:
 def value_frequencies(observations: DataFrame) -> DataFrame:
     """Count of each distinct non-null value per series, ranked most frequent first."""
     counts = observations.where(F.col("value").isNotNull()).groupBy(*KEY, "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy(*KEY).orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = running_total(counts, KEY, [F.col("count").desc(), F.col("value").asc()], F.lit(1), "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def warning_summary(observations: DataFrame, archive: DataFrame, notes: DataFrame) -> DataFrame:
@@ -267,14 +267,10 @@ def replayed_rows(observations: DataFrame) -> DataFrame:
 def stuck_sensor_runs(archive: DataFrame, min_length: int = 12) -> DataFrame:
     """Runs of at least ``min_length`` equal consecutive readings (not precipitation zeros)."""
     rows = archive.where(F.col("value").isNotNull()).select(*KEY, "ts", "value")
-    prev = with_previous(rows, KEY, ["value"])
-    new = F.col("prev_ts").isNull() | (F.col("prev_value") != F.col("value"))
-    runs = run_starts(prev.select(*KEY, "ts", "value", new.alias("_new")), KEY, F.col("_new"))
-    agg = runs.groupBy(*KEY, F.col("run_start").alias("start_ts")).agg(
-        F.max("ts").alias("end_ts"), F.first("value").alias("value"), F.count(F.lit(1)).alias("length")
-    )
+    measures = {"value": (F.first("value"), F.first("value")), "length": (F.count(F.lit(1)), F.sum("length"))}
+    found = runs(rows, KEY, lambda before, row: before["value"] != row["value"], measures)
     zero_rain = (F.col("parameter") == "Precipitation") & (F.col("value") == 0)
-    return agg.where((F.col("length") >= min_length) & ~zero_rain)
+    return found.where((F.col("length") >= min_length) & ~zero_rain)
 
 
 def _threshold(thresholds: Mapping[str, float]) -> Column:

@@ -12,11 +12,13 @@ long the archive grows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loggerlake.session import ensure_rdd_checkpoint_dir
+
 _B = "_bucket"
 
 
@@ -84,21 +86,58 @@ def with_previous(
     return out.select(*df.columns, *cols)
 
 
-def run_starts(df: DataFrame, keys: Sequence[str], new_run: Column, ts: str = "ts", unit: str = "day") -> DataFrame:
-    """Label each row with ``run_start``: the ts of the latest row at or before it that starts a run.
+def runs(
+    df: DataFrame,
+    keys: Sequence[str],
+    breaks: Callable[[Column, Column], Column],
+    measures: Mapping[str, tuple[Column, Column]],
+    ts: str = "ts",
+) -> DataFrame:
+    """Runs of consecutive rows: ``keys``, ``start_ts``, ``end_ts`` and ``measures``.
+
+    ``breaks(before, row)`` tells whether a row starts a new run after the row
+    before it; both are structs of the columns. A measure is given as the
+    aggregate over a run's rows and the one that combines such aggregates of a
+    run's parts. ``ts`` must be non-null and unique per group.
 
-    ``new_run`` marks rows that begin a run (gap-and-islands). The carry across
-    buckets goes through one summary row per series and bucket.
+    Rows are shuffled once, to their series-day, and leave it as runs. Only a
+    day's first and last run can go on in another day, so only these meet per series.
     """
-    part = [*keys, _B]
-    w = Window.partitionBy(*part).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    base = (
-        df.withColumn(_B, F.date_trunc(unit, ts))
-        .withColumn("_start", F.when(new_run, F.col(ts)))
-        .withColumn("_in", F.max("_start").over(w))
+    row = F.struct(ts, *[c for c in df.columns if c not in (*keys, ts)])
+    day = [*keys, "_day"]
+    in_day = Window.partitionBy(*day).orderBy(ts)
+    parts = (
+        df.withColumns({"_day": F.to_date(ts), "_row": row})
+        .withColumn("_before", F.lag("_row").over(in_day))
+        .withColumn("_part", F.count_if(F.col("_before").isNull() | breaks(F.col("_before"), F.col("_row"))).over(in_day))
+        .groupBy(*day, "_part")
+        .agg(F.min("_row").alias("_first"), F.max("_row").alias("_last"), *[rows.alias(m) for m, (rows, _) in measures.items()])
+        .withColumn("_inner", (F.col("_part") > 1) & (F.col("_part") < F.max("_part").over(Window.partitionBy(*day))))
+        .withColumn("_alone", F.when(F.col("_inner"), F.col(f"_first.{ts}")))
     )
-    summary = base.groupBy(*part).agg(F.max("_start").alias("_last_start"))
-    wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*part, F.max("_last_start").over(wb).alias("_carry"))
-    out = base.join(carry, part, "left")
-    return out.select(*df.columns, F.coalesce("_in", "_carry").alias("run_start"))
+    across = Window.partitionBy(*keys, "_alone").orderBy(f"_first.{ts}")
+    goes_on = (F.lag("_day").over(across) < F.col("_day")) & ~breaks(F.lag("_last").over(across), F.col("_first"))
+    return (
+        parts.withColumn("_goes_on", F.coalesce(goes_on, F.lit(False)))
+        .withColumn("_run", F.count_if(~F.col("_goes_on")).over(across))
+        .groupBy(*keys, "_alone", "_run")
+        .agg(F.min(f"_first.{ts}").alias("start_ts"), F.max(f"_last.{ts}").alias("end_ts"), *[whole.alias(m) for m, (_, whole) in measures.items()])
+        .drop("_alone", "_run")
+    )
+
+
+def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over the rows of a group up to and including each row.
+
+    ``order`` must tell the rows of a group apart. Rows are sorted over all
+    tasks by range, so a group may span many tasks; each task adds up its own
+    rows, and one subtotal per task and group carries the sum over.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(*keys, *order).withColumn("_task", F.spark_partition_id()).checkpoint()
+    task = [*keys, "_task"]
+    carried = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranged.groupBy(*task).agg(F.sum(weight).alias("_subtotal"))
+    before = subtotals.select(*task, F.coalesce(F.sum("_subtotal").over(carried), F.lit(0)).alias("_before"))
+    own = F.sum(weight).over(Window.partitionBy(*task).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return ranged.withColumn("_own", own).join(before, task).select(*df.columns, (F.col("_own") + F.col("_before")).alias(name))

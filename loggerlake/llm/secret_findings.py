@@ -1,14 +1,17 @@
-"""Credentials in texts: a pattern proposes candidates, a random forest rejects false ones.
+"""Credentials in texts: patterns propose candidates, a random forest rejects false ones.
 
 The forest sees a candidate's length, how its characters follow each other, how
 much of it consists of words of the same text, whether it is part of a path or
-address, and what words stand before it. It is trained on labelled findings.
-Where none were reviewed by hand, candidates whose surroundings settle the
-matter serve as such: see ``label_by_context``.
+address, what words stand before it, and whether it has the form of a known
+kind of credential. It is trained on labelled findings. Where none were
+reviewed by hand, candidates whose surroundings settle the matter serve as
+such (see ``label_by_context``), together with generated examples of every
+form, so that a form which is rare in the texts is known all the same.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -34,15 +37,34 @@ FEATURES = (
     "assigned",
     "quoted",
     "credential_word",
+    "known_form",
 )
 #: Labelled findings that the forest is fitted on at most, of each kind.
 FINDINGS_PER_KIND = 5_000
 REPLACEMENT = "[secret]"
 
-#: Long runs of token characters with a digit, and values given to a name.
-_CANDIDATE = re.compile(r"""(?:(?<=[=:]["'])|(?<=[=:] ["']))[^\s"']{8,}|(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]{0,40}[0-9])[A-Za-z0-9_+/=.-]{16,}""")
-_BEFORE = re.compile(r"""([\w-]*)\s*([=:]?)\s*(["']?)$""")
-_CREDENTIAL = re.compile(r"(?i)token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|bearer|auth")
+#: Forms that only credentials have: passwords in URLs, values sent as a bearer's, private keys, and keys with their issuer's prefix.
+_KNOWN = re.compile(
+    r"""://[^\s:/@"']{0,80}:([^\s/"']{1,200})@"""
+    r"""|\b[Bb](?:earer|EARER)\s+(?=[A-Za-z_+/=.~-]{0,40}[0-9])([\w+/=.~-]{8,})"""
+    r"""|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----((?:(?!-----)[\s\S]){16,20000})"""
+    r"""|(?<![A-Za-z0-9])((?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[oprsu]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|xox[abeprs]-[\w-]{10,}"""
+    r"""|[rs]k_(?:live|test)_\w{16,}|sk-(?=[A-Za-z_-]{0,40}[0-9])[\w-]{20,}|AIza[\w-]{35}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}(?:\.[\w-]*)?)"""
+)
+#: What follows ``=`` or ``:``, in quotes or up to a space or the next name.
+_GIVEN = re.compile(
+    r"""[=:](?=>?[ \t]{0,4}(?:(?i:bearer|basic|token)[ \t]+)?(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'"""
+    r"""|(?!//|[A-Za-z_][\w.]*[(\[]|(?:self|this)\.|(?i:none|null|true|false)\b)"""
+    r"""((?:(?![&,;](?:[\w.-]{0,40}[=:]|\s|\Z)|[.,;)\]}>]{1,9}(?:\s|\Z))[^\s"'=:>]|(?<=[^\s=:>])[=:>]){4,200})))"""
+)
+#: Long runs of token characters with a digit.
+_LONG = re.compile(r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]{0,40}[0-9])[A-Za-z0-9_+/.-]{16,}={0,2}")
+_BEFORE = re.compile(r"""([\w.-]*)["']?\s*([=:]?)>?\s*(?:(?i:bearer|basic|token)\s+)?(["']?)$""")
+_CREDENTIAL = re.compile(
+    r"(?i)token|secret(?!ar)|passw|passphrase|pass(?![a-z])|pwd|(?:api|access|account|private|encryption|signing).?key|credential|bearer|auth(?!or(?!i[sz]))"
+)
+_ADDRESS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
+_LINE_END = re.compile(r"[ \t]*(?:[\r\n]|\Z)")
 _WORD = re.compile(r"[^\W\d_]{4,}")
 
 
@@ -50,30 +72,78 @@ def _character_kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
-def describe(text: str, start: int, end: int, words: set[str]) -> list[float]:
+def _is_proposed(text: str, start: int, end: int) -> bool:
+    """Whether a value given to a name may be a credential: by its name, or as a longer value that is quoted or has a digit."""
+    value = text[start:end]
+    name, sign, quote = _BEFORE.search(text[max(0, start - 40) : start]).groups()
+    has_digit = any(c.isdigit() for c in value)
+    if _CREDENTIAL.search(name):
+        prose = sign == ":" and not quote and value.isalpha()
+        return not prose or bool(_LINE_END.match(text, end))
+    return len(value) >= 8 and not any(c.isspace() for c in value) and (bool(quote) or has_digit)
+
+
+def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
+    """Start, end and whether the form is a known one, of all candidates in order; none overlap."""
+    spans = [(*m.span(m.lastindex), True) for m in _KNOWN.finditer(text)]
+    given = (m.span(m.lastindex) for m in _GIVEN.finditer(text))
+    spans += [(a, b, False) for a, b in given if _is_proposed(text, a, b)]
+    spans += [(*m.span(), False) for m in _LONG.finditer(text)]
+    if len(spans) < 2:
+        return spans
+    taken, kept = bytearray(len(text)), []
+    for a, b, known in spans:
+        if taken.find(1, a, b) < 0:
+            taken[a:b] = b"\x01" * (b - a)
+            kept.append((a, b, known))
+    return sorted(kept)
+
+
+def _is_in_path(text: str, start: int, end: int, assigned: bool, credential: bool) -> bool:
+    """Whether ``text[start:end]`` is a path, or part of a URL or mail address; a credential's value may have slashes inside."""
+    value = text[start:end]
+    slashes = value.count("/")
+    in_url = "://" in value or (not assigned and "://" in re.split(r"\s", text[max(0, start - 40) : start])[-1])
+    is_path = value.startswith(("/", "./", "../", "~/")) or (slashes > 1 and len(value) < 16 * slashes and not (assigned and credential))
+    return in_url or is_path or bool(_ADDRESS.fullmatch(value)) or "@" in (text[start - 1 : start], text[end : end + 1])
+
+
+def describe(text: str, start: int, end: int, words: set[str], known: bool = False) -> list[float]:
     """The ``FEATURES`` of the candidate ``text[start:end]``; ``words`` are those of the text elsewhere."""
     value, before = text[start:end], text[max(0, start - 40) : start]
     n = len(value)
     kinds = [_character_kind(c) for c in value]
     counts = np.unique(list(value), return_counts=True)[1] / n
     name, sign, quote = _BEFORE.search(before).groups()
+    credential = bool(_CREDENTIAL.search(name or before[-20:]))
     parts = [w for w in _WORD.findall(value) if w.lower() in words]
     return [
         float(min(n, 200)),
-        kinds.count(0) / n,
+        kinds.count(0) / max(1, n - kinds.count(3)),
         kinds.count(2) / n,
         float(all(c in "0123456789abcdefABCDEF" for c in value)),
         sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
         len(counts) / n,
         float(-(counts * np.log2(counts)).sum()),
         sum(map(len, parts)) / n,
-        float("://" in before[-12:] or value.count("/") > 1 or "@" in value or text[end : end + 1] == "@"),
+        float(not known and _is_in_path(text, start, end, bool(sign), credential)),
         float(bool(sign)),
         float(bool(quote)),
-        float(bool(_CREDENTIAL.search(name or before[-20:]))),
+        float(credential),
+        float(known),
     ]
 
 
+def described_candidates(text: str) -> list[tuple[int, int, list[float]]]:
+    """Start, end and ``FEATURES`` of every candidate in a text."""
+    spans = candidate_spans(text)
+    if not spans:
+        return []
+    outside = "".join(text[a:b] for a, b in zip([0, *(e for _, e, _ in spans)], [*(s for s, _, _ in spans), len(text)], strict=True))
+    words = {w.lower() for w in _WORD.findall(outside)}
+    return [(a, b, describe(text, a, b, words, known)) for a, b, known in spans]
+
+
 def candidates(texts: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``end`` (characters from 0) and ``features`` of every candidate in every whole text."""
 
@@ -81,11 +151,7 @@ def candidates(texts: DataFrame) -> DataFrame:
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                spans = [m.span() for m in _CANDIDATE.finditer(text or "")]
-                if spans:
-                    outside = "".join(text[a:b] for a, b in zip([0, *(e for _, e in spans)], [*(s for s, _ in spans), len(text)], strict=True))
-                    words = {w.lower() for w in _WORD.findall(outside)}
-                    rows.extend((doc_id, a, b, describe(text, a, b, words)) for a, b in spans)
+                rows.extend((doc_id, *found) for found in described_candidates(text or ""))
             columns = list(zip(*rows, strict=True)) or [[], [], [], []]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "end", "features"])
@@ -97,29 +163,71 @@ def candidates(texts: DataFrame) -> DataFrame:
 def label_by_context(found: DataFrame) -> DataFrame:
     """``features`` and ``label`` of candidates that their surroundings settle.
 
-    A quoted value given to a name such as ``token`` or ``password`` that isn't
-    made of words is a secret (1). A bare number, a part of a path or address,
-    and a value that consists of the text's words are none (0).
+    A value of a known form is a secret (1), and so is one given to a name such
+    as ``token`` or ``password`` that isn't made of words. A bare number, a part
+    of a path or address, and a value that consists of the text's words are
+    none (0). All others stay open, as they may be either.
     """
     feature = {name: F.element_at("features", i + 1) for i, name in enumerate(FEATURES)}
     wordy = feature["in_words"] > 0.5
-    named = (feature["assigned"] == 1) & (feature["credential_word"] == 1) & (feature["quoted"] == 1)
-    label = F.when(wordy | (feature["in_path"] == 1), 0.0).when(named, 1.0).when((feature["digits"] == 1) | (feature["assigned"] == 0), 0.0)
+    named = (feature["assigned"] == 1) & (feature["credential_word"] == 1)
+    plain = wordy | (feature["in_path"] == 1)
+    label = F.when(feature["known_form"] == 1, 1.0).when(plain, 0.0).when(named, 1.0).when(feature["digits"] == 1, 0.0)
     return found.select("features", label.alias("label")).where("label IS NOT NULL")
 
 
-def fit_forest(labelled: DataFrame, findings_per_kind: int = FINDINGS_PER_KIND) -> RandomForestClassificationModel | float:
+#: Surroundings of generated examples. ``@`` is the value; the first letter says what it is made of, see ``example_findings``.
+_SECRET_FORMS = (
+    *("h API_KEY=@", "m access_token: @", "p password: @", "p DB_PASSWORD=@", "p the pwd=@ was set", 'p "password": "@"', "h token = '@'", 'm secret: "@"'),
+    *("m Authorization: Bearer @", "h sent with Bearer @ again", "m Authorization: Basic @", "p postgres://app:@@db/main", "p see https://me:@@host.org/a"),
+    *("u the key AKIA@ is used", "m ghp_@", "m with sk-@ as key", "m http://host.org/list?api_key=@&page=2"),
+)
+_OTHER_FORMS = (
+    *("d number @ of", "d id: @", "h commit @ was", "h sha256:@", "h checksum = @", "i request id=@", "i @ is its id", "d at /usr/share/lib@/data/file"),
+    *("d https://host.org/news/@/page", "w version = @", "w the file @ holds", "w name: @", 'w class="@"', "p user: @", "p host=@"),
+    *('p title: "@"', "d write to someone@@mail5.example.com"),
+)
+_LETTERS, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+
+
+def example_findings(of_each: int = 30) -> list[tuple[list[float], float]]:
+    """``features`` and ``label`` of generated values in every surrounding; always the same ones."""
+    rng = random.Random(23)
+    draw = lambda characters, n: "".join(rng.choices(characters, k=n))
+    make = {
+        "h": lambda: draw(_DIGITS + "abcdef", rng.choice((32, 40, 64))),
+        "m": lambda: draw(_LETTERS + _LETTERS.upper() + _DIGITS, rng.randrange(36, 60)),
+        "p": lambda: draw(_LETTERS, rng.randrange(2, 7)).title() + draw(_DIGITS + "!$_", rng.randrange(1, 4)) + draw(_LETTERS + _DIGITS, rng.randrange(3, 8)),
+        "u": lambda: draw(_LETTERS.upper() + _DIGITS, 16),
+        "d": lambda: draw(_DIGITS, rng.randrange(8, 20)),
+        "i": lambda: "-".join(draw(_DIGITS + "abcdef", n) for n in (8, 4, 4, 4, 12)),
+        "w": lambda: "".join(draw(_LETTERS, rng.randrange(3, 8)) + rng.choice("_-.") for _ in range(3)) + draw(_DIGITS, 2),
+    }
+    examples = []
+    for forms, label in ((_SECRET_FORMS, 1.0), (_OTHER_FORMS, 0.0)):
+        for form in forms * of_each:
+            text = form[2:].replace("@", make[form[0]](), 1)
+            examples.extend((features, label) for _, _, features in described_candidates(text))
+    return examples
+
+
+def fit_forest(
+    labelled: DataFrame, findings_per_kind: int = FINDINGS_PER_KIND, examples: DataFrame | None = None
+) -> RandomForestClassificationModel | float:
     """Train on ``features`` and ``label`` (0 or 1) of labelled findings.
 
     Of either kind at most about ``findings_per_kind`` are used, chosen by a
-    hash of their features. If only one kind occurs, its label is the answer
-    for every candidate; without any finding that is 0.
+    hash of their features, and all ``examples``, which are of both kinds. If
+    there are none and only one kind occurs, its label is the answer for every
+    candidate; without any finding that is 0.
     """
     sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if len(sizes) < 2:
+    if len(sizes) < 2 and examples is None:
         return float(next(iter(sizes), 0.0))
-    share = F.when(F.col("label") == 1, findings_per_kind / sizes[1.0]).otherwise(findings_per_kind / sizes[0.0])
+    share = F.when(F.col("label") == 1, findings_per_kind / sizes.get(1.0, 1)).otherwise(findings_per_kind / sizes.get(0.0, 1))
     sample = labelled.where(F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < share * 1_000_000)
+    if examples is not None:
+        sample = sample.unionByName(examples)
     forest = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=20, maxDepth=6, seed=11)
     return forest.fit(sample.select(array_to_vector("features").alias("vector"), "label").coalesce(4))
 
@@ -139,11 +247,14 @@ def secret_findings(texts: DataFrame, labelled: DataFrame | None = None) -> Data
     """Every candidate of every text with its verdict: see ``judge_candidates``.
 
     ``labelled`` holds reviewed findings (``features``, ``label``); without
-    them, candidates are labelled by context. Null and empty texts have no
+    them, candidates are labelled by context and examples added. Null and empty texts have no
     candidates. Only ``doc_id`` and ``text`` are read; repeated rows stay.
     """
     found = candidates(texts).checkpoint()
-    return judge_candidates(found, fit_forest(label_by_context(found) if labelled is None else labelled))
+    if labelled is not None:
+        return judge_candidates(found, fit_forest(labelled))
+    examples = texts.sparkSession.createDataFrame(example_findings(), "features array<double>, label double")
+    return judge_candidates(found, fit_forest(label_by_context(found), examples=examples))
 
 
 def without_secrets(texts: DataFrame) -> DataFrame:

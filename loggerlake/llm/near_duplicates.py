@@ -33,13 +33,16 @@ _CHUNK = 4096
 def least_overlap(size: int, similarity: float = SIMILARITY_PERCENT / 100) -> int:
     """Retained values that two similar texts share at least.
 
-    Sketches that hold whole sets share at least ``similarity`` of them. For
+    Sketches that hold whole sets share at least ``similarity`` of them. If only
+    the other text's sketch is cut, at most ``size * (1 / similarity - 1)`` of
+    its values are missing from this text, and all others are shared. For
     longer texts the shared number is binomial around that; this bound lies
     more than five standard deviations below, a chance under one in 100,000
     for a pair right at the similarity, and far less for closer ones.
     """
     if size < SKETCH_SIZE:
-        return max(1, math.ceil(similarity * size))
+        foreign = math.floor(size * (1 / similarity - 1) + 1e-9)
+        return max(1, min(math.ceil(similarity * size), SKETCH_SIZE - foreign))
     return max(1, math.floor(similarity * size - 5.1 * math.sqrt(size * similarity * (1 - similarity))))
 
 

@@ -29,7 +29,7 @@ def brute_force(texts):
 
 
 def made_up_texts():
-    """Random words; a group of edited copies with chains of small steps, texts sharing a passage, and odd ones."""
+    """Random words; edited copies with chains of small steps, texts sharing a passage, short texts with longer copies, and odd ones."""
     rng = random.Random(5)
     word = lambda: f"w{rng.randrange(5000)}"
     texts, passage = [], [word() for _ in range(60)]
@@ -43,6 +43,9 @@ def made_up_texts():
         base[rng.randrange(150)] = word()
         texts.append(" ".join(base))
     texts += [" ".join([word() for _ in range(rng.randrange(80))] + passage) for _ in range(20)]
+    for n in [34, 35] * 40:  # 30 or 31 shingles, and 40 or 41 with the words added
+        short = [word() for _ in range(n)]
+        texts += [" ".join(short), " ".join(short + [word() for _ in range(10)])]
     texts += [None, None, "", " \n\t ", "one", "ONE", "one two three", "One  Two\nThree", "é É", "É É", "a b c d e", "a b c d e f"]
     rng.shuffle(texts)
     return dict(enumerate(texts))

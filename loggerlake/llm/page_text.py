@@ -39,13 +39,19 @@ _BLOCKS = {
 }
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _NAMED = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Words in an element's class, id or role that mark it as something other than the article.
+#: Names in an element's class, id or role that mark it as something other than the article.
 _ASIDE_NAMES = set(
     "ad ads adv advert advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices alert popup modal overlay "
     "menu nav navbar navigation breadcrumb breadcrumbs sidebar complementary footer contentinfo header masthead search login signup subscribe newsletter "
     "comment comments disqus respond replies related recommended share sharing social widget pagination pager toolbar".split()
 )
+#: Words that may stand around these in a longer name, as in ``site-footer`` or ``comment-list``.
+_AROUND = set("site page post entry top list box bar links buttons area section container wrapper block".split())
 _ARTICLE_NAMES = {"main", "articlebody"}
+#: Elements whose names say nothing against the text inside.
+_NEVER_ASIDE = {"html", "body", "main", "article"}
+#: Wrappers with these names hold articles other than the page's own.
+_OTHER_ARTICLES = set("ad ads advert advertisement sponsored promo comment comments disqus respond replies related recommended".split())
 
 
 class Block(NamedTuple):
@@ -56,18 +62,32 @@ class Block(NamedTuple):
     aside: bool
 
 
+def _aside_names(names: list[str]) -> set[str]:
+    """The marking words of those names that consist of nothing else but words that may stand around them."""
+    found = set()
+    for name in names:
+        parts = set(re.split(r"[^a-z]+", name)) - {""}
+        if parts <= _ASIDE_NAMES | _AROUND:
+            found |= parts & _ASIDE_NAMES
+    return found
+
+
 def page_blocks(html: str) -> list[Block]:
-    """Blocks of visible text in page order, with references decoded and white space made single."""
+    """Blocks of visible text in page order, with references decoded and white space made single.
+
+    An article declared inside a marked wrapper counts as if it stood outside,
+    unless the wrapper holds other articles, such as comments or related ones.
+    """
     blocks: list[Block] = []
     pending: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []
-    article = aside = 0
+    opened: list[tuple[str, tuple[bool, bool, bool]]] = []
+    article = aside = others = False
     at = 0
 
     def close_block() -> None:
         if pending:
             if text := " ".join(unescape("".join(pending)).split()):
-                blocks.append(Block(text, article > 0, aside > 0))
+                blocks.append(Block(text, article, aside))
             pending.clear()
 
     while at < len(html):
@@ -84,10 +104,9 @@ def page_blocks(html: str) -> list[Block]:
         if found[1]:
             if name in _BLOCKS:
                 close_block()
-            depth = next((n for n, (own, _, _) in enumerate(reversed(opened)) if own == name), None)
+            depth = next((n for n, (own, _) in enumerate(reversed(opened)) if own == name), None)
             if depth is not None:
-                for _, was_article, was_aside in opened[len(opened) - 1 - depth :]:
-                    article, aside = article - was_article, aside - was_aside
+                article, aside, others = opened[len(opened) - 1 - depth][1]
                 del opened[len(opened) - 1 - depth :]
             continue
         if name in _RAW:
@@ -99,11 +118,15 @@ def page_blocks(html: str) -> list[Block]:
             close_block()
         if name in _EMPTY or not (name in _BLOCKS or name in _ASIDE):
             continue
-        names = {w for kind, *value in _NAMED.findall(found[3]) for w in re.split(r"[^a-z]+", "".join(value).lower())} if "=" in found[3] else set()
-        is_aside = name in _ASIDE or bool(names & _ASIDE_NAMES)
-        is_article = not is_aside and (name in ("article", "main") or bool(names & _ARTICLE_NAMES))
-        opened.append((name, is_article, is_aside))
-        article, aside = article + is_article, aside + is_aside
+        names = [w for _, *value in _NAMED.findall(found[3]) for w in "".join(value).lower().split()] if "=" in found[3] else []
+        marks = set() if name in _NEVER_ASIDE else _aside_names(names)
+        opened.append((name, (article, aside, others)))
+        if name in _ASIDE or marks:
+            aside, others = True, others or name in ("nav", "aside", "footer") or bool(marks & _OTHER_ARTICLES)
+        elif name in ("article", "main") or "articlebody" in names:
+            article, aside = True, aside and others
+        elif any(w in _ARTICLE_NAMES for n in names for w in re.split(r"[^a-z]+", n)):
+            article = True
     close_block()
     return blocks
 

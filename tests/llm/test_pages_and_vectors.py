@@ -64,6 +64,17 @@ def test_unclosed_elements_end_with_their_parent():
     assert texts == ["text"]
 
 
+def test_names_of_layouts_do_not_hide_an_article():
+    shown = lambda html: [b.text for b in page_blocks(html) if not b.aside]
+    assert shown('<body class="single no-sidebar"><p>text</p></body>') == ["text"]
+    assert shown('<body class="search"><p>text</p></body>') == ["text"]
+    assert shown('<div class="elementor-widget-wrap"><p>text</p></div>') == ["text"]
+    assert shown('<article class="post comments-open"><p>text</p></article>') == ["text"]
+    assert shown('<div class="widget"><article><p>text</p><p class="share">no</p></article><p>no</p></div>') == ["text"]
+    assert shown('<article>text</article><div id="comments"><article class="comment">no</article></div><div class="site-footer">no</div>') == ["text"]
+    assert shown("<div id=ad-3>no</div><div id=cookie-banner>no</div><p>text</p>") == ["text"]
+
+
 def test_recall_against_brute_force(spark, root):
     table = spark.read.parquet(f"{root}/embeddings.parquet").toPandas()
     ids, x = table["vec_id"].to_numpy(), np.stack(table["embedding"]).astype(float)

@@ -2,7 +2,9 @@
 
 A page is read as blocks of text. Blocks in menus, footers, adverts, forms and
 the like are marked as such by their elements. If a page declares its article,
-the article's unmarked blocks are its text. On other pages every unmarked block
+the article's unmarked blocks are its text, except for notices: short blocks
+that recur as a whole on many pages of the host with other content. Longer
+passages may be quoted and stay. On other pages every unmarked block
 may be text or boilerplate without a mark, and the host's suffix array decides:
 the word streams of its pages are taken together, and a run of words that also
 occurs on pages with other content is boilerplate. Only runs of ``RUN_WORDS``
@@ -24,9 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loggerlake.llm.url_templates import url_host
+from loggerlake.llm.word_runs import sent_if_small
 
 #: Words of a repeated run at least.
 RUN_WORDS = 8
+#: Words of a notice inside declared articles at most, and differing pages of a host that it stands on at least.
+NOTICE_WORDS = 40
+NOTICE_PAGES = 5
 
 _ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.S)
@@ -132,9 +138,9 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page: the declared article's text, or else its unmarked blocks; and hashes of the word runs outside an article."""
+    """Per page: the declared article's text, or else its unmarked blocks; and hashes of the word runs outside an article and of the short blocks in it."""
     for batch in batches:
-        texts, loose, runs, contents = [], [], [], []
+        texts, loose, runs, contents, short = [], [], [], [], []
         for html in batch.column("html").to_pylist():
             blocks = page_blocks(html or "")
             main = [b.text for b in blocks if b.article and not b.aside]
@@ -143,6 +149,7 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append("\n".join(main))
             loose.append(free)
             runs.append([_run_hash(words[i : i + RUN_WORDS]) for i in range(len(words) - RUN_WORDS + 1)])
+            short.append([(_run_hash(own), n) for n, own in enumerate(map(str.split, main)) if RUN_WORDS <= len(own) <= NOTICE_WORDS])
             contents.append(xxhash.xxh64_intdigest(max(main or free, key=len, default="")) >> 1)
         yield pa.RecordBatch.from_arrays(
             [
@@ -151,8 +158,9 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(loose, pa.list_(pa.string())),
                 pa.array(runs, pa.list_(pa.int64())),
                 pa.array(contents, pa.int64()),
+                pa.array(short, pa.list_(pa.struct([("run", pa.int64()), ("at", pa.int32())]))),
             ],
-            ["page_id", "url", "host", "text", "loose", "runs", "content"],
+            ["page_id", "url", "host", "text", "loose", "runs", "content", "short"],
         )
 
 
@@ -184,6 +192,17 @@ def _strip_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
+def _without_notices(declared: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, ``text`` of pages with a declared article, without the notices that their host repeats inside articles."""
+    blocks = declared.select("host", "content", F.inline("short")).select("host", "run", "content")
+    repeated = blocks.distinct().groupBy("host", "run").count().where(F.col("count") >= NOTICE_PAGES)
+    notices = repeated.groupBy("host").agg(F.collect_set("run").alias("notices")).checkpoint()
+    dropped = F.filter("short", lambda block: F.array_contains("notices", block["run"]))["at"]
+    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains(dropped, at))
+    text = F.when(F.size(dropped) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
+    return declared.join(sent_if_small(notices), "host", "left").select("page_id", "url", text.alias("text"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` of every page.
 
@@ -199,7 +218,8 @@ def main_text(pages: DataFrame) -> DataFrame:
         "page_id", F.col("url").cast("string").alias("url"), url_host(F.coalesce("url", F.lit(""))).alias("host"), F.col("html").cast("string").alias("html")
     )
     key = f"page_id {dict(pages.dtypes)['page_id']}, url string"
-    read = rows.mapInArrow(_read_pages, f"{key}, host string, text string, loose array<string>, runs array<bigint>, content bigint").checkpoint()
+    found = "loose array<string>, runs array<bigint>, content bigint, short array<struct<run: bigint, at: int>>"
+    read = rows.mapInArrow(_read_pages, f"{key}, host string, text string, {found}").checkpoint()
     undeclared = read.where(F.size("loose") > 0)
     runs = read.select("host", "content", F.explode("runs").alias("run"))
     repeated = runs.groupBy("host", "run").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
@@ -210,5 +230,5 @@ def main_text(pages: DataFrame) -> DataFrame:
         .agg(F.collect_set("run").alias("repeated"))
     )
     judged = undeclared.select("page_id", "url", "loose").join(on_page, "page_id", "left").mapInArrow(_strip_repeated, f"{key}, text string")
-    declared = read.where(F.size("loose") == 0).select("page_id", "url", "text")
+    declared = _without_notices(read.where(F.size("loose") == 0))
     return declared.unionByName(judged).withColumn("n_chars", F.length("text").cast("bigint"))

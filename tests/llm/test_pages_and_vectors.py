@@ -59,6 +59,16 @@ def test_unmarked_runs_repeated_on_a_host_go(spark):
     assert got[9] == f"{notice}\nalone" and got[10] == own[0]
 
 
+def test_notices_repeated_inside_declared_articles_go(spark):
+    notice = "read more stories like this one in our weekly letter"
+    quoted = " ".join(f"q{i}" for i in range(60))
+    own = [" ".join(f"p{n}w{i}" for i in range(70)) for n in range(6)]
+    pages = [(n, f"http://h.com/{n}", f"<article><p>{text}</p><p>{notice}</p><p>{quoted}</p></article>") for n, text in enumerate(own)]
+    pages += [(9, "http://other.com/", f"<article><p>{notice}</p></article>")]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert [got[n] for n in range(6)] == [f"{text}\n{quoted}" for text in own] and got[9] == notice
+
+
 def test_unclosed_elements_end_with_their_parent():
     texts = [b.text for b in page_blocks("<div><aside>ad</div><p>text") if not b.aside]
     assert texts == ["text"]

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 
 from loggerlake.llm import (
     decontamination,
+    infilling,
     language,
     license_notices,
     near_duplicates,
     page_text,
     secret_findings,
+    signature_trees,
     subword,
     text_quality,
     url_templates,
     vector_search,
+    whitening,
 )
 from loggerlake.sources.tables import read_table
 
@@ -91,3 +94,18 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Every candidate for a secret in every document, and whether it is one."""
     return secret_findings.secret_findings(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def document_ngram_components(spark: SparkSession, root: str) -> DataFrame:
+    """Component of every document among those with nearly equal word trigrams."""
+    return signature_trees.ngram_components(read_table(spark, root, "documents"))
+
+
+def document_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for gap filling, with digests of the result and of the text restored from it."""
+    return infilling.infilling_digests(infilling.infilling_texts(read_table(spark, root, "documents")))

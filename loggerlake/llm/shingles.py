@@ -1,9 +1,9 @@
 """Hashed word shingles of whole texts, computed over Arrow batches.
 
 Words are runs of bytes other than ASCII white space, with A-Z lower-cased.
-A text's set holds one 64-bit hash for each distinct run of five words; a text
-of fewer words has its whole word sequence as the only element, and a text
-without words has an empty set.
+A text's set holds one 64-bit hash for each distinct run of words, five unless
+said otherwise; a text of fewer words has its whole word sequence as the only
+element, and a text without words has an empty set.
 """
 
 from __future__ import annotations
@@ -63,18 +63,18 @@ def word_hashes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     return scramble((sums[ends] - sums[begins]) * down[begins]), np.searchsorted(begins, offsets)
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct shingle hashes (uint64) of each text in turn."""
+def shingle_sets(column: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    """The sorted distinct hashes (uint64) of runs of ``length`` words, five at most, of each text in turn."""
     for block in text_blocks(column):
         words, first_word = word_hashes(block)
-        n = max(0, len(words) - SHINGLE_WORDS + 1)
+        n = max(0, len(words) - length + 1)
         runs = np.zeros(n, np.uint64)
-        for k, place in enumerate(_PLACES):
+        for k, place in enumerate(_PLACES[:length]):
             runs += words[k : k + n] * place
         runs = scramble(runs)
         for a, b in zip(first_word[:-1], first_word[1:], strict=True):
-            if b - a >= SHINGLE_WORDS:
-                yield np.unique(runs[a : b - SHINGLE_WORDS + 1])
+            if b - a >= length:
+                yield np.unique(runs[a : b - length + 1])
             elif b > a:
                 yield scramble(np.sum(words[a:b] * _PLACES[: b - a], keepdims=True) + np.uint64(b - a))
             else:

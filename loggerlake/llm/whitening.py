@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loggerlake.session import new_job_folder
@@ -58,10 +58,19 @@ def _matrices(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[np
             yield values.to_numpy(zero_copy_only=False).reshape(-1, dimensions)
 
 
-def _centres(distinct: DataFrame, dimensions: int) -> tuple[int, list[int]]:
-    places = distinct.select([F.get("x", F.lit(d)).cast("decimal(19,0)").alias(f"x{d}") for d in range(dimensions)])
-    found = places.agg(F.count(F.lit(1)), *[F.sum(c) for c in places.columns]).first()
-    return found[0], [int(s or 0) for s in found[1:]]
+def _sums(distinct: DataFrame, dimensions: int) -> tuple[int, list[int]]:
+    """Number of vectors and the exact sum of each dimension."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x in _matrices(batches, dimensions):
+            # two halves of each value, so that no sum exceeds 64 bits
+            halves = [(x >> 32).sum(axis=0), (x & 0xFFFFFFFF).sum(axis=0)]
+            arrays = [pa.array(np.arange(dimensions)), *map(pa.array, halves), pa.array(np.full(dimensions, len(x)))]
+            yield pa.RecordBatch.from_arrays(arrays, ["i", "high", "low", "n"])
+
+    parts = distinct.select("x").mapInArrow(add_up, "i bigint, high bigint, low bigint, n bigint")
+    added = parts.groupBy("i").agg(*[F.sum(c).alias(c) for c in ("high", "low", "n")]).orderBy("i").collect()
+    return (added[0]["n"] if added else 0), [(r["high"] << 32) + r["low"] for r in added]
 
 
 def squared_sums(distinct: DataFrame, centre: list[int]) -> dict[tuple[int, int], int]:
@@ -108,7 +117,7 @@ def covariance_matrix(n: int, sums: list[int], centre: list[int], squares: dict[
 
 def fit_whitening(distinct: DataFrame, dimensions: int, components: int) -> Whitening:
     """Fit on the vectors ``x`` of ``distinct``, which must be cheap to read twice."""
-    n, sums = _centres(distinct, dimensions)
+    n, sums = _sums(distinct, dimensions)
     if n == 0:
         return Whitening(0, sums, np.zeros((0, dimensions)), np.zeros(0), 0.0)
     centre = [s // n for s in sums]
@@ -119,8 +128,18 @@ def fit_whitening(distinct: DataFrame, dimensions: int, components: int) -> Whit
     return Whitening(n, sums, directions.T[order], values[order], float(np.trace(covariances)))
 
 
+def deviations(x: np.ndarray, n: int, sums: list[int]) -> list[int | None]:
+    """For each vector the sum of the squares of ``n * x - sums``, exact; None if it exceeds 64 bits."""
+    size = np.abs(x.astype(np.float64) * n - np.array(sums, np.float64)).max(initial=0)
+    if size * size * len(sums) < 2**62:
+        gaps = n * x - np.array(sums, np.int64)
+        return (gaps * gaps).sum(axis=1).tolist()
+    gaps = n * x.astype(object) - np.array(sums, object)
+    return [total if total < 2**63 else None for total in (gaps * gaps).sum(axis=1)]
+
+
 def _project(rows: DataFrame, fitted: Whitening) -> DataFrame:
-    """``vec_id`` and ``parts`` array<double>, the whitened components, beside ``x``."""
+    """``vec_id``, ``deviation`` and ``parts`` array<double>, the whitened components."""
     mean = np.array([float(Fraction(s, fitted.n)) for s in fitted.sums])
     turned = fitted.components / np.sqrt(fitted.eigenvalues)[:, None]
 
@@ -129,12 +148,12 @@ def _project(rows: DataFrame, fitted: Whitening) -> DataFrame:
             for start in range(0, len(batch), _BLOCK_ROWS):
                 part = batch.slice(start, _BLOCK_ROWS)
                 x = part.column("x").flatten().to_numpy(zero_copy_only=False).reshape(-1, len(mean))
-                parts = (x - mean) @ turned.T
                 ends = np.arange(len(part) + 1, dtype=np.int32) * len(turned)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(parts.ravel()))
-                yield pa.RecordBatch.from_arrays([part.column("vec_id"), part.column("x"), lists], ["vec_id", "x", "parts"])
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(((x - mean) @ turned.T).ravel()))
+                far = pa.array(deviations(x, fitted.n, fitted.sums), pa.int64())
+                yield pa.RecordBatch.from_arrays([part.column("vec_id"), far, lists], ["vec_id", "deviation", "parts"])
 
-    return rows.mapInArrow(project, "vec_id bigint, x array<bigint>, parts array<double>")
+    return rows.mapInArrow(project, "vec_id bigint, deviation bigint, parts array<double>")
 
 
 def _identity_error(distinct: DataFrame, fitted: Whitening) -> float:
@@ -146,18 +165,11 @@ def _identity_error(distinct: DataFrame, fitted: Whitening) -> float:
     return max(abs(value - (i == j)) for value, (i, j) in zip(found, pairs, strict=True))
 
 
-def _deviation(fitted: Whitening) -> Column:
-    """Sum of the squares of ``n * x - sums``, exact; null if it exceeds a bigint."""
-    sums = F.array(*[F.lit(s if abs(s) < 2**63 else None).cast("bigint") for s in fitted.sums])
-    gaps = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fitted.n).cast("bigint")), s))
-    return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
-
-
 def whiten(vectors: DataFrame, components: int = 4, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """One row per vector and component: its whitened value and how well the fit holds.
 
     Columns: ``vec_id``, ``component`` (from 1, by falling eigenvalue), ``n``
-    (vectors fitted on), ``deviation``, ``whitened``, ``explained`` (share of
+    (vectors fitted on), ``deviation`` (see ``deviations``), ``whitened``, ``explained`` (share of
     the total variance) and ``identity_error``. Equal vectors count once in the
     fit, but each row gets its result, repeated rows too. Null, empty and
     non-finite vectors are left out. If lengths differ, only vectors of the most
@@ -180,7 +192,7 @@ def whiten(vectors: DataFrame, components: int = 4, id_column: str = "vec_id", v
     error = _identity_error(distinct, fitted)
     explained = F.array(*[F.lit(float(e / fitted.trace)) for e in fitted.eigenvalues])
     found = _project(rows.where(F.size("x") == dimensions), fitted)
-    return found.select("vec_id", _deviation(fitted).alias("deviation"), F.posexplode("parts").alias("place", "whitened")).select(
+    return found.select("vec_id", "deviation", F.posexplode("parts").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(fitted.n).cast("bigint").alias("n"),

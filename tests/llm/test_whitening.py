@@ -43,9 +43,13 @@ def test_components_equal_direct_computation(spark):
 def test_far_values_stay_exact(spark):
     rows = spark.createDataFrame([(1, [1e9, 0.0]), (2, [-1e9, 1.0]), (3, [3e9, 5.0]), (4, [1e17, 7.0])], "vec_id bigint, embedding array<double>")
     found = {(r["vec_id"], r["component"]): r for r in whiten(rows.where("vec_id < 4")).collect()}
-    assert {r["deviation"] for r in found.values()} == {None}  # beyond 64 bits
+    whole = [(256 * 10**9, 0), (-256 * 10**9, 256), (3 * 256 * 10**9, 5 * 256)]
+    sums = [sum(column) for column in zip(*whole)]
+    for k, x in enumerate(whole, 1):
+        exact = sum((3 * a - s) ** 2 for a, s in zip(x, sums))
+        assert found[k, 1]["deviation"] == (exact if exact < 2**63 else None)
     assert abs(sum(found[k, 1]["whitened"] ** 2 for k in (1, 2, 3)) / 3 - 1) < 1e-9
-    assert whiten(rows).count() == 8
+    assert whiten(rows).count() == 4  # beside such a far vector the second direction is no more than rounding
 
 
 def test_tables_without_variance_give_no_rows(spark):

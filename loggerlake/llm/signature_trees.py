@@ -7,7 +7,7 @@ common bounds how many n-grams any two of their texts can share, and pairs of
 nodes that can't share enough are left out with everything below them. Pairs
 of texts that remain are decided on their whole sets.
 
-Texts meet in a tree only if they share one of their rarest n-grams. Of two
+Texts meet in a tree only if they share some of their rarest n-grams. Of two
 similar sets, each has so few n-grams of its own that the rarest ones of both
 can't all be among them, so no pair is lost.
 """
@@ -31,6 +31,9 @@ NGRAM_WORDS = 3
 SIMILARITY_PERCENT = 90
 #: Counters of how common n-grams are; each stands for all n-grams with the same last bits.
 COUNTERS = 1 << 18
+#: Two similar texts must share so many of their rare n-grams, and one more for every ``SHARED_STEP`` that they share in all.
+SHARED_RARE = 8
+SHARED_STEP = 20
 #: N-grams of all texts in one part of a large group.
 PART_NGRAMS = 400_000
 SIGNATURE_BITS = 4096
@@ -164,12 +167,23 @@ def _ngram_frequencies(texts: DataFrame) -> np.ndarray:
     return frequency
 
 
+def least_shared(size: int, percent: int = SIMILARITY_PERCENT) -> int:
+    """N-grams that a set of ``size`` shares with any similar set at least."""
+    return -(-percent * size // 100)
+
+
 def rarest_ngrams(values: np.ndarray, frequency: np.ndarray, percent: int = SIMILARITY_PERCENT) -> np.ndarray:
-    """As many of a set's rarest n-grams as make sure that a similar set shares one of them."""
-    shared = -(-percent * len(values) // 100)
-    kept = len(values) - shared + 1
+    """As many of a set's rarest n-grams as make sure that a similar set shares enough of them.
+
+    Enough are ``SHARED_RARE`` and one for every ``SHARED_STEP`` n-grams that both
+    sets share in all, or simply all of these if they are fewer. The number grows
+    more slowly than what similar sets share, so it also holds between sets of
+    different sizes.
+    """
+    shared = least_shared(len(values), percent)
+    enough = min(SHARED_RARE + shared // SHARED_STEP, shared)
     common = frequency[(values % np.uint64(len(frequency))).astype(np.int64)]
-    return values[np.lexsort((values, common))[:kept]]
+    return values[np.lexsort((values, common))[: len(values) - shared + enough]]
 
 
 def text_classes(texts: DataFrame) -> DataFrame:
@@ -192,10 +206,24 @@ def text_classes(texts: DataFrame) -> DataFrame:
 
 
 def _members(classes: DataFrame) -> DataFrame:
-    """``group_id``, ``doc_id``, ``n_shingles``: texts that share a rare n-gram meet in a group named by its smallest text."""
+    """``group_id``, ``doc_id``, ``n_shingles``: similar texts share at least one group.
+
+    Each n-gram has a list of the texts that it is rare in, named by the smallest
+    of them. As similar texts share several lists, each text can leave out all but
+    one of those that a similar text must share, and leaves out the longest.
+    """
     listed = classes.select("doc_id", "n_shingles", F.explode("rarest").alias("value"))
     lists = listed.groupBy("value").agg(F.count(F.lit(1)).alias("length"), F.min("doc_id").alias("group_id")).where("length > 1")
-    return listed.join(lists, "value").select("group_id", "doc_id", "n_shingles").distinct()
+    shared = F.expr(f"({SIMILARITY_PERCENT} * n_shingles + 99) div 100")
+    enough = F.least(SHARED_RARE + F.floor(shared / SHARED_STEP), shared)
+    return (
+        listed.join(lists, "value")
+        .groupBy("doc_id", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("length", "value", "group_id"))).alias("lists"))
+        .withColumn("needed", (F.size("lists") - enough + 1).cast("int"))
+        .where("needed > 0")
+        .select("doc_id", "n_shingles", F.explode(F.array_distinct(F.slice("lists", F.lit(1), F.col("needed")).getField("group_id"))).alias("group_id"))
+    )
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -225,9 +253,8 @@ def similar_links(texts: DataFrame, classes: DataFrame) -> DataFrame:
     group's other parts, and only with those whose range of sizes allows a link.
     """
     members = _members(classes).checkpoint()
-    groups = members.groupBy("group_id").agg(
-        F.ceil(F.sum("n_shingles") / PART_NGRAMS).cast("int").alias("parts"), F.min_by("n_shingles", "doc_id").alias("first_size")
-    )
+    parts = F.ceil(F.sum("n_shingles") / PART_NGRAMS).cast("int").alias("parts")
+    groups = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("texts"), parts).where("texts > 1")
     dealt = members.join(groups, "group_id").withColumn("part", F.pmod(F.xxhash64("doc_id", "group_id"), F.col("parts")).cast("int"))
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     with_first = dealt.where("doc_id <> group_id").select("group_id", "part", "doc_id").unionByName(

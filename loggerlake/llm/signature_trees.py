@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from loggerlake.llm.graph import connected_components
 from loggerlake.llm.shingles import shingle_sets
+from loggerlake.llm.word_runs import sent_if_small
 
 NGRAM_WORDS = 3
 SIMILARITY_PERCENT = 90
@@ -35,7 +36,7 @@ COUNTERS = 1 << 18
 SHARED_RARE = 8
 SHARED_STEP = 20
 #: N-grams of all texts in one part of a large group.
-PART_NGRAMS = 400_000
+PART_NGRAMS = 100_000
 SIGNATURE_BITS = 4096
 BRANCHES = 8
 _BATCH_TEXTS = 2_000
@@ -212,14 +213,15 @@ def _members(classes: DataFrame) -> DataFrame:
     of them. As similar texts share several lists, each text can leave out all but
     one of those that a similar text must share, and leaves out the longest.
     """
-    listed = classes.select("doc_id", "n_shingles", F.explode("rarest").alias("value"))
+    listed = classes.select("doc_id", F.explode("rarest").alias("value"))
     lists = listed.groupBy("value").agg(F.count(F.lit(1)).alias("length"), F.min("doc_id").alias("group_id")).where("length > 1")
     shared = F.expr(f"({SIMILARITY_PERCENT} * n_shingles + 99) div 100")
     enough = F.least(SHARED_RARE + F.floor(shared / SHARED_STEP), shared)
     return (
         listed.join(lists, "value")
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("length", "value", "group_id"))).alias("lists"))
+        .join(classes.select("doc_id", "n_shingles"), "doc_id")
         .withColumn("needed", (F.size("lists") - enough + 1).cast("int"))
         .where("needed > 0")
         .select("doc_id", "n_shingles", F.explode(F.array_distinct(F.slice("lists", F.lit(1), F.col("needed")).getField("group_id"))).alias("group_id"))
@@ -240,7 +242,7 @@ def _with_sets(tasks: DataFrame, texts: DataFrame) -> DataFrame:
             sets = [values.tobytes() for values in shingle_sets(batch.column("text"), NGRAM_WORDS)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    wanted = texts.join(tasks.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = texts.join(sent_if_small(tasks.select("doc_id").distinct().checkpoint()), "doc_id", "left_semi")
     return tasks.join(wanted.mapInArrow(whole_sets, "doc_id bigint, shingles binary"), "doc_id")
 
 

@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 TEXTS_PER_LANGUAGE = 5_000
 #: A text's evidence counts as so many n-grams at most, so that long mixed texts don't get a certain score.
 EVIDENCE = 60
-_BLOCK_CHARS = 1_000_000
+_BLOCK_CHARS = 200_000
 _CODES = 0x30000
 
 

@@ -45,20 +45,25 @@ REPLACEMENT = "[secret]"
 
 #: Forms that only credentials have: passwords in URLs, values sent as a bearer's, private keys, and keys with their issuer's prefix.
 _KNOWN = re.compile(
-    r"""://[^\s:/@"']{0,80}:([^\s/"']{1,200})@"""
-    r"""|\b[Bb](?:earer|EARER)\s+(?=[A-Za-z_+/=.~-]{0,40}[0-9])([\w+/=.~-]{8,})"""
-    r"""|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----((?:(?!-----)[\s\S]){16,20000})"""
+    r"""://[^\s:/@"']*+:([^\s/"']+)@"""
+    r"""|\b[Bb](?:earer|EARER)\s+(?=[A-Za-z_+/=.~-]*+[0-9])([\w+/=.~-]{8,})"""
+    r"""|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:((?:(?!-----)[\s\S]){16,}+)(?=-----END)|\s*([A-Za-z0-9+/=]{16,}+(?:\s+[A-Za-z0-9+/=]{16,}+)*+))"""
     r"""|(?<![A-Za-z0-9])((?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[oprsu]_[A-Za-z0-9]{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|xox[abeprs]-[\w-]{10,}"""
-    r"""|[rs]k_(?:live|test)_\w{16,}|sk-(?=[A-Za-z_-]{0,40}[0-9])[\w-]{20,}|AIza[\w-]{35}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}(?:\.[\w-]*)?)"""
+    r"""|[rs]k_(?:live|test)_\w{16,}|sk-(?=[A-Za-z_-]{0,400}[0-9])[\w-]{20,}|AIza[\w-]{35}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}(?:\.[\w-]*)?)"""
 )
+#: A part of a value without quotes: it ends at a space, the next name, or punctuation before a space.
+_BARE = r"""(?:(?![&,;](?:[\w.-]{0,40}[=:]|\s|\Z)|[.,;)\]}>]{1,9}(?:\s|\Z))[^\s"'=:>]|(?<=[^\s=:>])[=:>])"""
+#: A value's first characters. ``_REST`` finds where longer ones end, so that a run with many signs is not read again from each.
+_FIRST = 200
 #: What follows ``=`` or ``:``, in quotes or up to a space or the next name.
 _GIVEN = re.compile(
-    r"""[=:](?=>?[ \t]{0,4}(?:(?i:bearer|basic|token)[ \t]+)?(?:"([^"\n]{4,200})"|'([^'\n]{4,200})'"""
+    rf"""[=:](?=>?[ \t]{{0,4}}(?:(?i:bearer|basic|token)[ \t]+)?(?:"([^"\n]{{{_FIRST}}}|[^"\n]{{4,}}(?="))|'([^'\n]{{{_FIRST}}}|[^'\n]{{4,}}(?='))"""
     r"""|(?!//|[A-Za-z_][\w.]*[(\[]|(?:self|this)\.|(?i:none|null|true|false)\b)"""
-    r"""((?:(?![&,;](?:[\w.-]{0,40}[=:]|\s|\Z)|[.,;)\]}>]{1,9}(?:\s|\Z))[^\s"'=:>]|(?<=[^\s=:>])[=:>]){4,200})))"""
+    rf"""({_BARE}{{4,{_FIRST}}})))"""
 )
+_REST = (re.compile(r"""[^"\n]*+(?=")"""), re.compile(r"""[^'\n]*+(?=')"""), re.compile(rf"{_BARE}*+"))
 #: Long runs of token characters with a digit.
-_LONG = re.compile(r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]{0,40}[0-9])[A-Za-z0-9_+/.-]{16,}={0,2}")
+_LONG = re.compile(r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*+[0-9])[A-Za-z0-9_+/.-]{16,}={0,2}")
 _BEFORE = re.compile(r"""([\w.-]*)["']?\s*([=:]?)>?\s*(?:(?i:bearer|basic|token)\s+)?(["']?)$""")
 _CREDENTIAL = re.compile(
     r"(?i)token|secret(?!ar)|passw|passphrase|pass(?![a-z])|pwd|(?:api|access|account|private|encryption|signing).?key|credential|bearer|auth(?!or(?!i[sz]))"
@@ -66,28 +71,49 @@ _CREDENTIAL = re.compile(
 _ADDRESS = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 _LINE_END = re.compile(r"[ \t]*(?:[\r\n]|\Z)")
 _WORD = re.compile(r"[^\W\d_]{4,}")
+_LETTERS_ONLY, _SPACE, _DIGIT = re.compile(r"[^\W\d_]+"), re.compile(r"\s"), re.compile(r"\d")
 
 
 def _character_kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
-def _is_proposed(text: str, start: int, end: int) -> bool:
-    """Whether a value given to a name may be a credential: by its name, or as a longer value that is quoted or has a digit."""
-    value = text[start:end]
+def _is_proposed(text: str, start: int, end: int, nested: bool) -> bool:
+    """Whether a value given to a name may be a credential: by its name, or as a longer value that is quoted or has a digit.
+
+    A value ``nested`` in a long one needs a name, as the long one was judged by its characters.
+    """
     name, sign, quote = _BEFORE.search(text[max(0, start - 40) : start]).groups()
-    has_digit = any(c.isdigit() for c in value)
     if _CREDENTIAL.search(name):
-        prose = sign == ":" and not quote and value.isalpha()
+        prose = sign == ":" and not quote and _LETTERS_ONLY.fullmatch(text, start, end)
         return not prose or bool(_LINE_END.match(text, end))
-    return len(value) >= 8 and not any(c.isspace() for c in value) and (bool(quote) or has_digit)
+    if nested or end - start < 8 or _SPACE.search(text, start, end):
+        return False
+    return bool(quote) or bool(_DIGIT.search(text, start, end))
+
+
+def _given_values(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of every whole value that follows a sign, and whether it lies within a long one before it."""
+    long_end = 0
+    for found in _GIVEN.finditer(text):
+        kind = found.lastindex - 1
+        start, end = found.span(found.lastindex)
+        nested = kind == 2 and start < long_end
+        if nested:
+            end = long_end
+        elif end - start >= _FIRST:
+            rest = _REST[kind].match(text, end)
+            if rest is None:  # the quote is not closed on its line
+                continue
+            end = rest.end()
+            long_end = end if kind == 2 else long_end
+        yield start, end, nested
 
 
 def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
     """Start, end and whether the form is a known one, of all candidates in order; none overlap."""
     spans = [(*m.span(m.lastindex), True) for m in _KNOWN.finditer(text)]
-    given = (m.span(m.lastindex) for m in _GIVEN.finditer(text))
-    spans += [(a, b, False) for a, b in given if _is_proposed(text, a, b)]
+    spans += [(a, b, False) for a, b, nested in _given_values(text) if _is_proposed(text, a, b, nested)]
     spans += [(*m.span(), False) for m in _LONG.finditer(text)]
     if len(spans) < 2:
         return spans

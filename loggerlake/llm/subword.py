@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 WORD_END = 0x400
 BATCH_CHARS = 1_000_000
-#: Different words and pieces of words that a process remembers at most; beyond that it starts anew.
-MEMORY_WORDS = 150_000
-MEMORY_PIECES = 400_000
+#: Different words, pieces of words and pairs of tokens that a process remembers at most; beyond that it starts anew.
+MEMORY_WORDS = 60_000
+MEMORY_PIECES = 100_000
+MEMORY_PAIRS = 200_000
 #: The pre-tokeniser's split pattern: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 _INFORMATION_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
@@ -142,6 +143,8 @@ class SubwordEncoder:
             words.clear()
         if len(self._pieces) > MEMORY_PIECES:
             self._pieces.clear()
+        if len(self.table.known_pairs) > MEMORY_PAIRS:
+            self.table.known_pairs.clear()
         return ids
 
     def decode(self, ids: list[int]) -> str:

@@ -21,7 +21,9 @@ TEXTS_PER_LANGUAGE = 5_000
 #: A text's evidence counts as so many n-grams at most, so that long mixed texts don't get a certain score.
 EVIDENCE = 60
 _BLOCK_CHARS = 200_000
-_CODES = 0x30000
+_BATCH_TEXTS = 500
+#: No letter has a code point beyond this one.
+_CODES = 0x33480
 
 
 class LanguageModel(NamedTuple):
@@ -138,11 +140,13 @@ def predict_language(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = judge_texts(batch.column("text").to_pylist(), sent.value)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
+            for start in range(0, len(batch), _BATCH_TEXTS):
+                part = batch.slice(start, _BATCH_TEXTS)
+                names, scores = judge_texts(part.column("text").to_pylist(), sent.value)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                    ["doc_id", "lang_pred", "score"],
+                )
 
     rows = texts.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")

@@ -176,8 +176,8 @@ def candidates(texts: DataFrame) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                rows.extend((doc_id, *found) for found in described_candidates(text or ""))
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+                rows.extend((doc_id, *found) for found in described_candidates(text.as_py() or ""))
             columns = list(zip(*rows, strict=True)) or [[], [], [], []]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "end", "features"])

@@ -147,6 +147,12 @@ class SubwordEncoder:
             self.table.known_pairs.clear()
         return ids
 
+    def forget(self) -> None:
+        """Release what was learned of words; the vocabulary stays."""
+        self._words.clear()
+        self._pieces.clear()
+        self.table.known_pairs.clear()
+
     def decode(self, ids: list[int]) -> str:
         """The tokens' strings joined by spaces, as a vocabulary without a decoder states them."""
         return " ".join(map(self.table.names.__getitem__, ids))
@@ -154,7 +160,7 @@ class SubwordEncoder:
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> SubwordEncoder:
-    """The process's encoder, which keeps what it has learned of words from task to task."""
+    """The process's encoder, so that tasks share one vocabulary."""
     return SubwordEncoder(definition)
 
 
@@ -191,6 +197,7 @@ def encode_texts(texts: DataFrame, vocabulary: str) -> DataFrame:
                     ids, tokens, chars = [], [], 0
             if ids:
                 yield packed(ids, tokens)
+        encoder.forget()
 
     columns = texts.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return columns.mapInArrow(encode, "doc_id bigint, token_ids array<int>, decoded string")

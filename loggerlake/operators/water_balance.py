@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggerlake.operators.stations import great_circle_km
@@ -10,6 +10,8 @@ from loggerlake.session import ensure_rdd_checkpoint_dir
 
 #: Litres per second over a triangular 90 degree weir at a level of one metre.
 WEIR_COEFFICIENT = 1400.0
+#: Recession and largest slow share of perennial streams on porous aquifers.
+RECESSION, LARGEST_SLOW_SHARE = 0.98, 0.8
 #: Grid points per degree.
 GRID = 100
 
@@ -99,3 +101,57 @@ def weir_discharge(levels: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.min("flow").alias("min_flow"), F.avg("flow").alias("mean_flow"), F.max("flow").alias("max_flow")
     )
     return daily.withColumn("mean_flow", F.greatest(F.least("mean_flow", "max_flow"), "min_flow"))
+
+
+def flow_components(daily: DataFrame, recession: float = RECESSION, largest_share: float = LARGEST_SLOW_SHARE) -> DataFrame:
+    """Daily ``mean_flow`` split into ``slow`` groundwater flow and ``quick`` flow after rain, by station.
+
+    The slow flow of a day follows from that of the day before: it is a straight
+    function of it, but at most the whole flow. After a missing day, and on a
+    station's first day, it is ``largest_share`` of the flow. Such functions can be
+    joined into one of the same form, so each year is first reduced to a single
+    function, these carry the flow from year to year, and the days within a year
+    follow from that. No task holds more than a station's year.
+    """
+    scale = 1 - recession * largest_share
+    keep, add = (1 - largest_share) * recession / scale, (1 - recession) * largest_share / scale
+    day = F.struct("day", "mean_flow")
+    years = daily.groupBy("station", F.year("day").alias("year")).agg(F.array_sort(F.collect_list(day)).alias("days"))
+    by_year = Window.partitionBy("station").orderBy("year")
+
+    def step(flow: Column, follows: Column) -> Column:
+        """A day as a function of the slow flow before it: at most ``most``, else ``factor`` times it plus ``plus``."""
+        return F.struct(
+            F.when(follows, F.lit(keep)).otherwise(F.lit(0.0)).alias("factor"),
+            F.when(follows, add * flow).otherwise(largest_share * flow).alias("plus"),
+            flow.alias("most"),
+        )
+
+    def joined(first: Column, second: Column) -> Column:
+        return F.struct(
+            (second["factor"] * first["factor"]).alias("factor"),
+            (second["factor"] * first["plus"] + second["plus"]).alias("plus"),
+            F.least(second["most"], second["factor"] * first["most"] + second["plus"]).alias("most"),
+        )
+
+    def applied(to: Column, function: Column) -> Column:
+        return F.least(function["most"], function["factor"] * to + function["plus"])
+
+    def follows(item: Column, place: Column) -> Column:
+        before = F.when(place == 0, F.col("last_day")).otherwise(F.get("days", place - 1)["day"])
+        return F.coalesce(F.date_add(before, 1) == item["day"], F.lit(False))
+
+    same = F.struct(F.lit(1.0).alias("factor"), F.lit(0.0).alias("plus"), F.lit(float("inf")).alias("most"))
+    steps = years.withColumn("last_day", F.lag(F.element_at("days", -1)["day"]).over(by_year)).withColumn(
+        "steps", F.transform("days", lambda item, place: step(item["mean_flow"], follows(item, place)))
+    )
+    whole = steps.withColumn("whole", F.aggregate("steps", same, joined))
+    before = F.collect_list("whole").over(by_year.rowsBetween(Window.unboundedPreceding, -1))
+    carried = whole.withColumn("carried", F.aggregate(before, F.lit(0.0), applied))
+
+    def grow(slow: Column, function: Column) -> Column:
+        return F.concat(slow, F.array(applied(F.element_at(slow, -1), function)))
+
+    slow = F.slice(F.aggregate("steps", F.array("carried"), grow), F.lit(2), F.size("steps"))
+    days = carried.select("station", F.explode(F.arrays_zip("days", slow.alias("slow"))).alias("at"))
+    return days.select("station", "at.days.day", "at.days.mean_flow", "at.slow", (F.col("at.days.mean_flow") - F.col("at.slow")).alias("quick"))

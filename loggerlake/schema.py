@@ -36,6 +36,17 @@ OBSERVATION_SCHEMA = T.StructType(
     ]
 )
 
+FIELD_NOTE_SCHEMA = T.StructType(
+    [
+        T.StructField("note_id", T.LongType()),
+        T.StructField("station", T.StringType()),
+        T.StructField("parameter", T.StringType()),
+        T.StructField("start_ts", T.TimestampType()),
+        T.StructField("end_ts", T.TimestampType()),
+        T.StructField("action", T.StringType()),
+    ]
+)
+
 ARCHIVE_COLUMNS = KEY + ["ts", "value", "warning"]
 
 

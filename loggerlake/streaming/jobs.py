@@ -19,8 +19,9 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loggerlake.schema import KEY, OBSERVATION_SCHEMA, ORDER
+from loggerlake.schema import FIELD_NOTE_SCHEMA, KEY, OBSERVATION_SCHEMA, ORDER
 from loggerlake.session import job_folder
 
 __all__ = [
@@ -29,6 +30,7 @@ __all__ = [
     "streaming_hourly_precipitation",
     "streaming_latest_reading",
     "streaming_gap_alerts",
+    "streaming_masked_rain",
 ]
 
 #: Readings further apart than this are a gap, in seconds.
@@ -41,17 +43,22 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def observation_stream(spark: SparkSession, root: str, files_per_trigger: int = 1000) -> DataFrame:
-    """The observations log as a stream of newly arrived files.
+def table_stream(spark: SparkSession, root: str, name: str, schema: StructType, files_per_trigger: int = 1000) -> DataFrame:
+    """An input table as a stream of newly arrived files.
 
-    A log written by the ingest is a folder of Parquet files; a log kept as
-    one Parquet file is streamed from its folder with a name filter.
+    A table may be a folder of Parquet files; one that is kept as a single
+    Parquet file is streamed from its folder with a name filter.
     """
-    path = f"{root.rstrip('/')}/observations.parquet"
-    reader = spark.readStream.schema(OBSERVATION_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     if _is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", "observations.parquet").parquet(root.rstrip("/"))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
+def observation_stream(spark: SparkSession, root: str, files_per_trigger: int = 1000) -> DataFrame:
+    """The observations log as a stream of newly arrived files."""
+    return table_stream(spark, root, "observations", OBSERVATION_SCHEMA, files_per_trigger)
 
 
 def reduce_to_end(stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
@@ -155,6 +162,39 @@ def streaming_gap_alerts(spark: SparkSession, root: str) -> DataFrame:
     return gaps_between(reduce_to_end(observation_stream(spark, root), covered_spans, folder))
 
 
+def mask_notes(notes: DataFrame) -> DataFrame:
+    """Ranges in which a gauge's rain readings are unusable."""
+    masks = notes.where("action = 'mask' AND start_ts IS NOT NULL AND (parameter IS NULL OR parameter = 'Precipitation')")
+    return masks.select("station", "start_ts", "end_ts").distinct()
+
+
+def masked_daily_rain(readings: DataFrame, masks: DataFrame) -> DataFrame:
+    """Daily rain without masked readings, from the facts of any number of micro-batches of both streams.
+
+    A day is worked out from the latest facts of both, so a note that arrives
+    after its readings withdraws them. A day's ``total`` is null if all are masked.
+    """
+    ranges = masks.groupBy("station").agg(F.collect_set(F.struct("start_ts", "end_ts")).alias("ranges"))
+    winners = readings.groupBy("station", "ts").agg(F.max("last").alias("last")).join(ranges, "station", "left")
+    covers = F.exists("ranges", lambda r: (r["start_ts"] <= F.col("ts")) & (r["end_ts"].isNull() | (F.col("ts") < r["end_ts"])))
+    return (
+        winners.select("station", F.to_date("ts").alias("day"), "last.value", F.coalesce(covers, F.lit(False)).alias("is_masked"))
+        .groupBy("station", "day")
+        .agg(
+            F.sum(F.when(~F.col("is_masked"), F.col("value"))).alias("total"),
+            F.count_if(~F.col("is_masked")).alias("readings"),
+            F.count_if("is_masked").alias("masked"),
+        )
+    )
+
+
+def streaming_masked_rain(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rain per gauge, kept right while readings and mask notes stream in, in any order."""
+    readings = reduce_to_end(observation_stream(spark, root), rain_readings, job_folder(spark, "masked-rain-readings", root))
+    notes = table_stream(spark, root, "field_notes", FIELD_NOTE_SCHEMA)
+    return masked_daily_rain(readings, reduce_to_end(notes, mask_notes, job_folder(spark, "mask-notes", root)))
+
+
 # ---------------------------------------------------------------------------
 # Result SQL for the final views (DuckDB dialect)
 
@@ -175,3 +215,14 @@ WITH t AS (SELECT DISTINCT source, station, parameter, ts FROM observations WHER
 n AS (SELECT *, lead(ts) OVER (PARTITION BY source, station, parameter ORDER BY ts) AS nxt FROM t)
 SELECT source, station, parameter, ts AS gap_start, nxt AS gap_end, CAST(epoch(nxt) - epoch(ts) AS BIGINT) AS seconds
 FROM n WHERE nxt IS NOT NULL AND epoch(nxt) - epoch(ts) > 3600"""
+
+STREAMING_MASKED_RAIN_SQL = """
+WITH r AS (SELECT DISTINCT * FROM observations WHERE source = 'rain_gauge' AND parameter = 'Precipitation'
+           AND ts IS NOT NULL AND value IS NOT NULL),
+w AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY station, ts ORDER BY batch_seq DESC, file DESC, row_seq DESC) = 1),
+m AS (SELECT w.*, EXISTS (SELECT 1 FROM field_notes n WHERE n.station = w.station AND n.action = 'mask'
+                          AND (n.parameter IS NULL OR n.parameter = 'Precipitation')
+                          AND n.start_ts <= w.ts AND (n.end_ts IS NULL OR w.ts < n.end_ts)) AS hidden FROM w)
+SELECT station, CAST(ts AS DATE) AS day, sum(value) FILTER (NOT hidden) AS total,
+       count(*) FILTER (NOT hidden) AS readings, count(*) FILTER (hidden) AS masked
+FROM m GROUP BY ALL"""

@@ -67,32 +67,34 @@ def series_envelope(archive: DataFrame, unit: str = "day") -> DataFrame:
 
 
 def completeness_by_month(archive: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Share of expected readings present per series and month of its span."""
-    iv = _series_interval(catalog).where(F.col("interval_s").isNotNull())
-    span = archive.groupBy(*KEY).agg(F.min("ts").alias("_first"), F.max("ts").alias("_last")).join(iv, KEY)
-    months = span.select(
-        *KEY,
-        "_first",
-        "_last",
-        "interval_s",
-        F.explode(F.sequence(F.trunc(F.to_date("_first"), "month"), F.trunc(F.to_date("_last"), "month"), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    """Share of expected readings present per series and month.
+
+    A series is expected at its first time and every ``interval_s`` seconds after
+    it, up to its last. Only months with an expected time have a row, and only
+    series with a positive interval. Readings at other times count as present, but
+    the share never exceeds 1.
+    """
+    iv = _series_interval(catalog).where("interval_s > 0")
+    span = archive.groupBy(*KEY).agg(F.unix_micros(F.min("ts")).alias("_first"), F.unix_micros(F.max("ts")).alias("_last")).join(iv, KEY)
+    first_month, last_month = (F.trunc(F.to_date(F.timestamp_micros(c)), "month") for c in ("_first", "_last"))
+    months = span.withColumn("_step", F.col("interval_s") * 1_000_000).withColumn(
+        "month", F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")))
     )
-    m_start = F.to_timestamp("month")
-    m_end = F.to_timestamp(F.add_months("month", 1))
-    lo = F.greatest(m_start, F.col("_first"))
-    hi = F.least(m_end, F.col("_last"))
-    seconds = F.greatest(F.unix_seconds(hi) - F.unix_seconds(lo), F.lit(0))
-    first_month = F.col("month") == F.trunc(F.to_date("_first"), "month")
-    expected = F.floor(seconds / F.col("interval_s")) + F.when(first_month, 1).otherwise(0)
+
+    def times_before(edge: Column) -> Column:
+        """How many expected times lie before an edge, as if the series went on for ever."""
+        return F.greatest(F.expr("0L"), F.call_function("div", F.unix_micros(F.to_timestamp(edge)) - F.col("_first") + F.col("_step") - 1, F.col("_step")))
+
+    in_all = F.call_function("div", F.col("_last") - F.col("_first"), F.col("_step")) + 1
+    expected = F.least(times_before(F.add_months("month", 1)), in_all) - times_before(F.col("month"))
     present = (
         archive.where(F.col("value").isNotNull())
         .groupBy(*KEY, F.trunc(F.to_date("ts"), "month").alias("month"))
         .agg(F.count_distinct("ts").alias("present"))
     )
-    out = months.withColumn("expected", expected.cast("bigint")).join(present, [*KEY, "month"], "left")
+    out = months.select(*KEY, "month", expected.alias("expected")).where("expected > 0").join(present, [*KEY, "month"], "left")
     present_c = F.coalesce(F.col("present"), F.lit(0)).cast("bigint")
-    completeness = F.when(F.col("expected") > 0, F.least(present_c / F.col("expected"), F.lit(1.0)))
-    return out.select(*KEY, "month", "expected", present_c.alias("present"), completeness.alias("completeness"))
+    return out.select(*KEY, "month", "expected", present_c.alias("present"), F.least(present_c / F.col("expected"), F.lit(1.0)).alias("completeness"))
 
 
 def find_gaps(archive: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -110,23 +110,29 @@ def _norm(c: Column | str) -> Column:
     return F.lower(F.trim(F.col(c) if isinstance(c, str) else c))
 
 
+def _catalogue_names(catalog: DataFrame) -> DataFrame:
+    """``_k`` and ``_names``: all spellings of a catalogue station's name that are alike without case and outer spaces."""
+    return catalog.groupBy(_norm("station").alias("_k")).agg(F.collect_set("station").alias("_names"))
+
+
+def _only_one(names: Column) -> Column:
+    return F.when(F.size(names) == 1, F.get(names, 0))
+
+
 def resolve_station_alias(notes: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each field note's station text mapped to a catalogue station (null when unknown or ambiguous).
 
     The text is compared without case and surrounding spaces with the
     catalogue names first, then with direct aliases of catalogue stations;
-    an alias naming several stations resolves to nothing.
+    a text or alias that fits several stations resolves to nothing.
     """
-    cat = catalog.select("station").distinct().select(_norm("station").alias("_k"), F.col("station").alias("_cat"))
-    direct = aliases.select(_norm("alias").alias("_k"), _norm("station").alias("_t")).join(
-        cat.select(F.col("_k").alias("_t"), F.col("_cat").alias("_target")), "_t"
-    )
-    by_alias = direct.groupBy("_k").agg(F.collect_set("_target").alias("_ts")).select(
-        "_k", F.when(F.size("_ts") == 1, F.get("_ts", 0)).alias("_via_alias")
-    )
+    cat = _catalogue_names(catalog)
+    direct = aliases.select(_norm("alias").alias("_alias"), _norm("station").alias("_k")).join(cat, "_k")
+    by_alias = direct.groupBy(F.col("_alias").alias("_k")).agg(F.array_distinct(F.flatten(F.collect_set("_names"))).alias("_targets"))
     n = notes.select("note_id", "station", _norm("station").alias("_k"))
     j = n.join(cat, "_k", "left").join(by_alias, "_k", "left")
-    return j.select("note_id", "station", F.coalesce("_cat", "_via_alias").alias("resolved"))
+    resolved = F.when(F.col("_names").isNotNull(), _only_one(F.col("_names"))).otherwise(_only_one(F.col("_targets")))
+    return j.select("note_id", "station", resolved.alias("resolved"))
 
 
 def resolve_alias_chains(aliases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -140,9 +146,10 @@ def resolve_alias_chains(aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     edges = aliases.select(_norm("alias").alias("alias"), _norm("station").alias("cur")).distinct()
     step = edges.groupBy("alias").agg(F.max("cur").alias("cur"), (F.count(F.lit(1)) > 1).alias("fork"))
-    cat = catalog.select("station").distinct().select(_norm("station").alias("cur"), F.col("station").alias("final"))
+    names = _catalogue_names(catalog)
+    cat = names.select(F.col("_k").alias("cur"), _only_one(F.col("_names")).alias("final"), F.lit(True).alias("named"))
     ensure_rdd_checkpoint_dir(aliases.sparkSession)
-    ended = F.col("fork") | F.col("final").isNotNull() | F.col("cur").isNull()
+    ended = F.col("fork") | F.coalesce("named", F.lit(False)) | F.col("cur").isNull()
     state = (
         step.join(cat, "cur", "left")
         .select("alias", "cur", F.when(~F.col("fork"), F.col("final")).alias("final"), F.lit(1).alias("hops"), ended.alias("ended"))

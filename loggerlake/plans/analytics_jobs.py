@@ -409,21 +409,16 @@ SELECT source, station, parameter, CAST(ts AS DATE) AS day, count(value) AS n, m
 FROM archive GROUP BY ALL"""
 
 COMPLETENESS_BY_MONTH_SQL = """
-WITH iv AS (SELECT DISTINCT source, station, parameter, interval_s FROM series_catalog WHERE interval_s IS NOT NULL),
+WITH iv AS (SELECT DISTINCT source, station, parameter, interval_s FROM series_catalog WHERE interval_s > 0),
 span AS (SELECT source, station, parameter, min(ts) AS f, max(ts) AS l FROM archive GROUP BY ALL),
-m AS (
-  SELECT s.*, iv.interval_s, CAST(unnest(generate_series(date_trunc('month', s.f), date_trunc('month', s.l), INTERVAL 1 MONTH)) AS DATE) AS month
-  FROM span s JOIN iv USING (source, station, parameter)
-),
-e AS (
-  SELECT *, CAST(floor(greatest(epoch(least(CAST(month + INTERVAL 1 MONTH AS TIMESTAMP), l)) - epoch(greatest(CAST(month AS TIMESTAMP), f)), 0) / interval_s)
-           + CASE WHEN month = CAST(date_trunc('month', f) AS DATE) THEN 1 ELSE 0 END AS BIGINT) AS expected
-  FROM m
+t AS (  -- every expected time
+  SELECT source, station, parameter, unnest(generate_series(f, l, to_seconds(interval_s))) AS ts FROM span JOIN iv USING (source, station, parameter)
 ),
+e AS (SELECT source, station, parameter, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS expected FROM t GROUP BY ALL),
 p AS (SELECT source, station, parameter, CAST(date_trunc('month', ts) AS DATE) AS month, count(DISTINCT ts) AS present
       FROM archive WHERE value IS NOT NULL GROUP BY ALL)
 SELECT e.source, e.station, e.parameter, e.month, e.expected, CAST(coalesce(p.present, 0) AS BIGINT) AS present,
-       CASE WHEN e.expected > 0 THEN least(coalesce(p.present, 0) / e.expected, 1.0) END AS completeness
+       least(coalesce(p.present, 0) / e.expected, 1.0) AS completeness
 FROM e LEFT JOIN p USING (source, station, parameter, month)"""
 
 FIND_GAPS_SQL = """

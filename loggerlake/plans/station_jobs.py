@@ -50,12 +50,13 @@ d AS (
 SELECT station, gauge, km FROM d QUALIFY row_number() OVER (PARTITION BY station ORDER BY km, gauge) = 1"""
 
 RESOLVE_STATION_ALIAS_SQL = """
-WITH cat AS (SELECT DISTINCT lower(trim(station)) AS k, station FROM series_catalog),
+WITH names AS (SELECT DISTINCT lower(trim(station)) AS k, station FROM series_catalog),
+cat AS (SELECT k, CASE WHEN count(*) = 1 THEN min(station) END AS station FROM names GROUP BY k),
 al AS (
   SELECT lower(trim(a.alias)) AS k, CASE WHEN count(DISTINCT c.station) = 1 THEN min(c.station) END AS target
-  FROM station_aliases a JOIN cat c ON c.k = lower(trim(a.station)) GROUP BY 1
+  FROM station_aliases a JOIN names c ON c.k = lower(trim(a.station)) GROUP BY 1
 )
-SELECT n.note_id, n.station, coalesce(c.station, al.target) AS resolved
+SELECT n.note_id, n.station, CASE WHEN c.k IS NULL THEN al.target ELSE c.station END AS resolved
 FROM field_notes n LEFT JOIN cat c ON c.k = lower(trim(n.station)) LEFT JOIN al ON al.k = lower(trim(n.station))"""
 
 RESOLVE_ALIAS_CHAINS_SQL = """

@@ -47,3 +47,14 @@ def test_alias_chains_forks_loops_and_dead_ends(spark):
         "a1": ("Alpha", 1), "a2": ("Alpha", 2), "a3": ("Alpha", 3), "f": (None, None),
         "x": (None, None), "y": (None, None), "z": (None, None),
     }
+
+
+def test_names_that_fit_several_stations_resolve_to_nothing(spark):
+    # Made-up names: one catalogue name in two spellings, and an alias of it.
+    catalog = spark.createDataFrame([("Spring",), ("SPRING",), ("Alpha",), ("Alpha",)], "station string")
+    aliases = spark.createDataFrame([("s", "spring", "typo"), ("a", "Alpha", "typo"), ("a", " alpha", "typo"), ("spring", "Alpha", "typo")], "alias string, station string, kind string")
+    notes = spark.createDataFrame([(1, "spring "), (2, "S"), (3, "a"), (4, "ALPHA"), (5, "x")], "note_id bigint, station string")
+    got = sorted((r["note_id"], r["resolved"]) for r in ST.resolve_station_alias(notes, aliases, catalog).collect())
+    assert got == [(1, None), (2, None), (3, "Alpha"), (4, "Alpha"), (5, None)]
+    chains = {r["alias"]: (r["final"], r["hops"]) for r in ST.resolve_alias_chains(aliases.where("alias <> 'spring'"), catalog).collect()}
+    assert chains == {"s": (None, None), "a": ("Alpha", 1)}

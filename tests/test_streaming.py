@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loggerlake.schema import OBSERVATION_SCHEMA
+from loggerlake.schema import FIELD_NOTE_SCHEMA, OBSERVATION_SCHEMA
 from loggerlake.streaming import jobs as S
 from tests.support import assert_same
 
@@ -15,6 +15,7 @@ CASES = [
     (S.streaming_hourly_precipitation, S.STREAMING_HOURLY_PRECIPITATION_SQL),
     (S.streaming_latest_reading, S.STREAMING_LATEST_READING_SQL),
     (S.streaming_gap_alerts, S.STREAMING_GAP_ALERTS_SQL),
+    (S.streaming_masked_rain, S.STREAMING_MASKED_RAIN_SQL),
 ]
 
 
@@ -45,6 +46,28 @@ def test_late_rows_update_the_view(spark):
     assert [(round(r["total"], 6), r["readings"]) for r in v2] == [(0.6, 2)]
 
 
+def test_late_notes_withdraw_readings(spark, scratch_dir):
+    """Made-up readings and notes: notes arrive after, before and twice; an open and a reversed one are among them."""
+    t0 = dt.datetime(2021, 5, 1, 10, 0)
+    hour = dt.timedelta(hours=1)
+    rain = [("rain_gauge", "G", "Precipitation", t0 + k * hour, 1.0, None, 20210501, "a.csv", k) for k in range(20)]
+
+    def append(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(os.path.join(scratch_dir, name))
+
+    def days():
+        return [(r["total"], r["readings"], r["masked"]) for r in S.streaming_masked_rain(spark, scratch_dir).orderBy("day").collect()]
+
+    append("observations.parquet", rain[:10], OBSERVATION_SCHEMA)
+    append("field_notes.parquet", [(1, "G", None, t0, t0 - hour, "mask")], FIELD_NOTE_SCHEMA)
+    assert days() == days() == [(10.0, 10, 0)]
+    late = [(n, "G", "Precipitation", t0, t0 + 2 * hour, "mask") for n in (2, 3)]
+    append("field_notes.parquet", [*late, (4, "G", None, t0 + 16 * hour, None, "mask"), (5, "G", "Temperature", t0, None, "mask")], FIELD_NOTE_SCHEMA)
+    assert days() == [(8.0, 8, 2)]
+    append("observations.parquet", rain[10:] + rain[:3], OBSERVATION_SCHEMA)
+    assert days() == [(12.0, 12, 2), (2.0, 2, 4)]
+
+
 def _log_of_files(spark, folder, files):
     """A made-up log of pressure readings: one file for each list of minutes after midnight."""
     log = os.path.join(folder, "observations.parquet")

@@ -2,10 +2,9 @@
 
 A page is read as blocks of text. Blocks in menus, footers, adverts, forms and
 the like are marked as such by their elements. If a page declares its article,
-the article's unmarked blocks are its text, except for notices: short blocks
-that recur as a whole on many pages of the host with other content. Longer
-passages may be quoted and stay. On other pages every unmarked block
-may be text or boilerplate without a mark, and the host's suffix array decides:
+all unmarked blocks of the article are its text, whatever other pages hold. On
+other pages every unmarked block may be text or boilerplate without a mark, and
+the host's suffix array decides:
 the word streams of its pages are taken together, and a run of words that also
 occurs on pages with other content is boilerplate. Only runs of ``RUN_WORDS``
 words or more count, so suffixes need sorting by their first ``RUN_WORDS``
@@ -16,6 +15,7 @@ brings them together as a group.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -26,17 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loggerlake.llm.url_templates import url_host
-from loggerlake.llm.word_runs import sent_if_small
 
 #: Words of a repeated run at least.
 RUN_WORDS = 8
-#: Words of a notice inside declared articles at most, and differing pages of a host that it stands on at least.
-NOTICE_WORDS = 40
-NOTICE_PAGES = 5
 
-_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
-_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.S)
-_RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "object"}
+#: Outside quotes a tag holds no ``<``, so broken markup is never read further than to the next tag.
+_ATTRIBUTES = r"""(?:"[^"]*+"|'[^']*+'|[^'"<>])*+"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^<>]*+>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.S)
+_RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "object"}
 _RAW_END = {name: re.compile(rf"</{name}\s*>", re.I) for name in _RAW}
 _ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "fieldset", "head"}
 _BLOCKS = {
@@ -54,7 +51,7 @@ _ASIDE_NAMES = set(
 #: Words that may stand around these in a longer name, as in ``site-footer`` or ``comment-list``.
 _AROUND = set("site page post entry top list box bar links buttons area section container wrapper block".split())
 _ARTICLE_NAMES = {"main", "articlebody"}
-#: Elements whose names say nothing against the text inside.
+#: Elements whose names say nothing against the text inside, unless an article's names tell that it is not the page's own.
 _NEVER_ASIDE = {"html", "body", "main", "article"}
 #: Wrappers with these names hold articles other than the page's own.
 _OTHER_ARTICLES = set("ad ads advert advertisement sponsored promo comment comments disqus respond replies related recommended".split())
@@ -87,6 +84,8 @@ def page_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     pending: list[str] = []
     opened: list[tuple[str, tuple[bool, bool, bool]]] = []
+    open_count: Counter[str] = Counter()
+    never_closed: set[str] = set()
     article = aside = others = False
     at = 0
 
@@ -110,14 +109,18 @@ def page_blocks(html: str) -> list[Block]:
         if found[1]:
             if name in _BLOCKS:
                 close_block()
-            depth = next((n for n, (own, _) in enumerate(reversed(opened)) if own == name), None)
-            if depth is not None:
-                article, aside, others = opened[len(opened) - 1 - depth][1]
-                del opened[len(opened) - 1 - depth :]
+            while open_count[name]:
+                own, before = opened.pop()
+                open_count[own] -= 1
+                if own == name:
+                    article, aside, others = before
+                    break
             continue
         if name in _RAW:
             if name == "noscript" or not found[3].endswith("/"):
-                end = _RAW_END[name].search(html, at)
+                end = None if name in never_closed else _RAW_END[name].search(html, at)
+                if end is None:
+                    never_closed.add(name)
                 at = end.end() if end else len(html) if name in ("script", "style") else at
             continue
         if name in _BLOCKS:
@@ -125,8 +128,11 @@ def page_blocks(html: str) -> list[Block]:
         if name in _EMPTY or not (name in _BLOCKS or name in _ASIDE):
             continue
         names = [w for _, *value in _NAMED.findall(found[3]) for w in "".join(value).lower().split()] if "=" in found[3] else []
-        marks = set() if name in _NEVER_ASIDE else _aside_names(names)
+        marks = _aside_names(names)
+        if name in _NEVER_ASIDE:  # but an article may be a comment or a related one
+            marks &= _OTHER_ARTICLES if name == "article" else set()
         opened.append((name, (article, aside, others)))
+        open_count[name] += 1
         if name in _ASIDE or marks:
             aside, others = True, others or name in ("nav", "aside", "footer") or bool(marks & _OTHER_ARTICLES)
         elif name in ("article", "main") or "articlebody" in names:
@@ -138,9 +144,9 @@ def page_blocks(html: str) -> list[Block]:
 
 
 def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page: the declared article's text, or else its unmarked blocks; and hashes of the word runs outside an article and of the short blocks in it."""
+    """Per page: the declared article's text, or else its unmarked blocks; and hashes of the word runs outside an article."""
     for batch in batches:
-        texts, loose, runs, contents, short = [], [], [], [], []
+        texts, loose, runs, contents = [], [], [], []
         for html in batch.column("html").to_pylist():
             blocks = page_blocks(html or "")
             main = [b.text for b in blocks if b.article and not b.aside]
@@ -149,7 +155,6 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts.append("\n".join(main))
             loose.append(free)
             runs.append([_run_hash(words[i : i + RUN_WORDS]) for i in range(len(words) - RUN_WORDS + 1)])
-            short.append([(_run_hash(own), n) for n, own in enumerate(map(str.split, main)) if RUN_WORDS <= len(own) <= NOTICE_WORDS])
             contents.append(xxhash.xxh64_intdigest(max(main or free, key=len, default="")) >> 1)
         yield pa.RecordBatch.from_arrays(
             [
@@ -158,9 +163,8 @@ def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(loose, pa.list_(pa.string())),
                 pa.array(runs, pa.list_(pa.int64())),
                 pa.array(contents, pa.int64()),
-                pa.array(short, pa.list_(pa.struct([("run", pa.int64()), ("at", pa.int32())]))),
             ],
-            ["page_id", "url", "host", "text", "loose", "runs", "content", "short"],
+            ["page_id", "url", "host", "text", "loose", "runs", "content"],
         )
 
 
@@ -192,17 +196,6 @@ def _strip_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def _without_notices(declared: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` of pages with a declared article, without the notices that their host repeats inside articles."""
-    blocks = declared.select("host", "content", F.inline("short")).select("host", "run", "content")
-    repeated = blocks.distinct().groupBy("host", "run").count().where(F.col("count") >= NOTICE_PAGES)
-    notices = repeated.groupBy("host").agg(F.collect_set("run").alias("notices")).checkpoint()
-    dropped = F.filter("short", lambda block: F.array_contains("notices", block["run"]))["at"]
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains(dropped, at))
-    text = F.when(F.size(dropped) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return declared.join(sent_if_small(notices), "host", "left").select("page_id", "url", text.alias("text"))
-
-
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text``, ``n_chars`` of every page.
 
@@ -218,7 +211,7 @@ def main_text(pages: DataFrame) -> DataFrame:
         "page_id", F.col("url").cast("string").alias("url"), url_host(F.coalesce("url", F.lit(""))).alias("host"), F.col("html").cast("string").alias("html")
     )
     key = f"page_id {dict(pages.dtypes)['page_id']}, url string"
-    found = "loose array<string>, runs array<bigint>, content bigint, short array<struct<run: bigint, at: int>>"
+    found = "loose array<string>, runs array<bigint>, content bigint"
     read = rows.mapInArrow(_read_pages, f"{key}, host string, text string, {found}").checkpoint()
     undeclared = read.where(F.size("loose") > 0)
     runs = read.select("host", "content", F.explode("runs").alias("run"))
@@ -230,5 +223,5 @@ def main_text(pages: DataFrame) -> DataFrame:
         .agg(F.collect_set("run").alias("repeated"))
     )
     judged = undeclared.select("page_id", "url", "loose").join(on_page, "page_id", "left").mapInArrow(_strip_repeated, f"{key}, text string")
-    declared = _without_notices(read.where(F.size("loose") == 0))
+    declared = read.where(F.size("loose") == 0).select("page_id", "url", "text")
     return declared.unionByName(judged).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -1,3 +1,6 @@
+import random
+import time
+
 import numpy as np
 
 from loggerlake.llm.corpus_queries import embedding_neighbours
@@ -59,14 +62,53 @@ def test_unmarked_runs_repeated_on_a_host_go(spark):
     assert got[9] == f"{notice}\nalone" and got[10] == own[0]
 
 
-def test_notices_repeated_inside_declared_articles_go(spark):
+def test_repeated_runs_equal_brute_force(spark):
+    """Pages of one host, put together from few shared and many own passages without marks."""
+    rng = random.Random(12)
+    shared = [" ".join(f"s{k}w{i}" for i in range(rng.randrange(5, 20))) for k in range(6)]
+    pages = {}
+    for n in range(25):
+        blocks = [" ".join(f"p{n}b{k}w{i}" for i in range(rng.randrange(1, 30))) for k in range(3)] + rng.sample(shared, 2)
+        blocks.append(f"p{n} " + " ".join(f"long{i}" for i in range(40)) if n % 5 == 0 else " ".join(f"own{n}w{i}" for i in range(45)))
+        rng.shuffle(blocks)
+        pages[n] = blocks
+    streams = {n: " ".join(blocks).split() for n, blocks in pages.items()}
+    holders = {}
+    for n, words in streams.items():
+        for i in range(len(words) - 7):
+            holders.setdefault(tuple(words[i : i + 8]), set()).add(n)
+    want = {}
+    for n, words in streams.items():
+        covered = {k for i in range(len(words) - 7) if len(holders[tuple(words[i : i + 8])]) > 1 for k in range(i, i + 8)}
+        at, kept = 0, []
+        for block in pages[n]:
+            own = block.split()
+            kept.append(" ".join(w for k, w in enumerate(own, at) if k not in covered))
+            at += len(own)
+        want[n] = "\n".join(filter(None, kept))
+    rows = [(n, f"http://h.com/{n}", "".join(f"<div>{b}</div>" for b in blocks)) for n, blocks in pages.items()]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == want
+
+
+def test_articles_stay_whole_whatever_other_pages_hold(spark):
     notice = "read more stories like this one in our weekly letter"
-    quoted = " ".join(f"q{i}" for i in range(60))
-    own = [" ".join(f"p{n}w{i}" for i in range(70)) for n in range(6)]
-    pages = [(n, f"http://h.com/{n}", f"<article><p>{text}</p><p>{notice}</p><p>{quoted}</p></article>") for n, text in enumerate(own)]
-    pages += [(9, "http://other.com/", f"<article><p>{notice}</p></article>")]
-    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
-    assert [got[n] for n in range(6)] == [f"{text}\n{quoted}" for text in own] and got[9] == notice
+    pages = [(n, f"http://h.com/{n}", f"<article><h1>One title</h1><p>text {n}</p><p>{notice}</p><p>so <math>x = 1</math></p></article>") for n in range(9)]
+    rows = spark.createDataFrame(pages, "page_id bigint, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text(rows).collect()} == {n: f"One title\ntext {n}\n{notice}\nso x = 1" for n in range(9)}
+    assert main_text(rows.limit(0)).collect() == []
+
+
+def test_comment_articles_go():
+    page = "<article class='post comments-open'><p>text</p><article class='comment' id=comment-7><p>no</p></article></article><article class='comment even'>no</article>"
+    assert [b.text for b in page_blocks(page) if b.article and not b.aside] == ["text"]
+
+
+def test_broken_markup_takes_linear_time():
+    for text in ("<a " * 300_000, "<div>" * 100_000 + "</p>" * 100_000, "<title>" * 100_000, "<!x" * 300_000, "<a \"" * 200_000, "<div class=" * 90_000):
+        started = time.monotonic()
+        page_blocks(text)
+        assert time.monotonic() - started < 10
 
 
 def test_unclosed_elements_end_with_their_parent():

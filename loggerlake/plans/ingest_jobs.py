@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loggerlake.functions.names import folder_batch_seq, folder_network
@@ -38,13 +38,17 @@ from loggerlake.sources import workbooks as W
 
 
 class Inputs:
-    """The tables an ingest reads, loaded lazily from ``root``; only exports of ``kinds`` are parsed."""
+    """The tables an ingest reads, loaded lazily from ``root``; only exports of ``kinds`` are parsed.
 
-    def __init__(self, spark: SparkSession, root: str, kinds: Sequence[str] = X.KINDS):
-        self.spark, self.root, self.kinds = spark, root, kinds
+    ``listed`` limits the listing of exports, for an ingest of some trips only.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kinds: Sequence[str] = X.KINDS, listed: Column | None = None):
+        self.spark, self.root, self.kinds, self.listed = spark, root, kinds, listed
 
     def table(self, name: str) -> DataFrame:
-        return T.read_table(self.spark, self.root, name)
+        found = T.read_table(self.spark, self.root, name)
+        return found.where(self.listed) if name == "export_files" and self.listed is not None else found
 
     @cached_property
     def matched(self) -> DataFrame:

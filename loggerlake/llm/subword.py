@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 
 WORD_END = 0x400
 BATCH_CHARS = 1_000_000
-#: Different words, pieces of words and pairs of tokens that a process remembers at most; beyond that it starts anew.
-MEMORY_WORDS = 60_000
-MEMORY_PIECES = 100_000
+#: Different words and pairs of tokens that a process remembers at most; beyond that it starts anew.
+MEMORY_WORDS = 200_000
 MEMORY_PAIRS = 200_000
 #: The pre-tokeniser's split pattern: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -57,7 +56,10 @@ class PairTable:
         self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.letters = {i: self._inner(t) for t, i in model["vocab"].items() if t not in self.special}
         self.ids = {t: i for i, t in self.letters.items()}
-        self.ranks = {tuple(map(self._inner, pair)): n for n, pair in enumerate(model["merges"])}
+        self.rules = [tuple(map(self._inner, pair)) for pair in model["merges"]]
+        self.ranks = {pair: n for n, pair in enumerate(self.rules)}
+        self.built_by = {left + right: n for n, (left, right) in enumerate(self.rules)}
+        self._alone: dict[int, bool] = {}
         self.known_pairs: dict[int, bool] = {}
 
     def _inner(self, token: str) -> str:
@@ -76,10 +78,32 @@ class PairTable:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def stands_alone(self, token: int) -> bool:
+        """Whether merging a token's letters gives that token."""
+        known = self._alone.get(token)
+        if known is None:
+            known = self._alone[token] = self.merged(self.letters[token]) == [self.letters[token]]
+        return known
+
     def follows(self, before: int, token: int) -> bool:
-        """Whether both tokens stay apart when their letters are merged; -1 stands for a word's start."""
-        apart = [self.letters[t] for t in (before, token) if t >= 0]
-        return self.merged("".join(apart)) == apart
+        """Whether both tokens stay apart when their letters are merged; -1 stands for a word's start.
+
+        The merges that built both tokens are undone, the latest first. Each
+        step shows two parts that once met at the border; the tokens stay
+        apart if no rule joined such parts before they grew on.
+        """
+        if before < 0 or not self.stands_alone(token):
+            return self.stands_alone(token)
+        left, right, limit = self.letters[before], self.letters[token], len(self.rules)
+        while self.ranks.get((left, right), limit) >= limit:
+            left_rank, right_rank = self.built_by.get(left, -1), self.built_by.get(right, -1)
+            if left_rank == right_rank == -1:
+                return True
+            if left_rank > right_rank:
+                left, limit = self.rules[left_rank][1], left_rank
+            else:  # of equal rules the one further left comes first, so the border's own rank counts too
+                right, limit = self.rules[right_rank][0], right_rank + 1
+        return False
 
 
 class SubwordEncoder:
@@ -92,57 +116,68 @@ class SubwordEncoder:
         for token, letters in self.table.letters.items():
             self._matches.add_word(letters, (token, len(letters)))
         self._matches.make_automaton()
-        self._special = regex.compile("(" + "|".join(map(regex.escape, self.table.special)) + ")") if self.table.special else None
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._special = regex.compile("(" + "|".join(map(regex.escape, self.table.special)) + ")")
         self._words: dict[str, tuple[int, ...]] = {}
 
     def _encode_piece(self, piece: str) -> tuple[int, ...]:
-        letters = "".join([self._bytes[b] for b in piece.encode("utf-8", "replace")])
+        if piece.isascii() and piece.isprintable():
+            letters = piece  # such bytes stand for themselves
+        else:
+            letters = "".join([self._bytes[b] for b in piece.encode("utf-8", "replace")])
         letters = letters[:-1] + chr(ord(letters[-1]) + WORD_END)
-        last = [-1] * (len(letters) + 1)
-        length = [0] * (len(letters) + 1)
+        # The token that ends each prefix; the entry behind them, also reached as -1, is the word's start.
+        last = [None] * len(letters) + [-1]
         pairs = self.table.known_pairs
         for at, (token, size) in self._matches.iter(letters):
-            if length[at + 1]:
-                continue
-            before = last[at + 1 - size]
-            pair = before << 32 | token
-            fits = pairs.get(pair)
-            if fits is None:
-                fits = pairs[pair] = self.table.follows(before, token)
-            if fits:
-                last[at + 1], length[at + 1] = token, size
-        ids, at = [], len(letters)
-        while at:
-            ids.append(last[at])
-            at -= length[at]
-        return tuple(reversed(ids))
-
-    def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
+            if last[at] is None:
+                before = last[at - size]
+                pair = before << 32 | token
+                try:
+                    fits = pairs[pair]
+                except KeyError:
+                    fits = pairs[pair] = self.table.follows(before, token)
+                if fits:
+                    last[at] = token
+        ids, at = [], len(letters) - 1
+        while at >= 0:
+            token = last[at]
+            ids.append(token)
+            at -= len(self.table.letters[token])
+        ids.reverse()
+        return tuple(ids)
+
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        pieces = PIECES.findall(word)
+        if len(pieces) == 1:
+            return self._encode_piece(word)
         ids: list[int] = []
-        for part in self._special.split(chunk) if self._special else [chunk]:
-            if part in self.table.special:
-                ids.append(self.table.special[part])
-                continue
-            for piece in PIECES.findall(normalize("NFC", part).replace("Σ", "σ").lower()):
-                known = self._pieces.get(piece)
-                if known is None:
-                    known = self._pieces[piece] = self._encode_piece(piece)
-                ids.extend(known)
+        for piece in pieces:
+            known = self._words.get(piece)
+            if known is None:
+                known = self._words[piece] = self._encode_piece(piece)
+            ids.extend(known)
         return tuple(ids)
 
+    def _encode_plain(self, text: str) -> list[int]:
+        text = normalize("NFC", text).replace("Σ", "σ").lower()
+        found = _CHUNKS.findall(text) if _INFORMATION_SEPARATORS.search(text) else text.split()
+        words = self._words
+        for word in set(found):
+            if word not in words:
+                words[word] = self._encode_word(word)
+        return list(chain.from_iterable(map(words.__getitem__, found)))
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text; strings of special tokens give their ids."""
-        chunks = _CHUNKS.findall(text) if _INFORMATION_SEPARATORS.search(text) else text.split()
-        words = self._words
-        for chunk in set(chunks):
-            if chunk not in words:
-                words[chunk] = self._encode_chunk(chunk)
-        ids = list(chain.from_iterable(map(words.__getitem__, chunks)))
-        if len(words) > MEMORY_WORDS:
-            words.clear()
-        if len(self._pieces) > MEMORY_PIECES:
-            self._pieces.clear()
+        special = self.table.special
+        if any(token in text for token in special):
+            ids: list[int] = []
+            for part in self._special.split(text):
+                ids.extend([special[part]] if part in special else self._encode_plain(part))
+        else:
+            ids = self._encode_plain(text)
+        if len(self._words) > MEMORY_WORDS:
+            self._words.clear()
         if len(self.table.known_pairs) > MEMORY_PAIRS:
             self.table.known_pairs.clear()
         return ids
@@ -150,7 +185,6 @@ class SubwordEncoder:
     def forget(self) -> None:
         """Release what was learned of words; the vocabulary stays."""
         self._words.clear()
-        self._pieces.clear()
         self.table.known_pairs.clear()
 
     def decode(self, ids: list[int]) -> str:

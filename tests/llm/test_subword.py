@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loggerlake.llm.corpus_queries import word_vocabulary
-from loggerlake.llm.subword import SubwordEncoder, encode_texts, token_digests
+from loggerlake.llm.subword import WORD_END, SubwordEncoder, encode_texts, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,15 @@ def test_random_texts_encode_like_the_library(library, encoder):
         assert encoder.decode(expected) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_pairs_stay_apart_as_in_plain_merging(encoder):
+    table, rng = encoder.table, random.Random(5)
+    tokens = list(table.letters)
+    within = [token for token, letters in table.letters.items() if ord(letters[-1]) < WORD_END]
+    for before, token in zip(rng.choices(within, k=20_000), rng.choices(tokens, k=20_000), strict=True):
+        apart = [table.letters[before], table.letters[token]]
+        assert table.follows(before, token) == (table.merged("".join(apart)) == apart), apart
+
+
 def test_documents_encode_like_the_library(spark, small_root, library):
     documents = spark.read.parquet(f"{small_root}/documents.parquet")
     texts = {r["doc_id"]: r["text"] for r in documents.collect()}

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WORD_END = 0x400
 BATCH_CHARS = 1_000_000
 #: Different words and pairs of tokens that a process remembers at most; beyond that it starts anew.
-MEMORY_WORDS = 200_000
+MEMORY_WORDS = 160_000
 MEMORY_PAIRS = 200_000
 #: The pre-tokeniser's split pattern: contractions, letters, single digits, other signs.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")

@@ -1,164 +1,60 @@
 """Learned checks: clogged rain gauges and the level loggers' response to rain.
 
-Both jobs build their feature tables with DataFrame aggregations and fit
-Spark MLlib models, so training and scoring run on the executors; nothing
-is collected to the driver. The models are small (a handful of features),
-and their fitted coefficients travel in the task closures as usual.
+Both jobs learn from the study network's hourly readings and from the archive
+with all newer readings merged in.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loggerlake.functions.labels import normalize_label
+from loggerlake.operators import clogging, rain_response
 from loggerlake.operators import hydro as H
+from loggerlake.operators.quality import null_out_of_bounds
 from loggerlake.plans.archive_jobs import merge_observations
 from loggerlake.session import ensure_rdd_checkpoint_dir
 from loggerlake.sources import tables as T
 
-# Field-log labels that mean a rain gauge funnel was blocked.
-CLOG_LABELS = ("clogged",)
 
-CLOG_FEATURES = ["total", "readings", "network_median", "network_wet_share", "dry_while_wet", "t_min"]
-LEVEL_FEATURES = ["rain_1h", "rain_6h", "rain_24h", "rain_7d", "month_sin", "month_cos"]
+def model_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Plausible rain and water heights of the archive's and the study's stations, with their ``network``.
 
-
-def gauge_day_features(archive: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per gauge-day: own total and count, the network's median total and wet share, and the minimum temperature."""
-    daily = H.daily_precipitation(archive).join(H.gauge_networks(catalog), "station")
-    net = daily.groupBy("network", "day").agg(
-        F.median("total").alias("network_median"),
-        F.avg((F.col("total") >= 5).cast("double")).alias("network_wet_share"),
-    )
-    frost = H.frost_days(archive).select("station", "day", "t_min")
-    f = daily.join(net, ["network", "day"]).join(frost, ["station", "day"], "left")
-    dry_wet = ((F.col("total") == 0) & (F.col("network_median") >= 5)).cast("double")
-    return f.select(
-        "station",
-        "network",
-        "day",
-        "total",
-        F.col("readings").cast("double").alias("readings"),
-        "network_median",
-        "network_wet_share",
-        dry_wet.alias("dry_while_wet"),
-        F.coalesce(F.col("t_min"), F.lit(0.0)).alias("t_min"),
-    )
-
-
-def clog_labels(notes: DataFrame, observations: DataFrame, gauge_days: DataFrame) -> DataFrame:
-    """Gauge-days (``station``, ``day``) the field log calls clogged: days inside labelled ranges, or of a labelled trip.
-
-    As for masks, a range without an end is open and one that ends before it
-    starts is void.
+    They are written once to the shared checkpoint folder. Stations that the
+    catalogue doesn't name have no network.
     """
-    clog = notes.where(normalize_label("label").isin(list(CLOG_LABELS)))
-    ranges = clog.where("start_ts IS NOT NULL AND (end_ts IS NULL OR end_ts >= start_ts)").select("station", "start_ts", "end_ts")
-    inside = (F.col("day") >= F.to_date("start_ts")) & (F.col("end_ts").isNull() | (F.col("day") <= F.to_date("end_ts")))
-    ranged = gauge_days.select("station", "day").join(ranges, "station").where(inside).select("station", "day")
-    trips = clog.where(F.col("start_ts").isNull() & F.col("batch_seq").isNotNull()).select("station", "batch_seq").distinct()
-    trip_days = (
-        observations.where(F.col("ts").isNotNull())
-        .join(trips, ["station", "batch_seq"])
-        .select("station", F.to_date("ts").alias("day"))
-    )
-    return ranged.unionByName(trip_days).distinct().withColumn("label", F.lit(1.0))
-
-
-def merged_readings(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
-    """The archive with all newer readings merged in, written once to the shared checkpoint folder."""
     ensure_rdd_checkpoint_dir(spark)
-    merged = merge_observations(spark, root)
-    return (merged if source is None else merged.where(F.col("source") == source)).checkpoint()
-
-
-def fit_clog_model(data: DataFrame) -> DataFrame:
-    """Fit the clogging classifier on labelled gauge-days and score them all.
-
-    ``data`` has the ``CLOG_FEATURES`` columns and ``label`` (1.0 clogged);
-    both classes are weighted to count equally. With a boolean ``held_out``
-    column, rows marked true are left out of the fit (and still scored).
-    Returns ``data`` with ``score``, the fitted probability of clogging (null
-    when only one class is present, as nothing can be learnt then).
-    """
-    train = data.where(~F.col("held_out")) if "held_out" in data.columns else data
-    if train.select("label").distinct().count() < 2:
-        return data.withColumn("score", F.lit(None).cast("double"))
-    pos = train.select(F.avg("label")).scalar()
-    weight = F.when(F.col("label") == 1, F.lit(0.5) / F.greatest(pos, F.lit(1e-6))).otherwise(
-        F.lit(0.5) / F.greatest(F.lit(1.0) - pos, F.lit(1e-6))
-    )
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=CLOG_FEATURES, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="_features"),
-            LogisticRegression(featuresCol="_features", labelCol="label", weightCol="_w", regParam=0.01, maxIter=50),
-        ]
-    )
-    model = pipe.fit(train.withColumn("_w", weight))
-    scored = model.transform(data.withColumn("_w", F.lit(1.0)))
-    return scored.select(*data.columns, vector_to_array("probability")[1].alias("score"))
+    used = "(source = 'rain_gauge' AND parameter = 'Precipitation') OR (source = 'level' AND parameter = 'water_height')"
+    networks = T.catalog(spark, root).groupBy("source", "station").agg(F.min("network").alias("network"))
+    bounded = null_out_of_bounds(merge_observations(spark, root).where(used), T.read_table(spark, root, "value_bounds"))
+    columns = ["network", "source", "parameter", "station", "ts", "value"]
+    archived = bounded.join(networks, ["source", "station"], "left").select(columns)
+    study = T.read_table(spark, root, "study_hourly").where(used).select(columns)
+    return archived.unionByName(study).where("value IS NOT NULL").checkpoint()
 
 
 def clog_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Score every gauge-day for clogging with a logistic model trained on field-log labels.
-
-    Positive examples are gauge-days the field log marks clogged; all other
-    gauge-days are negatives. Returns the features, the label and the
-    fitted probability per gauge-day.
-    """
-    feats = gauge_day_features(merged_readings(spark, root, "rain_gauge"), T.catalog(spark, root))
-    labels = clog_labels(T.read_table(spark, root, "field_notes"), T.observations(spark, root), feats)
-    data = feats.join(labels, ["station", "day"], "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
-    scored = fit_clog_model(data)
-    return scored.select("station", "day", *CLOG_FEATURES, F.col("label").cast("int").alias("clogged"), "score")
-
-
-def event_features(archive: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per interflow event: network rain in the hour, 6 hours, day and week before it, and the season."""
-    events = H.interflow_events(archive)
-    out = events.select("station", "start_ts", "peak")
-    for name, hours in (("rain_1h", 1), ("rain_6h", 6), ("rain_24h", 24), ("rain_7d", 168)):
-        r = H.rain_before_events(events, archive, catalog, hours).select("station", "start_ts", F.col("rain_24h").alias(name))
-        out = out.join(r, ["station", "start_ts"], "left")
-    month = F.month("start_ts").cast("double")
-    return out.select(
-        "station",
-        "start_ts",
-        "peak",
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("rain_1h", "rain_6h", "rain_24h", "rain_7d")],
-        F.sin(month * F.lit(3.141592653589793 / 6)).alias("month_sin"),
-        F.cos(month * F.lit(3.141592653589793 / 6)).alias("month_cos"),
-    )
-
-
-def fit_peak_model(feats: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """Fit peak ~ rain features on about ``train_share`` of events, chosen by a hash of station and start, and predict all.
+    """Score every gauge-day for clogging with models trained on field-log labels.
 
-    ``held_out`` marks the events the fit never saw, so their prediction
-    error measures the model honestly.
+    Gauge-days that the field logs mark clogged are positive examples, all others
+    negative ones. No score comes from a model that has seen the gauge. Returns the
+    features, the label (``clogged``) and the score per gauge-day.
     """
-    split = feats.withColumn("held_out", F.pmod(F.xxhash64("station", "start_ts"), F.lit(1000)) >= train_share * 1000)
-    train = split.where(~F.col("held_out"))
-    if train.isEmpty():
-        return split.withColumn("predicted_peak", F.lit(None).cast("double"))
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=LEVEL_FEATURES, outputCol="_features"),
-            LinearRegression(featuresCol="_features", labelCol="peak", regParam=0.1),
-        ]
+    days = clogging.gauge_day_features(H.rain(model_readings(spark, root))).checkpoint()
+    notes = T.read_table(spark, root, "field_notes").select("station", "start_ts", "end_ts", "label", "batch_seq")
+    study_notes = T.read_table(spark, root, "study_notes").select("station", "start_ts", "end_ts", "label")
+    labels = clogging.clog_labels(notes.unionByName(study_notes, allowMissingColumns=True), T.observations(spark, root), days)
+    data = days.join(labels, ["station", "day"], "left").withColumn("label", F.coalesce("label", F.lit(0.0))).checkpoint()
+    scored = clogging.score_unseen_gauges(data)
+    return scored.select(
+        "station", "day", "network", "total", "network_total", *clogging.FEATURES, F.col("label").cast("int").alias("clogged"), "score"
     )
-    pred = pipe.fit(train).transform(split)
-    return pred.select(*split.columns, F.col("prediction").alias("predicted_peak"))
 
 
 def level_response_model(spark: SparkSession, root: str) -> DataFrame:
-    """Predict each interflow event's peak water height from the rain before it."""
-    pred = fit_peak_model(event_features(merged_readings(spark, root), T.catalog(spark, root)))
-    return pred.select("station", "start_ts", *LEVEL_FEATURES, "peak", "predicted_peak", "held_out")
+    """Learn how each level logger's water follows its network's rain, and predict the peak of every interflow event."""
+    readings = model_readings(spark, root)
+    levels = readings.where("source = 'level'")
+    networks = levels.groupBy("station").agg(F.min("network").alias("network"))
+    events = H.interflow_events(readings).join(networks, "station")
+    return rain_response.event_peaks(events, levels, H.rain(readings))

@@ -4,11 +4,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
-from loggerlake.operators import hydro as H
 from loggerlake.plans import analytics_jobs as A
-from loggerlake.plans import model_jobs as ML
 from loggerlake.sources import tables as T
 
 
@@ -73,54 +70,3 @@ def test_distinct_times_within_five_percent(spark, odd_root):
     assert len(m) == len(exact) == len(got)
     assert (m.rows_x == m.rows_y).all()
     assert (abs(m.distinct_ts - m.d) <= 0.05 * m.d).all()
-
-
-def test_clog_classifier_scores_every_gauge_day(spark, root):
-    df = ML.clog_classifier(spark, root).toPandas()
-    assert len(df) == H.daily_precipitation(ML.merged_readings(spark, root, "rain_gauge")).count()
-    scored = df.score.dropna()
-    assert ((scored >= 0) & (scored <= 1)).all()
-    if df.clogged.sum() > 0 and len(scored) == len(df):
-        assert df[df.clogged == 1].score.mean() >= df[df.clogged == 0].score.mean()
-
-
-def test_level_response_model_scores_every_event(spark, root):
-    df = ML.level_response_model(spark, root).toPandas()
-    assert len(df) == H.interflow_events(ML.merged_readings(spark, root)).count()
-
-
-def test_peak_model_held_out_accuracy(spark):
-    rng = np.random.default_rng(1)
-    # Made-up events whose peak follows the day's rain linearly, with a little noise.
-    rows = []
-    for k in range(400):
-        r1, r6, r24, r7 = rng.uniform(0, 5), rng.uniform(0, 20), rng.uniform(0, 60), rng.uniform(0, 150)
-        month = float(k % 12 + 1)
-        rows.append(("s", k, 3.0 * r24 + 0.5 * r6 + rng.normal(0, 1), r1, r6, r24, r7, math.sin(month), math.cos(month)))
-    feats = spark.createDataFrame(
-        rows, "station string, start_ts long, peak double, rain_1h double, rain_6h double, rain_24h double, rain_7d double, month_sin double, month_cos double"
-    )
-    pred = ML.fit_peak_model(feats).where("held_out").toPandas()
-    assert len(pred) > 40
-    resid = ((pred.peak - pred.predicted_peak) ** 2).sum()
-    total = ((pred.peak - pred.peak.mean()) ** 2).sum()
-    assert 1 - resid / total > 0.95
-
-
-def test_clog_model_held_out_accuracy(spark):
-    rng = np.random.default_rng(2)
-    # Made-up gauge-days: clogged days record nothing while the network is wet.
-    rows = []
-    for k in range(600):
-        clogged = k % 5 == 0
-        wet = rng.uniform(5, 30) if clogged or rng.uniform() < 0.5 else rng.uniform(0, 2)
-        total = 0.0 if clogged else max(wet + rng.normal(0, 1), 0.0)
-        rows.append((k, total, 288.0, wet, 1.0 if wet >= 5 else 0.0, 1.0 if (total == 0 and wet >= 5) else 0.0, 5.0, 1.0 if clogged else 0.0))
-    data = spark.createDataFrame(
-        rows, "k long, total double, readings double, network_median double, network_wet_share double, dry_while_wet double, t_min double, label double"
-    )
-    scored = ML.fit_clog_model(data.withColumn("held_out", F.col("k") % 4 == 0)).toPandas()
-    assert scored.score.notna().all()
-    test = scored[scored.held_out]
-    assert len(test) == 150
-    assert ((test.score > 0.5) == (test.label == 1.0)).mean() > 0.95

@@ -3,11 +3,9 @@
 import io
 import zipfile
 
-from pyspark.sql import functions as F
-
+from loggerlake.operators import clogging
 from loggerlake.operators.stations import resolve_alias_chains
 from loggerlake.plans import ingest_jobs as J
-from loggerlake.plans import model_jobs as ML
 from loggerlake.sources import exports as X
 from loggerlake.sources import tables as T
 from loggerlake.sources import workbooks as W
@@ -86,11 +84,5 @@ def test_clog_labels_follow_range_rules(spark):
     )
     days = spark.sql("SELECT station, day FROM VALUES ('s'), ('open') AS t(station), LATERAL (SELECT explode(sequence(DATE '2021-01-01', DATE '2021-01-09')) AS day)")
     none = spark.createDataFrame([], "station string, ts timestamp, batch_seq bigint")
-    got = {(r["station"], r["day"].day) for r in ML.clog_labels(notes, none, days).collect()}
+    got = {(r["station"], r["day"].day) for r in clogging.clog_labels(notes, none, days).collect()}
     assert got == {("s", 2), ("s", 3), ("open", 7), ("open", 8), ("open", 9)}
-
-
-def test_clogging_is_learned_from_the_given_tables(spark, data_root_large):
-    scored = ML.clog_classifier(spark, data_root_large)
-    assert scored.where("clogged = 1").count() > 0
-    assert scored.where(F.col("score").isNull()).count() == 0

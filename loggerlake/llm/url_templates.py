@@ -33,8 +33,9 @@ RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
-#: A segment value in a smaller share of a host's URLs at its depth is variable.
+#: A segment value in a smaller share of a host's URLs at its depth, or in fewer URLs, is variable.
 LITERAL_SHARE = 0.02
+LITERAL_URLS = 2
 #: Labelled URLs that a parent's share counts as in its branches.
 SMOOTHING = 5.0
 #: Standard deviations from the parent's share from which a branch stands for itself.
@@ -70,7 +71,9 @@ def _templates(forms: DataFrame) -> DataFrame:
     parts = forms.select("host", "form", "n", F.posexplode(F.split("form", "/")).alias("depth", "part"))
     counts = parts.groupBy("host", "depth", "part").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("host", "depth").agg(F.sum("n").alias("total"))
-    literal = counts.join(totals, ["host", "depth"]).where(F.col("n") >= F.col("total") * LITERAL_SHARE).select(
+    literal = counts.join(totals, ["host", "depth"]).where(
+        (F.col("n") >= F.col("total") * LITERAL_SHARE) & (F.col("n") >= LITERAL_URLS)
+    ).select(
         "host", "depth", "part", F.col("part").alias("literal")
     )
     named = parts.join(literal, ["host", "depth", "part"], "left").withColumn("literal", F.coalesce("literal", F.lit("*")))
@@ -122,14 +125,14 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ``verdict`` is that of the longest fitting rule; else ``block`` if more than
     half of the labelled URLs of the page's template count as blocked, and
     ``allow`` otherwise. A null URL or one without ``://`` has empty host and
-    path and is judged like any other. Digits in segments count as variable at
-    once. Only ``page_id`` and ``url`` are read; repeated rows stay.
+    path and is judged like any other. In a ``template``, ``*`` stands for a number
+    or a whole variable segment. Only ``page_id`` and ``url`` are read; repeated rows stay.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     urls = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
     urls = urls.select(
         "*",
-        F.regexp_replace(F.regexp_replace("path", "^/+|/+$", ""), "[0-9]+", "#").alias("form"),
+        F.regexp_replace(F.regexp_replace("path", "^/+|/+$", ""), "[0-9]+", "*").alias("form"),
         rule_for(F.col("host"), F.col("path"), rules).alias("found"),
     ).select("page_id", "host", "path", "form", "found.rule", "found.verdict")
     forms = judged_forms(urls).checkpoint()

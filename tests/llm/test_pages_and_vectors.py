@@ -39,6 +39,13 @@ def test_unruled_urls_follow_their_template(spark):
     assert (verdicts[80], verdicts[81]) == ("block", "allow")
 
 
+def test_variable_segments_become_wildcards_on_hosts_with_few_urls(spark):
+    urls = ["http://s.com/de/first-title", "http://s.com/de/second-title/2", "http://s.com/fr/third-title", "http://s.com/fr/v12.html", "http://t.com/once"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = {r["page_id"]: r["template"] for r in judge_urls(pages).collect()}
+    assert found == {0: "de/*", 1: "de/*/*", 2: "fr/*", 3: "fr/*", 4: "*"}
+
+
 ARTICLE = "<article><h1>Title &amp; more</h1><p>First  <b>bold</b>\nline<br>next<script>var t='</p>'</script><p>Second &lt;b&gt; &am</p><div class='comments'><p>Nice!</p></div></article>"
 
 

@@ -82,3 +82,24 @@ def test_notice_with_an_added_word_is_found_over_neighbouring_diagonals(spark):
     documents = spark.createDataFrame(NOTICES, "doc_id bigint, text string").where("doc_id = 3")
     notice = license_notices(documents).where("NOT phrase AND first_word = 0").collect()
     assert notice and notice[0]["label"] == "gpl" and notice[0]["cover"] < 1
+
+
+def test_licences_with_nearly_the_same_notice_keep_their_own_labels(spark):
+    lines = {
+        "Licensed under the Mozilla Public License, version 2.0.": "mpl",
+        "Licensed under the Sample Public License, version 2.0.": "",
+        "Licensed under the Apache License, Version 2.0 (the License)": "apache",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.": "cc-by-nc-nd",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+        'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
+        "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software": "mit",
+    }
+    documents = spark.createDataFrame([(n, "Some words before. " + t) for n, t in enumerate(lines)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r["labels"] for r in license_summary(documents).collect()}
+    assert got == dict(enumerate(lines.values()))

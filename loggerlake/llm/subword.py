@@ -55,7 +55,6 @@ class PairTable:
         self.special = {t["content"]: t["id"] for t in loaded["added_tokens"]}
         self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self.letters = {i: self._inner(t) for t, i in model["vocab"].items() if t not in self.special}
-        self.ids = {t: i for i, t in self.letters.items()}
         self.rules = [tuple(map(self._inner, pair)) for pair in model["merges"]]
         self.ranks = {pair: n for n, pair in enumerate(self.rules)}
         self.built_by = {left + right: n for n, (left, right) in enumerate(self.rules)}
@@ -232,6 +231,7 @@ def encode_texts(texts: DataFrame, vocabulary: str) -> DataFrame:
             if ids:
                 yield packed(ids, tokens)
         encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     columns = texts.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return columns.mapInArrow(encode, "doc_id bigint, token_ids array<int>, decoded string")

@@ -12,8 +12,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 400_000
+#: Bytes of a batch of rows sent to Python, from which it is closed.
+BATCH_BYTES = 2_000_000
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Set how many bytes of rows the session sends to Python at a time to ``BATCH_BYTES``.
+
+    Spark counts 10,000 rows to a batch, which are some tens of megabytes of
+    text for each running task, held by the executor and by Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 class TextBlock(NamedTuple):

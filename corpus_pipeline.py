@@ -12,17 +12,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from loggerlake.llm import corpus_queries, decontamination, language, near_duplicates, secret_findings, subword
+from loggerlake.llm.text_blocks import send_small_batches
 from loggerlake.session import checkpoint_root
 from loggerlake.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language can't be told; languages are learned from the documents themselves."""
+    send_small_batches(spark)
     return language.known_language_texts(docs, language.fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    send_small_batches(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
@@ -33,11 +36,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace credentials within the texts."""
+    send_small_batches(spark)
     return secret_findings.without_secrets(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, ready for training, and what they decode to."""
+    send_small_batches(spark)
     return subword.encode_texts(docs, corpus_queries.word_vocabulary())
 
 

@@ -49,11 +49,14 @@ def _dialect_rows(files: DataFrame, d: X.Dialect) -> DataFrame:
     if d.strict_time:
         data = F.slice("_lines", d.first_line, F.greatest(F.size("_lines"), F.lit(1)))
 
-        def bad(line: Column) -> Column:
-            t = d.time_text(X.csv_cells(line))
+        def bad(line: Column, time_at: Column) -> Column:
+            t = F.get(X.csv_cells(line), time_at)
             return ~_blank(line) & ~_blank(t) & d.parse_time(t).isNull()
 
-        m = m.where(~F.exists(data, bad))
+        # The lines meet the time's position as fields of one value: read as a column, the position
+        # would be worked out from the whole file again for every line.
+        file = F.struct(data.alias("lines"), F.col("_i_ts").alias("time_at"))
+        m = m.where(~F.exists(F.array(file), lambda f: F.exists(f["lines"], lambda line: bad(line, f["time_at"]))))
     rows = X.parse_lines(d, _explode_lines(m, d.first_line))
     ok = rows.where(F.col("header_ok") & F.col("ts").isNotNull())
     long = X.to_long(ok, _SOURCE_OF[d.kind], d.parameters)

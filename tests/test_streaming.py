@@ -3,12 +3,14 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loggerlake.schema import FIELD_NOTE_SCHEMA, OBSERVATION_SCHEMA
 from loggerlake.streaming import jobs as S
+from loggerlake.streaming.ingest import parse_export_files
 from tests.support import assert_same
 
 CASES = [
@@ -103,3 +105,18 @@ def test_run_stopped_between_micro_batches_resumes(spark, scratch_dir):
     assert sorted(r["last"]["value"] for r in facts.collect()) == [1.0, 2.0, 3.0]
     rain = spark.createDataFrame([("G", dt.datetime(2021, 5, 1), (1, "a", 1, 0.2))] * 2, "station string, ts timestamp, last struct<batch_seq:bigint,file:string,row_seq:bigint,value:double>")
     assert [(r["total"], r["readings"]) for r in S.hourly_totals(rain).collect()] == [(0.2, 1)]
+
+
+def test_time_to_parse_an_export_grows_with_its_lines_only(spark):
+    """Two made-up exports of a level logger; the second is rejected for a malformed time on its last line."""
+    n = 12_000
+    lines = [f"{i},{1 + i // 1440}/5/2021 {i // 60 % 24}:{i % 60}:0,5.5,6.5,{i}" for i in range(n)]
+    good = "\n".join(["Sample,Date Time,Water,Logger,Height", *lines])
+    files = [("data-BB0/2021/05_20_21", name, text) for name, text in (("WL_Made.csv", good), ("WL_Made_2.csv", f"{good}\n0,no time,1,1,1"))]
+    exports = spark.createDataFrame([(f"{folder}/{name}", folder, name, text) for folder, name, text in files], "path string, folder string, file_name string, text string")
+    catalog = spark.createDataFrame([("level", "Made", "BB0", "WL_Made", "water_height", None)], "source string, station string, network string, file_prefix string, parameter string, channel string")
+    aliases = spark.createDataFrame([], "alias string, kind string, station string")
+    began = time.monotonic()
+    found = parse_export_files(exports, catalog, aliases).groupBy("file", "parameter").count().collect()
+    assert {tuple(r) for r in found} == {("data-BB0/2021/05_20_21/WL_Made.csv", p, n) for p in ("water_temp", "logger_temp", "water_height")}
+    assert time.monotonic() - began < 60

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loggerlake.functions.labels import clean_warning, join_labels, normalize_label
 from loggerlake.operators.sequence import running_total, runs, with_neighbours, with_previous
 from loggerlake.schema import KEY, NETWORK_SPAN, ORDER, SOURCE_PARAMETERS
-from loggerlake.session import ensure_rdd_checkpoint_dir
+from loggerlake.session import ensure_rdd_checkpoint_dir, new_job_folder
 
 # Jump (in the parameter's unit) that makes a single reading a spike.
 SPIKE_THRESHOLDS = {
@@ -261,8 +261,20 @@ def late_batches(observations: DataFrame) -> DataFrame:
 
 
 def replayed_rows(observations: DataFrame) -> DataFrame:
-    """Rows the log holds more than once (all nine columns equal, null equal to null)."""
-    g = observations.groupBy(*observations.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Rows the log holds more than once (all nine columns equal, null equal to null).
+
+    Nearly every row is there once, so rows are told apart by a 64-bit hash first,
+    and only those that share theirs are compared whole. The shared hashes are
+    written to the shared checkpoint folder: as their size is then known, few of
+    them are sent to the log's rows, and the log is not shuffled to meet them.
+    """
+    columns = observations.columns
+    hashed = observations.withColumn("_hash", F.xxhash64(*columns))
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("_hash"))
+    folder = new_job_folder(observations.sparkSession, "replayed-rows")
+    hashed.select("_hash", sharing.alias("_n")).where(F.col("_n") > 1).select("_hash").distinct().write.parquet(folder)
+    shared = observations.sparkSession.read.parquet(folder)
+    g = hashed.join(shared, "_hash", "left_semi").groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") > 1).select("file", "row_seq", "parameter", "batch_seq", "copies")
 
 

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loggerlake.operators.merge import resolve_duplicates
+from loggerlake.operators.quality import replayed_rows
 from loggerlake.plans import analytics_jobs as A
 from loggerlake.plans import archive_jobs as R
 from loggerlake.plans import ingest_jobs as I
 from loggerlake.plans import station_jobs as ST
+from loggerlake.schema import OBSERVATION_SCHEMA
 from loggerlake.sources import tables as T
 
 
@@ -69,3 +71,12 @@ def test_gaps_ignore_input_partitioning(spark, small_root):
 def test_change_capture_has_one_exchange(spark, root):
     plan = _plan(R.archive_changes(spark, root))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_replayed_rows_are_found_without_grouping_the_whole_log(spark):
+    # Made-up log rows: one thrice with nulls, one twice with both zeros, and two that differ in their value only.
+    rows = [("a", None, "x")] * 3 + [("b", 0.0, None), ("b", -0.0, None), ("c", 1.0, None), ("c", 2.0, None)]
+    log = spark.createDataFrame([("level", "S", "p", None, v, w, 20210101, f, 1) for f, v, w in rows], OBSERVATION_SCHEMA)
+    found = replayed_rows(log)
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 1, "p", 20210101, 3), ("b", 1, "p", 20210101, 2)]
+    assert "LeftSemi" in _plan(found)

@@ -3,10 +3,11 @@
 All rows of a series time, archive and every field trip alike, meet in one
 grouped aggregation on (source, station, parameter, ts). The winner is the
 largest (last) or smallest (first) row in arrival order, taken with
-``max``/``min`` over a struct that leads with the arrival columns. Spark
-aggregates partially before the shuffle, so overlapping copies are dropped
-map-side, and because a time key is spread evenly over the hash partitions a
-series that holds a large share of all rows does not make a hot task.
+``max``/``min`` over a struct that leads with the arrival columns. Rows are
+shuffled before they are sorted for this: overlapping copies come from different
+files, so a task that reads a file finds few of them, and would sort all it reads
+in vain. A time key is spread evenly over the hash partitions, so a series that
+holds a large share of all rows does not make a hot task.
 
 Resolving many batches in one pass equals merging them one by one in trip
 order: under each rule the winner is simply the first or last eligible row.
@@ -73,7 +74,8 @@ def resolve_duplicates(
     if with_prior:
         prior = F.struct(F.col("value"), F.col("warning"))
         aggs.append(F.max(F.when(F.col("batch_seq") == 0, prior)).alias("_prior"))
-    grouped = rows.groupBy(*KEY, "ts").agg(*aggs)
+    # Rows meet by their time before they are sorted, so that no task sorts all it has read.
+    grouped = rows.repartition(*KEY, "ts").groupBy(*KEY, "ts").agg(*aggs)
     win = F.coalesce(F.col("_w_last"), F.col("_w_first"))
     cols = [F.col(c) for c in KEY] + [F.col("ts")] + [win[c].alias(c) for c in ["value", "warning"] + ORDER]
     if with_prior:

@@ -80,3 +80,9 @@ def test_replayed_rows_are_found_without_grouping_the_whole_log(spark):
     found = replayed_rows(log)
     assert sorted(tuple(r) for r in found.collect()) == [("a", 1, "p", 20210101, 3), ("b", 1, "p", 20210101, 2)]
     assert "LeftSemi" in _plan(found)
+
+
+def test_merge_sorts_no_rows_before_its_shuffle(spark, root):
+    for job in (R.merge_observations, R.archive_as_of_batch):
+        before_shuffle = _plan(job(spark, root)).split("Exchange hashpartitioning(source", 1)[1]
+        assert "Sort" not in before_shuffle.split("Subquery", 1)[0]

@@ -22,13 +22,15 @@ def chart_points(readings: DataFrame) -> DataFrame:
     Columns: the series, ``level``, ``ts`` and ``value``; among equal values the
     earliest is the lowest or highest, and each reading appears once per level.
     Null values are left out. All readings are reduced to their hours first;
-    months and days are put together from those, so readings are shuffled once,
-    and already reduced.
+    months and days are put together from those. Readings that have a column
+    ``hour`` and lie together by it are not shuffled before they are reduced.
     """
     by_time, low = F.struct("ts", "value"), F.struct("value", "ts")
+    if "hour" not in readings.columns:
+        readings = readings.withColumn("hour", F.date_trunc("hour", "ts"))
     hours = (
         readings.where("value IS NOT NULL")
-        .groupBy(*KEY, F.date_trunc("hour", "ts").alias("hour"))
+        .groupBy(*KEY, "hour")
         .agg(F.min(by_time).alias("first"), F.max(by_time).alias("last"), F.min(low).alias("lowest"), F.max(_reading()).alias("highest"))
     )
     pieces = F.explode(F.array(*[F.struct(F.lit(level).alias("level"), F.date_trunc(level, "hour").alias("piece")) for level in LEVELS]))

@@ -54,6 +54,7 @@ def resolve_duplicates(
     policies: Mapping[str, MergePolicy] = POLICIES,
     keep_null_winners: bool = False,
     with_prior: bool = False,
+    piece: str | None = None,
 ) -> DataFrame:
     """One winning row per (series, ts) under each source's rule.
 
@@ -63,7 +64,10 @@ def resolve_duplicates(
     winners that a rule would delete are kept (the stored form, so that a
     replayed old batch cannot revive a deleted reading). With ``with_prior``
     the archive's own row for the same time is returned as ``prior_value``,
-    ``prior_warning`` and ``prior_present``, from the same aggregation.
+    ``prior_warning`` and ``prior_present``, from the same aggregation. With
+    ``piece`` (such as ``hour``) the result has the start of that piece of time
+    in a column of this name, and all its rows of a series lie together, so
+    that grouping by both needs no further shuffle.
     """
     rows = _eligible(arrivals, policies).withColumn("_last", keep_last_flag(policies))
     entry = F.struct(*[F.col(c) for c in _ROW])
@@ -75,9 +79,13 @@ def resolve_duplicates(
         prior = F.struct(F.col("value"), F.col("warning"))
         aggs.append(F.max(F.when(F.col("batch_seq") == 0, prior)).alias("_prior"))
     # Rows meet by their time before they are sorted, so that no task sorts all it has read.
-    grouped = rows.repartition(*KEY, "ts").groupBy(*KEY, "ts").agg(*aggs)
+    pieces = [piece] if piece else []
+    if piece:
+        rows = rows.withColumn(piece, F.date_trunc(piece, "ts"))
+    grouped = rows.repartition(*KEY, piece or "ts").groupBy(*KEY, *pieces, "ts").agg(*aggs)
     win = F.coalesce(F.col("_w_last"), F.col("_w_first"))
     cols = [F.col(c) for c in KEY] + [F.col("ts")] + [win[c].alias(c) for c in ["value", "warning"] + ORDER]
+    cols += [F.col(c) for c in pieces]
     if with_prior:
         cols += [
             F.col("_prior.value").alias("prior_value"),

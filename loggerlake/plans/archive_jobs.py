@@ -25,14 +25,14 @@ def _arrivals(spark: SparkSession, root: str, obs: DataFrame | None = None, with
     return T.archive_as_arrivals(T.archive(spark, root)).unionByName(obs_rows)
 
 
-def merge_observations(spark: SparkSession, root: str) -> DataFrame:
+def merge_observations(spark: SparkSession, root: str, piece: str | None = None) -> DataFrame:
     """The archive after merging the whole ingest log into it.
 
     One aggregation on (series, ts) resolves every field trip at once under
     each source's duplicate rule; null winners of rain gauges and level
-    loggers are hidden.
+    loggers are hidden. ``piece`` is that of :func:`resolve_duplicates`.
     """
-    return M.resolve_duplicates(_arrivals(spark, root)).select(*ARCHIVE_COLUMNS)
+    return M.resolve_duplicates(_arrivals(spark, root), piece=piece).select(*ARCHIVE_COLUMNS, *([piece] if piece else []))
 
 
 def merge_observations_stored(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ def tip_temperatures(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_points(spark: SparkSession, root: str) -> DataFrame:
     """The readings of every merged series that draw its chart by month, day and hour."""
-    return charts.chart_points(merge_observations(spark, root))
+    return charts.chart_points(merge_observations(spark, root, piece="hour"))
 
 
 def spring_flow_components(spark: SparkSession, root: str) -> DataFrame:

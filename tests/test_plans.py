@@ -8,6 +8,7 @@ from loggerlake.operators.quality import replayed_rows
 from loggerlake.plans import analytics_jobs as A
 from loggerlake.plans import archive_jobs as R
 from loggerlake.plans import ingest_jobs as I
+from loggerlake.plans import series_jobs as SE
 from loggerlake.plans import station_jobs as ST
 from loggerlake.schema import OBSERVATION_SCHEMA
 from loggerlake.sources import tables as T
@@ -86,3 +87,8 @@ def test_merge_sorts_no_rows_before_its_shuffle(spark, root):
     for job in (R.merge_observations, R.archive_as_of_batch):
         before_shuffle = _plan(job(spark, root)).split("Exchange hashpartitioning(source", 1)[1]
         assert "Sort" not in before_shuffle.split("Subquery", 1)[0]
+
+
+def test_chart_points_shuffle_readings_once(spark, root):
+    plan = _plan(SE.chart_points(spark, root))
+    assert plan.count("Exchange hashpartitioning") == 2  # the readings, then their hours

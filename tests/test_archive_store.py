@@ -132,6 +132,15 @@ def test_series_csv_round_trip(spark, small_root):
     assert sorted(back.collect()) == sorted(arch.select(*COLS).collect())
 
 
+def test_series_names_are_read_without_searching_whole_addresses(spark, small_root):
+    from loggerlake.sources import tables as T
+
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "series")
+    I.export_archive_csv_to(spark, small_root, out)
+    plan = S.read_series_csv(spark, out, T.catalog(spark, small_root))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan csv" in plan and "regexp_extract" not in plan
+
+
 def test_interval_options(spark):
     import datetime as dt
 

@@ -151,7 +151,7 @@ def upsert_rows_to(spark: SparkSession, rows: DataFrame, archive_path: str) -> D
     """
     touched = rows.select("source", F.date_format("ts", "yyyy-MM").alias("month")).distinct()
     stored = spark.read.parquet(archive_path)
-    inside = stored.join(touched, ["source", "month"], "left_semi").drop("month")
+    inside = S.rows_in_partitions(stored, touched).drop("month")
     merged = M.resolve_duplicates(
         inside.select(*ARCHIVE_COLUMNS, "batch_seq", "file", "row_seq").unionByName(rows), keep_null_winners=True
     )

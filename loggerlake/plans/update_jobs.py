@@ -19,7 +19,8 @@ def series_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     A time is updated if its value or warning differs; series without a change
     have no row. Both versions are read into one aggregation, so neither is sorted
-    for a join.
+    for a join. They meet by their time before they are sorted, so that no task
+    sorts all it has read.
     """
     def version(name: str):
         return F.max(F.when(F.col("version") == name, F.struct("value", "warning"))).alias(name)
@@ -27,7 +28,8 @@ def series_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     both = before.select(*KEY, "ts", "value", "warning", F.lit("before").alias("version")).unionByName(
         after.select(*KEY, "ts", "value", "warning", F.lit("after").alias("version"))
     )
-    times = both.groupBy(*KEY, "ts").agg(version("before"), version("after")).where(~F.col("before").eqNullSafe(F.col("after")))
+    times = both.repartition(*KEY, "ts").groupBy(*KEY, "ts").agg(version("before"), version("after"))
+    times = times.where(~F.col("before").eqNullSafe(F.col("after")))
     inserted, deleted = F.col("before").isNull(), F.col("after").isNull()
     return times.groupBy(*KEY).agg(
         F.count_if(inserted).alias("inserted"),
@@ -51,7 +53,7 @@ def update_archive(inputs: I.Inputs, archive_path: str, report_path: str) -> Dat
     touched = rows.select("source", F.date_format("ts", "yyyy-MM").alias("month")).distinct().checkpoint()
 
     def stored() -> DataFrame:
-        return drop_null_winners(spark.read.parquet(archive_path).join(touched, ["source", "month"], "left_semi"))
+        return drop_null_winners(S.rows_in_partitions(spark.read.parquet(archive_path), touched))
 
     before = stored().checkpoint()  # its files are about to be replaced
     upsert_rows_to(spark, rows, archive_path)

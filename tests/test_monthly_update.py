@@ -37,3 +37,17 @@ def test_changes_of_a_made_up_series(spark):
     after = [(*key, 1, 1.0, None), (*key, 2, None, None), (*key, 3, 3.0, None), (*key, 5, None, None), ("soil", "T", "q", 1, None, None)]
     found = U.series_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema)).collect()
     assert [tuple(r) for r in found] == [(*key, 1, 1, 1, 3, 5)]
+
+
+def test_stored_rows_are_sorted_only_after_they_meet_by_time(spark, small_root, scratch_dir):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    S.write_archive(spark.read.parquet(f"{small_root}/archive.parquet"), scratch_dir + "/archive", touched_only=False)
+    stored = spark.read.parquet(scratch_dir + "/archive")
+    touched = stored.select("source", "month").distinct().limit(2).checkpoint()
+    inside = S.rows_in_partitions(stored, touched)
+    assert "Exchange hashpartitioning" not in plan(inside) and "Sort" not in plan(inside)
+    assert 0 < inside.count() < stored.count()
+    changes = plan(U.series_changes(stored, stored))
+    assert 0 < changes.rindex("Sort") < changes.rindex("Exchange hashpartitioning")

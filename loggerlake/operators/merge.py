Compare least and largest values before building sets in conflicting_duplicates

Symptom: conflicting_duplicates spilled to disk once a task held a few million readings: 1565 MB over a 0.36 GB copy of the tables (6 cores, 3.6 GB heap).
Evidence: The sets of values and trips were built for every series time, and Spark sorts all rows for that twice, once before the shuffle and once after it, although few times have two values.
Fix: Readings are shuffled and sorted once by series and time; sets are built only for times whose least and largest values differ. Results are the same, also for NaN, both zeros and missing stations.
Effect: at 1 GB of input CPU 1038 -> 578 s, shuffle 2.36 -> 1.22 GB, spill 0.93 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 0 -> 671 MB; at 6 GB of input CPU 5153 -> 1876 s, shuffle 14.06 -> 7.30 GB, spill 24.30 -> 0.00 GB, read 3.29 -> 3.29 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 0 -> 470 MB; with hot keys, at 1 GB of input CPU 1053 -> 655 s, shuffle 2.36 -> 1.22 GB, spill 0.91 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 0 -> 671 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loggerlake.schema import KEY, ORDER, POLICIES, MergePolicy
@@ -134,15 +134,31 @@ def count_duplicates(batch_rows: DataFrame, archive_rows: DataFrame) -> DataFram
 
 
 def conflicting_duplicates(pooled: DataFrame) -> DataFrame:
-    """Series times whose pooled rows hold two or more distinct non-null values."""
-    agg = pooled.groupBy(*KEY, "ts").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.size(F.collect_set("value")).cast("bigint").alias("n_values"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.array_sort(F.collect_set(F.col("batch_seq").cast("bigint"))).alias("batches"),
+    """Series times whose pooled rows hold two or more distinct non-null values.
+
+    Rows are shuffled and sorted once, by series, time and trip. Most times have a
+    single value, so the least and the largest value of each time are compared
+    first, and sets are built only where they differ.
+    """
+    at_time = Window.partitionBy(*KEY, "ts").orderBy("batch_seq")
+    every = at_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = pooled.select(
+        *KEY, "ts", "value", "batch_seq",
+        F.min("value").over(every).alias("min_value"),
+        F.max("value").over(every).alias("max_value"),
+        F.row_number().over(at_time).alias("_row"),
+    )
+    # NaN is larger than any other value, and each one counts as a value of its own.
+    differing = rows.where((F.col("min_value") < F.col("max_value")) | F.isnan("max_value"))
+    counted = differing.select(
+        *KEY, "ts",
+        F.count(F.lit(1)).over(every).alias("n_rows"),
+        F.size(F.collect_set("value").over(every)).cast("bigint").alias("n_values"),
+        "min_value", "max_value",
+        F.array_sort(F.collect_set(F.col("batch_seq").cast("bigint")).over(every)).alias("batches"),
+        "_row",
     )
-    return agg.where(F.col("n_values") >= 2)
+    return counted.where((F.col("_row") == 1) & (F.col("n_values") >= 2)).drop("_row")
 
 
 def latest_reading(arrivals: DataFrame) -> DataFrame:

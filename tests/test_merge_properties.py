@@ -1,11 +1,12 @@
 """The merge against a brute-force version on random small inputs."""
 
 import datetime as dt
+import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from loggerlake.operators.merge import resolve_duplicates
+from loggerlake.operators.merge import conflicting_duplicates, resolve_duplicates
 
 SOURCES = ["rain_gauge", "pressure", "soil", "level"]
 T0 = dt.datetime(2021, 1, 1)
@@ -63,3 +64,23 @@ def test_merge_equals_brute_force(spark, rows):
         for r in resolve_duplicates(df).collect()
     }
     assert got == brute_force(rows)
+
+
+def test_conflicts_are_found_after_one_shuffle(spark):
+    # Made-up readings of six times: a conflict with a copy and a null, both zeros, NaN twice, NaN and a number,
+    # equal values, and a conflict without a station.
+    nan = math.nan
+    times = [[(1.0, 0), (2.0, 7), (2.0, 7), (None, 9)], [(0.0, 0), (-0.0, 7)], [(nan, 0), (nan, 7)], [(nan, 7), (1.0, 7)], [(3.0, 0), (3.0, 7)]]
+    rows = [("soil", "a", "p", T0 + dt.timedelta(minutes=i), v, b) for i, found in enumerate(times) for v, b in found]
+    rows += [("soil", None, "p", T0, 5.0, 7), ("soil", None, "p", T0, 4.0, 8)]
+    df = spark.createDataFrame(rows, "source string, station string, parameter string, ts timestamp, value double, batch_seq bigint")
+    found = conflicting_duplicates(df)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "ObjectHashAggregate" not in plan
+    got = {(r["station"], (r["ts"] - T0).seconds // 60): str(tuple(r)[4:]) for r in found.collect()}
+    assert got == {
+        ("a", 0): "(4, 2, 1.0, 2.0, [0, 7, 9])",
+        ("a", 2): "(2, 2, nan, nan, [0, 7])",
+        ("a", 3): "(2, 2, 1.0, nan, [7])",
+        (None, 0): "(2, 2, 4.0, 5.0, [7, 8])",
+    }
